@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.operators.profiling import profile
-from callfirst.operators.score_checks import check_scores
+from callfirst.operators.score_checks import check_scores, require_valid_scores
 from callfirst.sources.score_files import read_score_file
 from callfirst.sources.tables import read_events, read_leads, write_table
 
@@ -13,6 +13,12 @@ def write_profile(spark: SparkSession, train: str, test: str, events: str, outpu
     return write_table(profile(read_leads(spark, train), read_leads(spark, test), read_events(spark, events)), output)
 
 
-def check_score_file(spark: SparkSession, scores: str, leads: str) -> DataFrame:
-    """Report whether a CSV score file has exactly one score between 0 and 1 for each lead."""
-    return check_scores(read_score_file(spark, scores), read_leads(spark, leads, ["lead_id"]))
+def check_score_file(spark: SparkSession, scores: str, leads: str, report_only: bool = False) -> DataFrame:
+    """Fail unless a CSV score file has exactly one score between 0 and 1 for each lead.
+
+    With ``report_only``, a file that has the right columns is only counted, and never refused.
+    """
+    found, expected = read_score_file(spark, scores), read_leads(spark, leads, ["lead_id"])
+    if not report_only:
+        require_valid_scores(found, expected)
+    return check_scores(found, expected)

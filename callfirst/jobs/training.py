@@ -42,6 +42,12 @@ def split_tables(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table.where("split = 'train'").drop("split"), table.where("split = 'test'").drop("split", TARGET)
 
 
+def fit_bundle(table: DataFrame, rounds: int, spec: EventSpec = DEFAULT_SPEC) -> Bundle:
+    """The production ensemble, fitted on all of a ``training_table``."""
+    features = FeatureList.of(table).without(EXPERIMENTAL_FEATURES)
+    return Bundle(fit_ensemble(table, features, Settings(rounds=rounds)), spec)
+
+
 def train_bundle(
     spark: SparkSession, leads: str, events: str, bundle: str, rounds: int = Settings.rounds, event_spec: str = ""
 ) -> DataFrame:
@@ -52,10 +58,10 @@ def train_bundle(
     """
     spec = read_event_spec(spark, event_spec)
     table = training_table(spark, leads, events, spec)
-    fitted = fit_ensemble(table, FeatureList.of(table).without(EXPERIMENTAL_FEATURES), Settings(rounds=rounds))
-    Bundle(fitted, spec).save(spark, bundle)
+    trained = fit_bundle(table, rounds, spec)
+    trained.save(spark, bundle)
 
-    reloaded = Bundle.load(spark, bundle).ensemble
+    fitted, reloaded = trained.ensemble, Bundle.load(spark, bundle).ensemble
     expected = fitted.score_vectors(fitted.encoder.encode(table, LABELLED))
     scores = reloaded.score_vectors(expected.selectExpr(*LABELLED, "features", "score AS expected"))
     scores = stage(scores.select(*LABELLED, "score", "expected"), "scores")

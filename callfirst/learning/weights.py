@@ -29,11 +29,11 @@ class ClassCounts:
 
     def balanced_weight(self) -> str:
         """SQL for a weight under which each class weighs as much as half of all leads."""
-        return f"{self.total} / (2 * {self._own_class})"
+        return f"try_divide({self.total}, 2 * {self._own_class})"
 
     def largest_class_weight(self) -> str:
         """SQL for a weight under which each class weighs as much as the larger one has leads."""
-        return f"{max(self.negatives, self.positives)} / {self._own_class}"
+        return f"try_divide({max(self.negatives, self.positives)}, {self._own_class})"
 
     @property
     def _own_class(self) -> str:

@@ -62,6 +62,10 @@ class FeatureList:
         """Whether a feature is ``categorical`` or ``numeric``."""
         return "categorical" if name in self.categorical else "numeric"
 
+    def filler(self, name: str) -> str:
+        """SQL for the value that stands in for a feature whose column is absent altogether."""
+        return f"'{MISSING}'" if name in self.categorical else "0"
+
     def only(self, names: Iterable[str]) -> "FeatureList":
         """Those of ``names`` that are in this list, in the order given."""
         kept = tuple(name for name in names if name in self.names)
@@ -94,8 +98,8 @@ def align(leads: DataFrame, features: FeatureList, keep: Iterable[str]) -> DataF
     present = set(leads.columns)
 
     def aligned(name: str) -> str:
-        kind, filler = ("STRING", f"'{MISSING}'") if name in features.categorical else ("DOUBLE", 0)
-        return f"try_cast({quoted(name) if name in present else filler} AS {kind}) AS {quoted(name)}"
+        value = quoted(name) if name in present else features.filler(name)
+        return f"try_cast({value} AS {'STRING' if name in features.categorical else 'DOUBLE'}) AS {quoted(name)}"
 
     return leads.selectExpr(*keep, *map(aligned, features.names))
 

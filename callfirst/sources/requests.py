@@ -20,6 +20,14 @@ LEAD_INPUTS = FeatureList(CONTEXT_COLUMNS + NUMERIC_COLUMNS, CONTEXT_COLUMNS)
 
 RESPONSE_SCHEMA = "request_id bigint, predictions array<struct<lead_id: string, conversion_probability: double>>"
 
+_RECORD_IDENTITY = (
+    "request_id",
+    "received_ts",
+    "position",
+    "r.identities.lead_id",
+    f"{to_time('r.identities.time')} AS assignment_ts",
+)
+
 
 def parse_requests(requests: DataFrame, handled: DataFrame | None = None) -> DataFrame:
     """Parse each request and judge it as a whole, adding ``status`` and ``n_records``.
@@ -80,40 +88,46 @@ def record_fields(parsed: DataFrame) -> DataFrame:
     ).drop("value")
 
 
-def aligned_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS, fill_absent: bool = True) -> DataFrame:
+def typed_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> DataFrame:
     """The records of the valid requests as lead rows, with a typed column for each of ``inputs``.
 
-    A number is null unless ``number_of`` can read it, and a category that is no string becomes its
-    JSON text. With ``fill_absent``, a field that no record of a request has counts as an absent
-    column and becomes 0 or ``missing``. One that only some records lack is null in those.
+    A number is null unless it is a JSON number or a string that spells one. A category that is no
+    string becomes its JSON text. What was not sent is null.
+    """
+    columns = (f"{_sent_value(name, inputs)} AS {quoted(name)}" for name in inputs.names)
+    return _one_row_per_record(parsed, inputs, booleans=False).selectExpr(*_RECORD_IDENTITY, *columns)
+
+
+def aligned_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> DataFrame:
+    """``typed_records`` as a model takes them, each request being a table of its own.
+
+    A field that no record of a request has is an absent column, and becomes 0 or ``missing``. One that
+    only some records lack stays null in those. Booleans count as 1 and 0.
     """
-    numeric, categorical = inputs.numeric, inputs.categorical
-    values = array_of(f"r.{quoted(name)}" for name in (*numeric, *categorical, "lead_id"))
-    texts = ", ".join(f"{quoted(name)}: string" for name in ("lead_id", *categorical))
-    valid = parsed.where("status = 'ok'").selectExpr(
-        "*", f"{computed_once(f'transform({_records([*inputs.names, "lead_id"])}, r -> {values})')} AS sent"
+    columns = (
+        f"IF(absent[{i}], {inputs.filler(name)}, {_sent_value(name, inputs)}) AS {quoted(name)}"
+        for i, name in enumerate(inputs.names)
     )
-    records = derive(
-        valid,
+    return _one_row_per_record(parsed, inputs, booleans=True).selectExpr(*_RECORD_IDENTITY, *columns)
+
+
+def _one_row_per_record(parsed: DataFrame, inputs: FeatureList, booleans: bool) -> DataFrame:
+    names = [*inputs.names, "lead_id"]
+    sent = f"transform({_records(names)}, r -> {array_of(f'r.{quoted(name)}' for name in names)})"
+    numeric = f"CAST({array_of(str(names.index(name)) for name in inputs.numeric)} AS ARRAY<INT>)"
+    texts = ", ".join(f"{quoted(name)}: string" for name in inputs.categorical)
+    per_request = derive(
+        parsed.where("status = 'ok'").selectExpr("*", f"{computed_once(sent)} AS sent"),
         absent="transform(get(sent, 0), (value, i) -> forall(sent, r -> r[i] IS NULL))",
-        numbers=f"transform(sent, r -> transform(slice(r, 1, {len(numeric)}), value -> {number_of('value')}))",
+        numbers=f"transform(sent, r -> transform({numeric}, i -> {number_of('r[i]', booleans)}))",
         # Variants normalise numbers, so the text of a category such as 3.0 is read from the body.
-        texts=f'from_json(body, "records array<struct<{texts}>>").records' if categorical else "array()",
-    ).selectExpr("request_id", "received_ts", "absent", "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)")
-
-    def column(name: str) -> str:
-        i = (*numeric, *categorical).index(name)
-        value, filler = (f"r.numbers[{i}]", "0") if i < len(numeric) else (f"r.texts.{quoted(name)}", f"'{MISSING}'")
-        return f"{f'IF(absent[{i}], {filler}, {value})' if fill_absent else value} AS {quoted(name)}"
-
-    return records.selectExpr(
-        "request_id",
-        "received_ts",
-        "position",
-        "r.identities.lead_id",
-        f"{to_time('r.identities.time')} AS assignment_ts",
-        *map(column, inputs.names),
+        texts=f'from_json(body, "records array<struct<{texts}>>").records' if texts else "array()",
     )
+    return per_request.selectExpr("*", "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)")
+
+
+def _sent_value(name: str, inputs: FeatureList) -> str:
+    return f"r.texts.{quoted(name)}" if name in inputs.categorical else f"r.numbers[{inputs.numeric.index(name)}]"
 
 
 def _records(names: Sequence[str]) -> str:
