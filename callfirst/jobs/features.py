@@ -135,7 +135,12 @@ def encode_contexts(spark: SparkSession, train: str, test: str, output: str) ->
 
 
 def write_folds(spark: SparkSession, leads: str, output: str) -> DataFrame:
-    """Write the leads of every expanding fold, partitioned so that a fold and role can be read alone."""
+    """Write the leads so that either side of any expanding fold can be read alone.
+
+    Each lead is stored once, partitioned by its role in every fold. A filter such as ``fold2 = 'valid'``
+    then reads only that side's files. Returns each lead once per fold that it takes part in.
+    """
     table = read_leads(spark, leads)
-    placed = with_fold_roles(table, expanding_folds(assignment_dates(table)))
-    return write_table(placed, output, partition_by=["fold", "role"])
+    folds = expanding_folds(assignment_dates(table))
+    roles = {f"fold{fold.number}": f"nvl({fold.role}, 'unused')" for fold in folds}
+    return with_fold_roles(write_table(derive(table, **roles), output, partition_by=list(roles)).drop(*roles), folds)

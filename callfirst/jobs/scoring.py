@@ -4,11 +4,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callfirst.learning.bundle import PROBABILITY, Bundle
 from callfirst.operators.columns import require_unique_leads
-from callfirst.operators.folds import assignment_dates
+from callfirst.operators.folds import assignment_dates, on_dates
 from callfirst.operators.metrics import DATE, calling_order
 from callfirst.plans.frames import local_table, union_all
 from callfirst.plans.parallel import parallel_map
@@ -38,12 +37,12 @@ def publish_queues(
     queues = {day: queue_of(spark, output, day) for day in assignment_dates(table)}
     due = [day for day, queue in queues.items() if day in redo or not queue.exists()]
     if due:
-        batch = table.where(F.col(DATE).isin([str(day) for day in due]))
+        batch = table.where(on_dates(due))
         require_unique_leads(batch, [DATE, "lead_id"])
         scores = Bundle.load(spark, bundle).score_leads(batch, read_events(spark, events), batch=[DATE])
         ranked = calling_order(stage(scores.withColumnRenamed(PROBABILITY, "score"), "scores"))
         by_date = stage(ranked, "queues", partition_by=[DATE])
-        parallel_map(spark, lambda day: queues[day].replace(by_date.where(f"{DATE} = DATE '{day}'")), due)
+        parallel_map(spark, lambda day: queues[day].replace(by_date.where(on_dates([day]))), due)
     return union_all([local_table(spark, [], QUEUE_SCHEMA), *(queue.read(QUEUE_SCHEMA) for queue in queues.values())])
 
 

@@ -26,7 +26,7 @@ MAX_LEVELS = 254
 """A category's commonest levels get codes of their own. The rest share one with unseen levels."""
 
 ROWS_PER_PARTITION = 100_000
-_MIN_ROWS_PER_PARTITION = 25_000
+_MIN_ROWS_PER_PARTITION = 4_000
 
 # A level's success rate counts as if it had this many further leads at the overall rate.
 _SMOOTHING_LEADS = 20
@@ -109,8 +109,8 @@ class TrainingSet:
     vectors: DataFrame
 
     @classmethod
-    def prepare(cls, table: DataFrame, features: FeatureList) -> "TrainingSet":
-        """Learn the encoding of ``features`` from ``table``, and encode it.
+    def prepare(cls, table: DataFrame, features: FeatureList, fits: int = 1) -> "TrainingSet":
+        """Learn the encoding of ``features`` from ``table``, and encode it for ``fits`` fits at a time.
 
         Trees subsample by position, so rows are put in an order that depends only on their ids. A
         seed then gives the same model on every run, and after the loss of an executor.
@@ -120,8 +120,7 @@ class TrainingSet:
         if counts.total == 0:
             raise ValueError("There are no labelled leads to fit on.")
         encoder = Encoder(features, {name: _by_success(tallies[name], counts) for name in features.categorical})
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(counts.total / _MIN_ROWS_PER_PARTITION))
-        partitions = max(busy_cores, math.ceil(counts.total / ROWS_PER_PARTITION))
+        partitions = _partitions(counts.total, cores=spark.sparkContext.defaultParallelism // fits)
         keep = [name for name in ("lead_id", "assignment_date", TARGET) if name in table.columns]
         vectors = encoder.encode(table, keep).repartition(partitions, "lead_id")
         return cls(encoder, counts, checkpoint(vectors.sortWithinPartitions("lead_id").drop("lead_id")))
@@ -131,6 +130,11 @@ class TrainingSet:
         return self.vectors.withMetadata(VECTOR, self.encoder.attributes(nominal))
 
 
+def _partitions(rows: int, cores: int) -> int:
+    """Boosting runs thousands of short stages, so partitions beyond a fit's cores only add overhead."""
+    return max(math.ceil(rows / ROWS_PER_PARTITION), min(cores, math.ceil(rows / _MIN_ROWS_PER_PARTITION)))
+
+
 def _level_tallies(table: DataFrame, features: FeatureList) -> dict[str, list]:
     """Leads and positives for up to ``MAX_LEVELS`` levels of each category."""
     tallies = {name: [] for name in features.categorical}

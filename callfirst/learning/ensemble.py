@@ -143,4 +143,4 @@ def fit_ensemble(
     table: DataFrame, features: FeatureList, settings: Settings, line_up: Sequence[Member] = ENSEMBLE
 ) -> Ensemble:
     """An ensemble fitted on all of ``table``, which is read several times and should be stored."""
-    return fit_ensembles([TrainingSet.prepare(table, features)], settings, line_up)[0]
+    return fit_ensembles([TrainingSet.prepare(table, features, len(line_up))], settings, line_up)[0]

@@ -33,7 +33,7 @@ def cross_validate(table: DataFrame, settings: Settings) -> DataFrame:
 
 def compare_on_holdout(table: DataFrame, learners: Mapping[str, Callable[[FoldData], DataFrame]]) -> DataFrame:
     """Each learner's scores for the same time holdout, with the daily AP that they reach."""
-    fold = FoldData.holdout(table)
+    fold = FoldData.holdout(table, fits=len(learners))
     results = parallel_map(table.sparkSession, lambda learn: learn(fold).select(*LABELLED, "score"), learners.values())
     scores = stage(stack_labelled(dict(zip(learners, results, strict=True)), "learner"), "scores")
     rated = daily_average_precision(scores, ["learner"]).select("learner", "daily_ap")
@@ -81,7 +81,7 @@ def sweep_blend_weights(table: DataFrame, settings: Settings, weights: Sequence[
 
 def correlate_members(table: DataFrame, settings: Settings) -> DataFrame:
     """How alike every two members score the holdout. A member like the others adds nothing to a blend."""
-    fold = FoldData.holdout(table)
+    fold = FoldData.holdout(table, fits=len(ENSEMBLE))
     [ensemble] = fit_ensembles([fold.training], settings)
 
     def pair(a: str, b: str) -> str:

@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass, replace
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.functions.text import array_of
 from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Member, Settings, Variant
 from callfirst.operators.columns import FeatureList
-from callfirst.plans.frames import local_table
+from callfirst.plans.frames import local_table, summarise
+from callfirst.plans.scratch import new_folder
 
 SCAN = Settings(rounds=500, learning_rate=0.05, depth=6)
 THRESHOLD = 0.05
@@ -24,11 +27,9 @@ class Importances:
     def measure(cls, table: DataFrame, features: FeatureList, rounds: int = SCAN.rounds) -> "Importances":
         """Fit one unweighted classifier on a stored feature table and read off its importances."""
         model = Member(Variant.PLAIN).fit(TrainingSet.prepare(table, features), replace(SCAN, rounds=rounds))
-        gains = model.featureImportances.toArray()
-        if not gains.any():
-            # A model without a single split has no reason to prefer any feature.
-            gains = gains + 1
-        shares = zip(features.names, (100 * gains / gains.sum()).tolist(), strict=True)
+        # A model without a single split has no reason to prefer any feature.
+        gains = _gains(table.sparkSession, model) or dict.fromkeys(range(len(features.names)), 1)
+        shares = [(name, 100 * gains.get(i, 0) / sum(gains.values())) for i, name in enumerate(features.names)]
         return cls(features, dict(sorted(shares, key=lambda item: (-item[1], item[0]))))
 
     def kept(self, threshold: float = THRESHOLD) -> FeatureList:
@@ -39,3 +40,17 @@ class Importances:
         """One row per feature, with its role, importance and rank."""
         rows = [(name, self.features.role(name), share, rank) for rank, (name, share) in enumerate(self.shares.items(), 1)]
         return local_table(spark, rows, "feature string, role string, importance double, importance_rank int")
+
+
+def _gains(spark: SparkSession, model: GBTClassificationModel) -> dict[int, float]:
+    """The gain of all splits on each feature, from the saved model's table of nodes.
+
+    Each tree counts by its weight in the model. ``featureImportances`` ignores that weight, and so
+    overrates the noise that later, heavily shrunken trees fit.
+    """
+    path = new_folder(spark, "scan-model")
+    model.save(path)
+    splits = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+    weight = f"{array_of(f'{weight!r}D' for weight in model.treeWeights)}[treeID]"
+    gains = summarise(splits, ["split.featureIndex"], gain=f"float(sum(gain * rawCount * {weight}))")
+    return dict(sorted(gains.collect()))

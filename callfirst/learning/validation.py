@@ -3,6 +3,7 @@
 import statistics
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ from callfirst.operators.columns import FeatureList
 from callfirst.operators.folds import Fold, assignment_dates, expanding_folds, holdout
 from callfirst.operators.metrics import daily_average_precision
 from callfirst.plans.frames import derive, local_table, stack_labelled
-from callfirst.plans.parallel import parallel_map
+from callfirst.plans.parallel import parallel_jobs, parallel_map
 from callfirst.plans.scratch import checkpoint
 
 LABELLED = ("lead_id", "assignment_date", "target")
@@ -27,15 +28,15 @@ class FoldData:
     valid: DataFrame
 
     @classmethod
-    def prepare(cls, table: DataFrame, features: FeatureList, fold: Fold) -> "FoldData":
-        """Cut ``fold`` out of a stored feature table."""
-        training = TrainingSet.prepare(table.where(fold.trains), features)
+    def prepare(cls, table: DataFrame, features: FeatureList, fold: Fold, fits: int) -> "FoldData":
+        """Cut ``fold`` out of a stored feature table, for use while ``fits`` fits run at a time."""
+        training = TrainingSet.prepare(table.where(fold.trains), features, fits)
         return cls(fold.number, training, checkpoint(training.encoder.encode(table.where(fold.validates), LABELLED)))
 
     @classmethod
-    def holdout(cls, table: DataFrame) -> "FoldData":
+    def holdout(cls, table: DataFrame, fits: int = 1) -> "FoldData":
         """The time holdout of a stored feature table, with all its features."""
-        return cls.prepare(table, FeatureList.of(table), holdout(assignment_dates(table)))
+        return cls.prepare(table, FeatureList.of(table), holdout(assignment_dates(table)), fits)
 
     def only(self, features: FeatureList) -> "FoldData":
         """The same fold with a subset of the features."""
@@ -57,9 +58,9 @@ class CrossValidation:
     @classmethod
     def prepare(cls, table: DataFrame, features: FeatureList | None = None) -> "CrossValidation":
         """Cut a stored feature table into folds of ``features``, by default of all it has."""
-        features = features or FeatureList.of(table)
-        plan = expanding_folds(assignment_dates(table))
-        return cls(table, parallel_map(table.sparkSession, lambda fold: FoldData.prepare(table, features, fold), plan))
+        spark = table.sparkSession
+        cut = partial(FoldData.prepare, table, features or FeatureList.of(table), fits=parallel_jobs(spark))
+        return cls(table, parallel_map(spark, cut, expanding_folds(assignment_dates(table))))
 
     def only(self, features: FeatureList) -> "CrossValidation":
         """The same folds with a subset of the features."""

@@ -11,6 +11,7 @@ from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
 from callfirst.operators.history import visible_history
 from callfirst.plans.frames import derive, melt, summarise
 from callfirst.plans.running import number_rows, running_totals
+from callfirst.plans.scratch import stage
 from callfirst.plans.skew import lookup_join
 from callfirst.schema import CONTEXT_COLUMNS, MISSING
 
@@ -59,7 +60,7 @@ def fit_event_vocabulary(leads: DataFrame, events: DataFrame) -> DataFrame:
         n_train_leads="count_if(split = 'train')",
         trained="int(any(split = 'train'))",
     )
-    return running_totals(counts, ["field"], ["value"], ["trained"]).selectExpr(
+    return running_totals(stage(counts, "vocabulary"), ["field"], ["value"], ["trained"]).selectExpr(
         "field",
         "value",
         "IF(trained = 1, int(trained_through - 1), NULL) AS code",

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from callfirst.plans.frames import local_table
+from callfirst.functions.text import array_of
+from callfirst.plans.frames import derive, local_table
 
 FOLDS = 4
 HOLDOUT_START = 0.8
@@ -26,25 +26,34 @@ class Fold:
     valid_dates: tuple[date, ...]
 
     @property
-    def trains(self) -> Column:
-        """Whether a lead belongs to the fitting set."""
+    def trains(self) -> str:
+        """SQL for whether a lead belongs to the fitting set."""
         return _within(self.train_dates)
 
     @property
-    def validates(self) -> Column:
-        """Whether a lead belongs to the validation set."""
+    def validates(self) -> str:
+        """SQL for whether a lead belongs to the validation set."""
         return _within(self.valid_dates)
 
+    @property
+    def role(self) -> str:
+        """SQL for a lead's role, ``train`` or ``valid``; null if it is later than both sets."""
+        return f"CASE WHEN {self.trains} THEN 'train' WHEN {self.validates} THEN 'valid' END"
+
+
+def _within(dates: Sequence[date]) -> str:
+    return f"assignment_date BETWEEN DATE '{dates[0]}' AND DATE '{dates[-1]}'" if dates else "false"
 
-def _within(dates: Sequence[date]) -> Column:
-    if not dates:
-        return F.lit(False)
-    return F.expr(f"assignment_date BETWEEN DATE '{dates[0]}' AND DATE '{dates[-1]}'")
+
+def on_dates(dates: Sequence[date]) -> str:
+    """SQL for whether a lead was assigned on one of ``dates``."""
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return f"assignment_date IN ({listed})" if dates else "false"
 
 
 def leads_per_date(leads: DataFrame) -> dict[date, int]:
     """The number of leads on each assignment date that occurs, earliest first."""
-    counts = leads.where(F.col("assignment_date").isNotNull()).groupBy("assignment_date").count()
+    counts = leads.where("assignment_date IS NOT NULL").groupBy("assignment_date").count()
     return dict(sorted(counts.collect()))
 
 
@@ -73,20 +82,15 @@ def holdout(dates: Sequence[date], start: float = HOLDOUT_START) -> Fold:
 
 def with_fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Each of ``rows`` once for every ``fold`` in which it has the ``role`` train or valid."""
-    roles = F.array(*(F.when(fold.trains, "train").when(fold.validates, "valid") for fold in folds))
-    placed = rows.select("*", F.posexplode(roles.cast("array<string>")).alias("fold", "role"))
-    return placed.where(F.col("role").isNotNull())
+    roles = f"CAST({array_of(fold.role for fold in folds)} AS ARRAY<STRING>)"
+    return rows.selectExpr("*", f"posexplode({roles}) AS (fold, role)").where("role IS NOT NULL")
 
 
 def with_holdout_role(leads: DataFrame, start: float = HOLDOUT_START) -> DataFrame:
     """``leads`` with their ``role`` in the holdout split, and its ``cutoff_date``."""
     split = holdout(assignment_dates(leads), start)
-    return leads.withColumns(
-        {
-            "role": F.when(split.validates, "valid").otherwise("train"),
-            "cutoff_date": F.lit(min(map(str, split.valid_dates), default=None)).cast("date"),
-        }
-    )
+    cutoff = f"DATE '{split.valid_dates[0]}'" if split.valid_dates else "date(NULL)"
+    return derive(leads, role=split.role, cutoff_date=cutoff)
 
 
 def describe_folds(leads: DataFrame, count: int = FOLDS) -> DataFrame:

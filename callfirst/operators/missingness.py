@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from callfirst.functions.stats import two_sided_p_value
 from callfirst.functions.text import array_of, literal
-from callfirst.plans.frames import derive, for_each_name, local_table, summarise, union_all
+from callfirst.plans.frames import derive, for_each_name, local_table, melt, summarise, union_all
 from callfirst.plans.running import running_totals
 
 # The counter families that record what the buyer did on listings and in search.
@@ -45,7 +45,7 @@ def compare_cohorts(leads: DataFrame, probes: Sequence[str] = PROBES, value: str
         tied="count(*)",
         **{probe: f"count_if({probe} IS NULL)" for probe in probes},
     )
-    counts = derive(per_value.unpivot(["value", "tied"], None, "probe", "missing"), present="tied - missing")
+    counts = derive(melt(per_value, ["value", "tied"], probes, "probe", "missing"), present="tied - missing")
     ranked = summarise(
         running_totals(counts, ["probe"], ["value"], COHORTS),
         ["probe"],

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from callfirst.functions.clock import DAY, HOUR, floor_to, is_weekend
 from callfirst.functions.text import array_of, literal
 from callfirst.operators.event_spec import EventSpec
-from callfirst.plans.frames import derive, summarise
+from callfirst.plans.frames import derive, summarise, union_all
+from callfirst.plans.scratch import stage
 
 # What a tally counts. Time sorts first, which ``_relate`` relies on.
 _TIME, _TYPE, _CONTEXT, _SLOT = (f"facet = {facet}" for facet in range(4))
@@ -24,6 +25,8 @@ _USUAL_SLOTS = 100
 _LANES = 1024
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 class Total(NamedTuple):
     """An expression and the function, ``sum``, ``min`` or ``max``, that combines its values.
@@ -52,22 +55,51 @@ def ranked(condition: str, rank: str, value: str) -> str:
 
 def history_totals(history: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
     """All totals of ``history``, in which each key has a single ``anchor_us``."""
-    tallies = derive(_relate(_tally(history, keys, spec), [*keys, "anchor_us"], spec), seen="n")
+    # The caller's key columns step aside, since they may be named like those of a tally.
+    aliases = {f"_key{i}": key for i, key in enumerate(keys)}
+    history = history.withColumnsRenamed({key: alias for alias, key in aliases.items()})
+    tallies = derive(_relate(_tally(history, list(aliases), spec), [*aliases, "anchor_us"], spec), seen="n")
     counts = f"struct({', '.join(f'within{hours}' for hours in spec.window_hours)})"
     recent = {f"_type{i}": Total("max", _where(f"type_no = {i}", counts)) for i in range(len(spec.event_types))}
-    return combine(tallies, keys, lasting_totals(spec) | _decayed_totals(spec) | recent)
+    totals = lasting_totals(spec) | _decayed_totals(spec) | recent
+    return combine(tallies, list(aliases), totals).withColumnsRenamed(aliases)
 
 
 def segment_totals(history: DataFrame, spec: EventSpec) -> DataFrame:
     """What each segment of a lead's history, ending at ``anchor_us``, adds to those before it.
 
-    A value, a day or a session counts in the segment where it first occurs.
+    A value, a day or a session counts in the segment where it first occurs. No segment may span a
+    midnight: a lead can have very many, so they are related one day at a time.
     """
-    tallies = derive(
-        _relate(_tally(history, ["lead_id"], spec), ["lead_id"], spec),
-        seen=f"sum(n) OVER (PARTITION BY lead_id, lane, facet, text, slot ORDER BY first_us {_SO_FAR})",
+    tallies = derive(stage(_tally(history, ["lead_id"], spec), "tallies"), midnight=floor_to("first_us", DAY))
+    related = derive(
+        _relate(union_all([tallies, _opening_tallies(tallies)]), ["lead_id", "midnight"], spec),
+        seen=f"sum(n) OVER (PARTITION BY lead_id, midnight, lane, facet, text, slot ORDER BY first_us {_SO_FAR})",
+    )
+    return combine(related.where("anchor_us IS NOT NULL"), ["lead_id"], lasting_totals(spec) | _decayed_totals(spec))
+
+
+def _opening_tallies(tallies: DataFrame) -> DataFrame:
+    """For each day and value, a tally that stands for the earlier days. Having no time, it sorts first."""
+    value = ["lead_id", "facet", "text", "slot"]
+    daily = summarise(
+        tallies,
+        [*value, "midnight"],
+        n="sum(n)",
+        last_us="max(last_us)",
+        block="max(block)",
+        first_price=f"min({ranked('prices > 0', 'first_us', 'price_sum / prices')})",
+    )
+    earlier = f"OVER (PARTITION BY {', '.join(value)} ORDER BY midnight {EARLIER_ROWS})"
+    return daily.selectExpr(
+        *value,
+        "midnight",
+        f"sum(n) {earlier} AS n",
+        f"max(last_us) {earlier} AS last_us",
+        f"max(block) {earlier} AS block",
+        f"(min(first_price) {earlier}).value AS price_sum",
+        "1 AS prices",
     )
-    return combine(tallies, ["lead_id"], lasting_totals(spec) | _decayed_totals(spec))
 
 
 def _where(condition: str, value: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callfirst.functions.text import quoted
+from callfirst.functions.text import array_of, literal, quoted
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -50,8 +50,14 @@ def stack_labelled(parts: Mapping[object, DataFrame], label: str) -> DataFrame:
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
-    """One row per input row and column, with the column's name and value, in a single scan."""
-    return rows.unpivot(list(keep), [quoted(column) for column in columns], name, value)
+    """One row per input row and column, with the column's name and value, in a single scan.
+
+    ``unpivot`` generates a branch per column, which for wide tables is too much code to compile well.
+    """
+    cells = rows.selectExpr(*keep, f"{array_of(map(quoted, columns))} AS _cells")
+    return cells.selectExpr(*keep, f"posexplode_outer(_cells) AS (_position, {value})").selectExpr(
+        *keep, f"{array_of(map(literal, columns))}[_position] AS {name}", value
+    )
 
 
 def for_each_name(result: DataFrame, column: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -14,6 +14,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def parallel_jobs(spark: SparkSession) -> int:
+    """How many jobs may run at a time. Each fit caches its own input, so lower this if memory is short."""
+    return int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
+
+
 def parallel_map(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], jobs_per_item: int = 1
 ) -> list[Result]:
@@ -22,8 +27,7 @@ def parallel_map(
     About ``spark.callfirst.parallelJobs`` jobs run at a time, of which an item takes up
     ``jobs_per_item``. They inherit the caller's job group, so cancelling the caller cancels them.
     """
-    limit = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(DEFAULT_PARALLEL_JOBS)))
-    pool = ThreadPoolExecutor(max(1, limit // jobs_per_item))
+    pool = ThreadPoolExecutor(max(1, parallel_jobs(spark) // jobs_per_item))
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -23,6 +23,7 @@ ROUNDS_SETTING = "spark.callfirst.rounds"
 TRIALS_SETTING = "spark.callfirst.trials"
 
 QUICK_ROUNDS = 10
+QUICK_SEARCH_ROUNDS = 5
 QUICK_SEARCH_TRIALS = 7
 QUICK_EXPERIMENT_TRIALS = 3
 
@@ -69,8 +70,8 @@ def scoring_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked score file at the end of the whole experiment."""
-    inputs, trials = DataFolder(spark, data_dir).inputs, _trials(spark, QUICK_EXPERIMENT_TRIALS)
-    return training.run_experiment(spark, *inputs, new_folder(spark, "experiment"), trials, _rounds(spark))
+    inputs, budget = DataFolder(spark, data_dir).inputs, _search_budget(spark, QUICK_EXPERIMENT_TRIALS)
+    return training.run_experiment(spark, *inputs, new_folder(spark, "experiment"), **budget)
 
 
 def ensemble_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,8 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search for the ensemble's settings, weak ones stopped early."""
-    inputs, trials = DataFolder(spark, data_dir).training_inputs, _trials(spark, QUICK_SEARCH_TRIALS)
-    return training.tune_settings(spark, *inputs, new_folder(spark, "tuning"), trials, _rounds(spark))
+    inputs, budget = DataFolder(spark, data_dir).training_inputs, _search_budget(spark, QUICK_SEARCH_TRIALS)
+    return training.tune_settings(spark, *inputs, new_folder(spark, "tuning"), **budget)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,12 +156,13 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablate_features(spark, *inputs, new_folder(spark, "ablation"), _rounds(spark))
 
 
-def _rounds(spark: SparkSession) -> int:
-    return int(spark.conf.get(ROUNDS_SETTING, str(QUICK_ROUNDS)))
+def _rounds(spark: SparkSession, default: int = QUICK_ROUNDS) -> int:
+    return int(spark.conf.get(ROUNDS_SETTING, str(default)))
 
 
-def _trials(spark: SparkSession, default: int) -> int:
-    return int(spark.conf.get(TRIALS_SETTING, str(default)))
+def _search_budget(spark: SparkSession, default_trials: int) -> dict[str, int]:
+    trials = int(spark.conf.get(TRIALS_SETTING, str(default_trials)))
+    return {"trials": trials, "max_rounds": _rounds(spark, QUICK_SEARCH_ROUNDS)}
 
 
 def _settings(spark: SparkSession) -> Settings:

@@ -37,7 +37,7 @@ def parse_requests(requests: DataFrame, handled: DataFrame | None = None) -> Dat
     keys, of which the last wins, as it does in most JSON readers.
     """
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    fresh = spread_if_small(requests.select(*REQUEST_SCHEMA.names), "request_id").distinct()
+    fresh = spread_if_small(requests.select(*REQUEST_SCHEMA.names), "request_id").dropDuplicates(["request_id"])
     if handled is not None:
         fresh = fresh.join(handled, "request_id", "left_anti")
     parsed = fresh.selectExpr("*", f"{computed_once(parse_document('body'))} AS document")

@@ -1,9 +1,8 @@
 """Watching ranking quality as outcomes come in."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from callfirst.operators.folds import assignment_dates
+from callfirst.operators.folds import assignment_dates, on_dates
 from callfirst.operators.metrics import DATE, average_precision, merge_steps, score_steps
 from callfirst.plans.frames import derive
 from callfirst.schema import LABELLED_LEAD_SCHEMA, TARGET
@@ -32,7 +31,7 @@ def stream_quality(
     def apply(batch: DataFrame, label: str) -> None:
         counted = score_steps(batch, [DATE], score)
         steps.merge(counted, lambda parts: merge_steps(parts, [DATE]), label)
-        touched = steps.read(counted.schema).where(F.col(DATE).isin([str(day) for day in assignment_dates(batch)]))
+        touched = steps.read(counted.schema).where(on_dates(assignment_dates(batch)))
         quality.add(derive(average_precision(touched, [DATE]), target_rate="positives / leads"), label)
 
     stream = read_stream(spark, leads, LABELLED_LEAD_SCHEMA, files_per_batch).select(DATE, TARGET, score)
