@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.jobs import features, ingest, reports, requests, scoring, studies, training
+from callfirst.queries.catalog import run_query
 from callfirst.streaming.events import stream_event_log, stream_features, stream_sessions
 from callfirst.streaming.quality import stream_quality
 from callfirst.streaming.requests import stream_answers, stream_latest_records
@@ -47,6 +48,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     stream_quality,
     stream_latest_records,
     stream_answers,
+    run_query,
 )
 
 
@@ -74,8 +76,9 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     option = {"required": True} if default is parameter.empty else {"default": default, "help": f"default: {default!r}"}
     if typing.get_origin(kind) is Sequence:
-        [kind] = typing.get_args(kind)
         option["nargs"] = "+"
+    # A sequence is parsed as its elements are, and an optional value as a given one is.
+    kind, *_ = typing.get_args(kind) or [kind]
     return option | {"type": date.fromisoformat if kind is date else kind}
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from callfirst.jobs.ingest import ingest_events, ingest_leads
 from callfirst.operators.as_of import with_event_features_as_of
 from callfirst.operators.business import with_business_features, with_formulas
-from callfirst.operators.categories import encode_categories, fit_dictionaries, fit_event_vocabulary, spec_from_vocabulary
+from callfirst.operators.categories import (
+    encode_categories,
+    fit_dictionaries,
+    fit_event_vocabulary,
+    spec_from_vocabulary,
+)
 from callfirst.operators.columns import FeatureList, require_unique_leads
 from callfirst.operators.event_features import with_event_features
 from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
@@ -16,7 +21,7 @@ from callfirst.operators.folds import assignment_dates, expanding_folds, with_fo
 from callfirst.operators.history import visible_history
 from callfirst.operators.model_input import both_splits, model_input
 from callfirst.plans.frames import derive
-from callfirst.plans.parallel import run_together
+from callfirst.plans.parallel import parallel_map, run_together
 from callfirst.plans.scratch import stage
 from callfirst.schema import CONTEXT_COLUMNS, EVENT_SCHEMA
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows
@@ -30,15 +35,17 @@ _ANCHOR = ["lead_id", "assignment_ts"]
 
 def read_splits(spark: SparkSession, train: str, test: str, columns: Sequence[str] = ()) -> DataFrame:
     """Both lead tables as one, cut down to ``columns`` if any are given."""
-    return both_splits(*run_together(spark, lambda: read_leads(spark, train, columns), lambda: read_leads(spark, test, columns)))
+    return both_splits(*parallel_map(spark, lambda path: read_leads(spark, path, columns), [train, test]))
 
 
-def read_event_spec(spark: SparkSession, path: str) -> EventSpec:
-    """The event settings in a JSON file, or the default ones if ``path`` is empty."""
+def read_event_spec(spark: SparkSession, path: str | None) -> EventSpec:
+    """The event settings in a JSON file, or the default ones if there is no ``path``."""
     return EventSpec.from_json(read_json(spark, path)) if path else DEFAULT_SPEC
 
 
-def build_event_features(spark: SparkSession, train: str, test: str, events: str, output: str, event_spec: str = "") -> DataFrame:
+def build_event_features(
+    spark: SparkSession, train: str, test: str, events: str, output: str, event_spec: str | None = None
+) -> DataFrame:
     """Write the event features of every training and test lead, from one pass over the log."""
     leads = read_splits(spark, train, test, _ANCHOR)
     require_unique_leads(leads, _SPLIT_KEYS)
@@ -51,7 +58,9 @@ def build_business_features(spark: SparkSession, leads: str, output: str) -> Dat
     return write_table(with_business_features(read_leads(spark, leads)), output)
 
 
-def build_model_input(spark: SparkSession, train: str, test: str, events: str, output: str, event_spec: str = "") -> DataFrame:
+def build_model_input(
+    spark: SparkSession, train: str, test: str, events: str, output: str, event_spec: str | None = None
+) -> DataFrame:
     """Write the model-ready table of both splits, and features.json with its ordered feature list."""
     leads = read_splits(spark, train, test)
     require_unique_leads(leads, _SPLIT_KEYS)

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfirst.plans.frames import derive, summarise
+from callfirst.plans.frames import derive, summarise, union_all
 from callfirst.plans.parallel import run_together
-from callfirst.schema import LABELLED_LEAD_SCHEMA
+from callfirst.schema import LABELLED_LEAD_SCHEMA, LINEAGE_COLUMNS
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows, lead_lines
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import read_deliveries, read_leads, write_table
 
+# An original lead has no lineage, and nulls sort first, so any delivered line is newer.
 _VERSION = "struct(delivered_ts, file_id, line_no)"
 
 
@@ -24,7 +25,9 @@ def ingest_events(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 def _sort_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     good, bad = run_together(
-        lines.sparkSession, lambda: write_table(good_rows(lines), table), lambda: write_table(bad_lines(lines), quarantine)
+        lines.sparkSession,
+        lambda: write_table(good_rows(lines), table),
+        lambda: write_table(bad_lines(lines), quarantine),
     )
     return bad.drop("line").unionByName(derive(good, status="'ok'"))
 
@@ -42,14 +45,14 @@ def upsert_leads(spark: SparkSession, leads: str, files: str, output: str) -> Da
 
     def start_table() -> None:
         if not table.exists():
-            lineage = "bigint(NULL) AS file_id", "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_ts", "int(NULL) AS line_no"
-            table.replace(read_leads(spark, leads).selectExpr(*lineage, *LABELLED_LEAD_SCHEMA.names, "'kept' AS origin"))
+            original = read_leads(spark, leads, LABELLED_LEAD_SCHEMA.names)
+            table.replace(union_all([delivered.limit(0), derive(original, origin="'kept'")]))
 
-    run_together(spark, start_table, lambda: quarantine.add(bad_lines(lines).select("file_id", "line_no", "status", "line")))
+    rejected = bad_lines(lines).select(*LINEAGE_COLUMNS, "status", "line")
+    run_together(spark, start_table, lambda: quarantine.add(rejected))
 
     newest = summarise(delivered, ["lead_id"], lead=f"max_by(struct(*), {_VERSION})").select("lead.*")
-    stored = table.read(delivered.schema).selectExpr("lead_id", f"{_VERSION} AS stored_version", "origin AS stored_origin")
-    changes = newest.join(stored, "lead_id", "left").where(f"stored_version IS NULL OR stored_version < {_VERSION}")
-    origin = "IF(stored_origin IN ('kept', 'updated'), 'updated', 'inserted')"
-    table.add(derive(changes, origin=origin).drop("stored_version", "stored_origin"))
+    stored = table.read(delivered.schema).selectExpr("lead_id", f"struct({_VERSION} AS version, origin) AS stored")
+    changes = newest.join(stored, "lead_id", "left").where(f"stored IS NULL OR stored.version < {_VERSION}")
+    table.add(derive(changes, origin="IF(stored.origin <> 'inserted', 'updated', 'inserted')").drop("stored"))
     return table.read(delivered.schema)

@@ -15,7 +15,9 @@ from callfirst.plans.parallel import run_together
 from callfirst.sources.tables import write_table
 
 
-def ablate_features(spark: SparkSession, leads: str, events: str, output: str, rounds: int = Settings.rounds) -> DataFrame:
+def ablate_features(
+    spark: SparkSession, leads: str, events: str, output: str, rounds: int = Settings.rounds
+) -> DataFrame:
     """Measure on every fold how much daily AP is lost without each group of features."""
     table = training_table(spark, leads, events)
     sets = ablations(FeatureList.of(table))

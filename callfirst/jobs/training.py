@@ -1,13 +1,14 @@
 """Training, feature selection and tuning, and the whole experiment from raw data to a score file."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.functions.text import quoted
 from callfirst.jobs.features import build_model_input, read_event_spec
 from callfirst.learning.bundle import Bundle
+from callfirst.learning.encoding import VECTOR
 from callfirst.learning.ensemble import SEED, Settings, fit_ensemble
 from callfirst.learning.selection import SCAN, THRESHOLD, Importances
 from callfirst.learning.tuning import MAX_ROUNDS, TRIALS, best_trial, trial_table, tune
@@ -19,7 +20,7 @@ from callfirst.operators.score_checks import ScoreCheckError, require_valid_scor
 from callfirst.plans.parallel import run_together
 from callfirst.plans.scratch import stage
 from callfirst.schema import TARGET
-from callfirst.sources.files import write_json
+from callfirst.sources.files import read_json, write_json
 from callfirst.sources.score_files import read_score_file, write_score_file
 from callfirst.sources.tables import read_events, read_leads, write_table
 
@@ -42,28 +43,40 @@ def split_tables(table: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table.where("split = 'train'").drop("split"), table.where("split = 'test'").drop("split", TARGET)
 
 
-def fit_bundle(table: DataFrame, rounds: int, spec: EventSpec = DEFAULT_SPEC) -> Bundle:
+def fit_bundle(
+    table: DataFrame, settings: Settings, spec: EventSpec = DEFAULT_SPEC, features: FeatureList | None = None
+) -> Bundle:
     """The production ensemble, fitted on all of a ``training_table``."""
-    features = FeatureList.of(table).without(EXPERIMENTAL_FEATURES)
-    return Bundle(fit_ensemble(table, features, Settings(rounds=rounds)), spec)
+    features = features or FeatureList.of(table).without(EXPERIMENTAL_FEATURES)
+    return Bundle(fit_ensemble(table, features, settings), spec)
 
 
 def train_bundle(
-    spark: SparkSession, leads: str, events: str, bundle: str, rounds: int = Settings.rounds, event_spec: str = ""
+    spark: SparkSession,
+    leads: str,
+    events: str,
+    bundle: str,
+    rounds: int | None = None,
+    settings: str | None = None,
+    features: str | None = None,
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Fit the nine-member ensemble on all labelled leads and save it as a bundle.
 
-    The bundle is then loaded again and must score every training lead as the fitted one does. Those
-    scores are returned.
+    ``settings``, ``features`` and ``event_spec`` may name the JSON files that tuning, selection and the
+    vocabulary job write. The bundle is loaded again and must score every training lead as the fitted
+    ensemble does. Those scores are returned.
     """
+    tuned = Settings(**read_json(spark, settings)) if settings else Settings()
+    kept = FeatureList.from_json(read_json(spark, features)) if features else None
     spec = read_event_spec(spark, event_spec)
     table = training_table(spark, leads, events, spec)
-    trained = fit_bundle(table, rounds, spec)
+    trained = fit_bundle(table, replace(tuned, rounds=rounds or tuned.rounds), spec, kept)
     trained.save(spark, bundle)
 
     fitted, reloaded = trained.ensemble, Bundle.load(spark, bundle).ensemble
     expected = fitted.score_vectors(fitted.encoder.encode(table, LABELLED))
-    scores = reloaded.score_vectors(expected.selectExpr(*LABELLED, "features", "score AS expected"))
+    scores = reloaded.score_vectors(expected.selectExpr(*LABELLED, VECTOR, "score AS expected"))
     scores = stage(scores.select(*LABELLED, "score", "expected"), "scores")
     if reloaded.encoder != fitted.encoder or not scores.where("abs(score - expected) > 1e-12").isEmpty():
         raise ScoreCheckError(f"The bundle in {bundle} does not score as the fitted ensemble does.")
@@ -71,7 +84,13 @@ def train_bundle(
 
 
 def select_features(
-    spark: SparkSession, train: str, test: str, events: str, output: str, threshold: float = THRESHOLD, rounds: int = SCAN.rounds
+    spark: SparkSession,
+    train: str,
+    test: str,
+    events: str,
+    output: str,
+    threshold: float = THRESHOLD,
+    rounds: int = SCAN.rounds,
 ) -> DataFrame:
     """Write kept_features.json, and the tables train and test with no features but those kept."""
     train_table, test_table = split_tables(build_model_input(spark, train, test, events, f"{output}/model_input"))
@@ -128,7 +147,7 @@ def run_experiment(
     output: str,
     trials: int = TRIALS,
     max_rounds: int = MAX_ROUNDS,
-    event_spec: str = "",
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Build features, select, tune, cross-validate and fit; write submission.csv and a bundle.
 

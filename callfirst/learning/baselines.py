@@ -9,7 +9,6 @@ from callfirst.learning.validation import with_fold_summary
 from callfirst.operators.folds import assignment_dates, expanding_folds, with_fold_roles
 from callfirst.operators.metrics import DATE, average_precision, daily_average_precision, mean_over_days, merge_steps
 from callfirst.plans.frames import derive, local_table, melt, summarise
-from callfirst.plans.sizing import spread_if_small
 from callfirst.plans.skew import lookup_join
 from callfirst.schema import MISSING, TARGET
 
@@ -43,8 +42,9 @@ def search_columns(leads: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rating a column takes no fit, so one pass rates them all and the rule is replayed on the figures.
     """
     folds = expanding_folds(assignment_dates(leads))
-    valid = with_fold_roles(spread_if_small(leads, DATE), folds).where("role = 'valid'")
-    rated = daily_average_precision(melt(valid, ["fold", DATE, TARGET], columns, "feature", "score"), ["feature", "fold"])
+    valid = with_fold_roles(leads, folds).where("role = 'valid'")
+    scores = melt(valid, ["fold", DATE, TARGET], columns, "feature", "score")
+    rated = daily_average_precision(scores, ["feature", "fold"])
     figures = {(row.feature, row.fold): row.daily_ap for row in rated.collect()}
     rule, rows = MedianRule(), []
     for column in columns if folds else ():

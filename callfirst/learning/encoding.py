@@ -152,5 +152,7 @@ def _level_tallies(table: DataFrame, features: FeatureList) -> dict[str, list]:
 
 def _by_success(tallies: Sequence, counts: ClassCounts) -> list[str | None]:
     overall = counts.positives / counts.total
+    # MLlib takes no category with more codes than there are rows.
+    tallies = sorted(tallies, key=lambda tally: tally.rank)[: counts.total - 1]
     rates = {t.level: (t.positives + _SMOOTHING_LEADS * overall) / (t.leads + _SMOOTHING_LEADS) for t in tallies}
     return sorted([None, *sorted(rates)], key=lambda level: rates.get(level, overall))

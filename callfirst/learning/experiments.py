@@ -67,10 +67,8 @@ def sweep_blend_weights(table: DataFrame, settings: Settings, weights: Sequence[
     """Two variants' out-of-fold scores, blended with each of ``weights``, and each blend's quality."""
     first, second = Member(Variant.ORDERED), Member(Variant.BALANCED)
     scores = CrossValidation.prepare(table).scores(settings, [first, second])
-    pairs = stage(
-        scores.selectExpr("lead_id", "fold", "assignment_date", "target", f"{first.name} AS score_a", f"{second.name} AS score_b"),
-        "scores",
-    )
+    named = scores.withColumnsRenamed({first.name: "score_a", second.name: "score_b"})
+    pairs = stage(named.select("lead_id", "fold", "assignment_date", "target", "score_a", "score_b"), "scores")
     blends = derive(
         pairs.selectExpr(f"explode({array_of(f'{weight!r}D' for weight in weights)}) AS weight", "*"),
         blend="weight * score_a + (1 - weight) * score_b",

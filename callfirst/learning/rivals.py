@@ -3,7 +3,7 @@
 Each function fits on a fold's earlier dates and returns its validation leads with a ``score``.
 """
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -25,17 +25,17 @@ def boosted_trees(fold: FoldData, settings: Settings) -> DataFrame:
     return ensemble.score_vectors(fold.valid)
 
 
+def classifier(fold: FoldData, estimator: ProbabilisticClassifier) -> DataFrame:
+    """Any MLlib classifier that gives probabilities."""
+    return probabilities(fold.valid, {"score": estimator.fit(fold.training.for_trees(), {estimator.labelCol: TARGET})})
+
+
 def random_forest(fold: FoldData, trees: int = 50, depth: int = 8) -> DataFrame:
     """A random forest."""
     forest = RandomForestClassifier(
-        labelCol=TARGET,
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=SMALLEST_LEAF,
-        maxBins=fold.training.encoder.bins,
-        seed=SEED,
+        numTrees=trees, maxDepth=depth, minInstancesPerNode=SMALLEST_LEAF, maxBins=fold.training.encoder.bins, seed=SEED
     )
-    return probabilities(fold.valid, {"score": forest.fit(fold.training.for_trees())})
+    return classifier(fold, forest)
 
 
 def logistic(fold: FoldData, penalty: float = 0.05, iterations: int = 30) -> DataFrame:

@@ -38,7 +38,7 @@ class Importances:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per feature, with its role, importance and rank."""
-        rows = [(name, self.features.role(name), share, rank) for rank, (name, share) in enumerate(self.shares.items(), 1)]
+        rows = [(name, self.features.role(name), self.shares[name], rank) for rank, name in enumerate(self.shares, 1)]
         return local_table(spark, rows, "feature string, role string, importance double, importance_rank int")
 
 

@@ -38,7 +38,9 @@ def draw_settings(generator: random.Random, max_rounds: int = MAX_ROUNDS) -> Set
     )
 
 
-def tune(validation: CrossValidation, trials: int = TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = SEED) -> list[Trial]:
+def tune(
+    validation: CrossValidation, trials: int = TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = SEED
+) -> list[Trial]:
     """Cross-validate ``trials`` one-seed ensembles, fitting no further folds for one that is stopped.
 
     The folds that the median rule can never spare are fitted side by side first. The rest follow in

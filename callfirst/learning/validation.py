@@ -1,7 +1,7 @@
 """Cross-validation over time. MLlib's ``CrossValidator`` would fit on folds that lie in the future."""
 
 import statistics
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,13 +69,22 @@ class CrossValidation:
     def scores(self, settings: Settings, line_up: Sequence[Member] = ENSEMBLE) -> DataFrame:
         """Out-of-fold scores: each validation lead as judged by an ensemble of its own ``fold``."""
         if not self.folds:
-            columns = "".join(f"{member.name} double, " for member in line_up)
-            schema = f"fold int, lead_id string, assignment_date date, target int, {columns}score double"
-            return local_table(self.table.sparkSession, [], schema)
+            return derive(self._no_scores(), **{member.name: "score" for member in line_up})
         ensembles = fit_ensembles([fold.training for fold in self.folds], settings, line_up)
         pairs = zip(self.folds, ensembles, strict=True)
         return stack_labelled({fold.number: ensemble.score_vectors(fold.valid) for fold, ensemble in pairs}, "fold")
 
+    def scores_of(self, learn: Callable[[FoldData], DataFrame]) -> DataFrame:
+        """Out-of-fold scores of any other learner, such as those in ``learning.rivals``."""
+        if not self.folds:
+            return self._no_scores()
+        scored = parallel_map(self.table.sparkSession, lambda fold: (fold.number, learn(fold)), self.folds)
+        return stack_labelled(dict(scored), "fold").select("fold", *LABELLED, "score")
+
+    def _no_scores(self) -> DataFrame:
+        schema = "fold int, lead_id string, assignment_date date, target int, score double"
+        return local_table(self.table.sparkSession, [], schema)
+
 
 def fold_quality(scores: DataFrame, group: Sequence[str] = (), score: str = "score") -> DataFrame:
     """The daily AP of out-of-fold ``scores`` per group and fold, with its spread over the folds."""

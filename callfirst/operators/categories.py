@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from callfirst.functions.text import literal
 from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
 from callfirst.operators.history import visible_history
-from callfirst.plans.frames import derive, melt, summarise
+from callfirst.plans.frames import melt, summarise
 from callfirst.plans.running import number_rows, running_totals
 from callfirst.plans.scratch import stage
 from callfirst.plans.skew import lookup_join

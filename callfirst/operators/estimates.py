@@ -48,9 +48,9 @@ def estimate_price_percentiles(leads: DataFrame) -> DataFrame:
 
 def estimate_cohort_medians(leads: DataFrame, probes: Sequence[str], value: str = AGE) -> DataFrame:
     """Size and median ``value`` of each probe's non-empty cohorts, to within 0.1% in rank."""
-    flags = leads.where(f"{value} IS NOT NULL").selectExpr(f"{value} AS value", *(f"{p} IS NULL AS {p}" for p in probes))
+    flags = leads.selectExpr(f"{value} AS value", *(f"{probe} IS NULL AS {probe}" for probe in probes))
     compared = summarise(
-        melt(spread_if_small(flags), ["value"], probes, "probe", "is_null"),
+        melt(spread_if_small(flags.where("value IS NOT NULL")), ["value"], probes, "probe", "is_null"),
         ["probe"],
         n1="count_if(is_null)",
         n2="count_if(NOT is_null)",

@@ -37,7 +37,8 @@ def model_input(
     Leads that differ in the ``batch`` columns do not influence each other. Null categories become
     ``missing`` only after the percentiles, so that they do not form a price group.
     """
-    derived = name_missing_levels(with_business_features(leads, batch), FeatureList.of(leads).without(batch).categorical)
+    categorical = FeatureList.of(leads).without(batch).categorical
+    derived = name_missing_levels(with_business_features(leads, batch), categorical)
     return with_event_features(derived, events, spec, keys=[*batch, "lead_id"])
 
 

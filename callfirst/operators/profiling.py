@@ -33,7 +33,7 @@ def summarise_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def target_rate_by_day(leads: DataFrame) -> DataFrame:
     """Lead volume and success rate per assignment date. A drifting rate would bias validation."""
-    return summarise(leads, ["assignment_date"], leads="count(*)", positives="count_if(target = 1)", target_rate="avg(target)")
+    return summarise(leads, ["assignment_date"], leads="count(*)", positives="sum(target)", target_rate="avg(target)")
 
 
 def target_rate_by_level(leads: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
@@ -76,9 +76,9 @@ def null_shares(table: DataFrame) -> DataFrame:
 
 def compare_splits(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row that says how many users the splits share and whether test follows training."""
-    leads = stack_labelled({"train": train.select("user_id", "assignment_date"), "test": test.select("user_id", "assignment_date")}, "split")
+    columns = ["user_id", "assignment_date"]
     users = summarise(
-        leads,
+        stack_labelled({"train": train.select(columns), "test": test.select(columns)}, "split"),
         ["user_id"],
         in_train="any(split = 'train' AND user_id IS NOT NULL)",
         in_test="any(split = 'test' AND user_id IS NOT NULL)",
@@ -131,9 +131,8 @@ def profile(train: DataFrame, test: DataFrame, events: DataFrame) -> DataFrame:
     """All findings about the three inputs, as rows of ``(section, subject, level, n, value)``."""
 
     def findings(rows: DataFrame, section: str, subject: str, n: str, value: str = "NULL", level: str = "''"):
-        return rows.selectExpr(
-            f"'{section}' AS section", f"{subject} AS subject", f"{level} AS level", f"{n} AS n", f"double({value}) AS value"
-        )
+        found = rows.selectExpr(literal(section), subject, level, n, f"double({value})")
+        return found.toDF("section", "subject", "level", "n", "value")
 
     def size(name: str, table: DataFrame) -> DataFrame:
         return findings(summarise_table(table), "size", literal(name), "n_rows", "n_columns")

@@ -6,7 +6,6 @@ context and per slot, all in one aggregate that combines before any shuffle. Eve
 worked out from the tallies, whose number does not grow with a lead's volume.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -45,7 +44,7 @@ def combine(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> D
 
 def decay_weight(age: str, half_life_hours: int) -> str:
     """The weight of something that is ``age`` microseconds old."""
-    return f"exp(({age}) * {-math.log(2) / (half_life_hours * HOUR)!r}D)"
+    return f"pow(2, ({age}) / -{half_life_hours * HOUR})"
 
 
 def ranked(condition: str, rank: str, value: str) -> str:

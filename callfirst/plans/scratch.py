@@ -3,12 +3,18 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged: ContextVar[list[str]] = ContextVar("staged")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -39,6 +45,7 @@ def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataF
     """
     path = new_folder(rows.sparkSession, name)
     rows.write.parquet(path, partitionBy=list(partition_by))
+    _staged.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -46,3 +53,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping its partitions and row order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stage`` itself creates within the block, and nothing else, at its end."""
+    created: list[str] = []
+    token = _staged.set(created)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in created:
+            system, location = resolve(spark, path)
+            system.delete(location, True)

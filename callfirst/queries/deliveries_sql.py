@@ -48,7 +48,9 @@ LEAD_LINES = _typed(
         {each(f"CASE {number(_CELL)} WHEN 0 THEN 0 WHEN 1 THEN 1 END AS #", ["target"])}""",
 )
 
-GOOD_EVENTS = f"SELECT lead_id, event_ts, event_type, ctx_seq, src_slot, item_price_log FROM ({EVENT_LINES}) WHERE status = 'ok'"
+GOOD_EVENTS = f"""
+SELECT lead_id, event_ts, event_type, ctx_seq, src_slot, item_price_log FROM ({EVENT_LINES}) WHERE status = 'ok'
+"""
 
 INGEST_LEAD_FILES = f"""
 SELECT file_id, line_no, status, lead_id, user_id, assignment_ts, assignment_date, {LEAD_VALUES}, target

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.jobs.features import freeze_vocabulary
-from callfirst.operators.event_features import activity_by_type, shares_by_context, with_activity_features, with_event_features
+from callfirst.operators.event_features import (
+    activity_by_type,
+    shares_by_context,
+    with_activity_features,
+    with_event_features,
+)
 from callfirst.operators.event_spec import DEFAULT_SPEC
 from callfirst.operators.history import audit_leakage, dated_history
 from callfirst.operators.model_input import both_splits

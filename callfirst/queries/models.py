@@ -175,5 +175,5 @@ def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_bundle(data: DataFolder) -> str:
     path = new_folder(data.spark, "bundle")
-    training.fit_bundle(_training_table(data.spark, data.root), _rounds(data.spark)).save(data.spark, path)
+    training.fit_bundle(_training_table(data.spark, data.root), _settings(data.spark)).save(data.spark, path)
     return path

@@ -19,7 +19,8 @@ def data_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, date range and base success rate of each input table."""
     data = DataFolder(spark, data_dir)
-    return profiling.summarise_tables({name: data.as_stored(name) for name in ("train_leads", "test_leads", "lead_events")})
+    tables = {name: data.as_stored(name) for name in ("train_leads", "test_leads", "lead_events")}
+    return profiling.summarise_tables(tables)
 
 
 def daily_target_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from callfirst.plans.scratch import new_folder, stage
 from callfirst.schema import NUMERIC_COLUMNS
 from callfirst.sources.tables import DataFolder
 
-_ACTIVITY_SCORES = ("ev_cnt", "ev_decay_sum_24h", "ev_decay_sum_168h")
+_ACTIVITY_SCORES = ["ev_cnt", "ev_decay_sum_24h", "ev_decay_sum_168h"]
 
 
 def average_precision_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def daily_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AP of the seller's response rate over all training leads at once."""
-    return metrics.average_precision(metrics.score_steps(DataFolder(spark, data_dir).train, score="seller_response_rate_30d"))
+    steps = metrics.score_steps(DataFolder(spark, data_dir).train, score="seller_response_rate_30d")
+    return metrics.average_precision(steps)
 
 
 def daily_rank_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def pruned_ranker_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.search_columns(DataFolder(spark, data_dir).train, NUMERIC_COLUMNS)
 
 
-def _activity_scores(data: DataFolder, names) -> DataFrame:
+def _activity_scores(data: DataFolder, names: list[str]) -> DataFrame:
     """Training leads with activity features, rounded so that noise in a sum cannot break a tie."""
     leads = data.train.select("lead_id", "assignment_ts", "assignment_date", "target")
     scored = with_activity_features(leads, data.events, names).drop("lead_id", "assignment_ts")

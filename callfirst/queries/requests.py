@@ -41,7 +41,8 @@ def request_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event features of the valid requests' records, each as of its own assignment time."""
     data = DataFolder(spark, data_dir)
     records = typed_records(parse_requests(data.requests), LEAD_INPUTS.only([])).drop("received_ts")
-    names = ["ev_cnt", "ev_has_1d", "ev_last_hours", "ev_decay_sum_24h", "ev_decay_sum_168h", "n_sessions", "last_ctx_seq"]
+    decays = ["ev_decay_sum_24h", "ev_decay_sum_168h"]
+    names = ["ev_cnt", "ev_has_1d", "ev_last_hours", *decays, "n_sessions", "last_ctx_seq"]
     return with_event_features_as_of(stage(records, "records"), data.events, names=names)
 
 
@@ -52,7 +53,7 @@ def percentile_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     records = with_request_percentiles(typed_records(parse_requests(data.requests), inputs))
 
     def named(rows: DataFrame, keys: tuple[str, ...], scope: str) -> DataFrame:
-        return rows.selectExpr(*keys, f"price_pct_in_segment AS {scope}_segment_pct", f"price_pct_in_region AS {scope}_region_pct")
+        return rows.selectExpr(*keys, *(f"price_pct_in_{by} AS {scope}_{by}_pct" for by in ("segment", "region")))
 
     served = named(records, _RECORD, "request")
     paired = lookup_join(served, named(price_percentiles(data.test), ("lead_id",), "table"), ["lead_id"], "left")

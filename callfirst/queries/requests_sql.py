@@ -34,7 +34,8 @@ documents AS (
                 WHEN count(position) > least(count(lead_id), count(time_text)) THEN 'bad_record'
                 WHEN count(position) > count(assignment_ts) THEN 'bad_time'
                 WHEN count(position) > count(DISTINCT lead_id) THEN 'repeated_id' ELSE 'ok' END AS status
-    FROM (SELECT request_id, received_ts, document IS NOT NULL AS is_json, len(records)::INT AS n_records FROM documents)
+    FROM (SELECT request_id, received_ts, document IS NOT NULL AS is_json, len(records)::INT AS n_records
+          FROM documents)
     LEFT JOIN identities USING (request_id) GROUP BY request_id
 ), accepted AS (
     SELECT request_id, received_ts, position, lead_id, assignment_ts

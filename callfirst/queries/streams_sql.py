@@ -22,7 +22,8 @@ STREAM_LEAD_SESSIONS = f"SELECT lead_id, first_ts, last_ts, events FROM ({LEAD_S
 
 STREAM_LATEST_LEADS = f"""
 WITH {PARSED_REQUESTS}
-SELECT lead_id, request_id, received_ts, assignment_ts, item_price_log, count(*) OVER (PARTITION BY lead_id) AS times_sent
+SELECT lead_id, request_id, received_ts, assignment_ts, item_price_log,
+       count(*) OVER (PARTITION BY lead_id) AS times_sent
 FROM priced QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY received_ts DESC, request_id DESC) = 1
 """
 

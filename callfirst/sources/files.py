@@ -5,26 +5,27 @@ import json
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder or a pattern."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isFile(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, sorted."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def write_json(spark: SparkSession, path: str, document: object) -> None:
     """Write one JSON document to a new file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(document, indent=2).encode())
@@ -34,7 +35,7 @@ def write_json(spark: SparkSession, path: str, document: object) -> None:
 
 def read_json(spark: SparkSession, path: str):
     """Read a file that ``write_json`` wrote."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from callfirst.functions.json_values import kind_of, number_of, parse_document, string_of
-from callfirst.functions.text import array_of, quoted, to_time
+from callfirst.functions.text import array_of, literal, quoted, to_time
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import computed_once, derive, summarise
 from callfirst.plans.sizing import spread_if_small
-from callfirst.schema import CONTEXT_COLUMNS, MISSING, NUMERIC_COLUMNS, REQUEST_SCHEMA
+from callfirst.schema import CONTEXT_COLUMNS, NUMERIC_COLUMNS, REQUEST_SCHEMA
 
 LEAD_INPUTS = FeatureList(CONTEXT_COLUMNS + NUMERIC_COLUMNS, CONTEXT_COLUMNS)
 
@@ -65,14 +65,14 @@ def record_verdicts(parsed: DataFrame) -> DataFrame:
     elements = derive(parsed, texts=texts).selectExpr(
         "request_id", "posexplode(arrays_zip(identities, texts)) AS (position, r)"
     )
-    typed = derive(elements, lead_id="r.identities.lead_id", assignment_ts=to_time("r.identities.time"), record="r.texts")
+    typed = derive(elements, lead_id="r.identities.lead_id", assignment_ts=to_time("r.identities.time"))
     status = """
         CASE WHEN r.identities IS NULL THEN 'not_object'
              WHEN lead_id IS NULL THEN 'no_id'
              WHEN assignment_ts IS NULL THEN 'bad_time'
              WHEN count(*) OVER (PARTITION BY request_id, lead_id) > 1 THEN 'repeated_id'
              ELSE 'ok' END"""
-    return derive(typed, status=status).drop("r")
+    return derive(typed, status=status, record="r.texts").drop("r")
 
 
 def record_fields(parsed: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _one_row_per_record(parsed: DataFrame, inputs: FeatureList, booleans: bool)
         absent="transform(get(sent, 0), (value, i) -> forall(sent, r -> r[i] IS NULL))",
         numbers=f"transform(sent, r -> transform({numeric}, i -> {number_of('r[i]', booleans)}))",
         # Variants normalise numbers, so the text of a category such as 3.0 is read from the body.
-        texts=f'from_json(body, "records array<struct<{texts}>>").records' if texts else "array()",
+        texts=f"from_json(body, {literal(f'records array<struct<{texts}>>')}).records" if texts else "array()",
     )
     return per_request.selectExpr("*", "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)")
 
@@ -133,7 +133,7 @@ def _sent_value(name: str, inputs: FeatureList) -> str:
 def _records(names: Sequence[str]) -> str:
     """The records array with just the fields ``names``. Elements that are no objects are null."""
     fields = ", ".join(f"{quoted(name)}: variant" for name in names)
-    return f"""try_variant_get(document, '$.records', "array<struct<{fields}>>")"""
+    return f"try_variant_get(document, '$.records', {literal(f'array<struct<{fields}>>')})"
 
 
 def encode_requests(records: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def encode_responses(accepted: DataFrame, scores: DataFrame) -> DataFrame:
     """One response per accepted request, empty ones too, with predictions in the records' order."""
     prediction = "struct(position, struct(lead_id, conversion_probability) AS prediction)"
     answered = summarise(scores, ["request_id"], predictions=f"sort_array(collect_list({prediction})).prediction")
-    return derive(accepted.select("request_id").join(answered, "request_id", "left"), predictions="nvl(predictions, array())")
+    responses = accepted.select("request_id").join(answered, "request_id", "left")
+    return derive(responses, predictions="nvl(predictions, array())")
 
 
 def prediction_rows(responses: DataFrame) -> DataFrame:

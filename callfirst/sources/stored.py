@@ -6,12 +6,12 @@ carry a label, such as a micro-batch id, and a label that was already written is
 replays harmless. Nothing is overwritten or removed. One job at a time may write to a table.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from callfirst.plans.frames import derive
 from callfirst.plans.scratch import stage
@@ -20,13 +20,7 @@ from callfirst.sources.files import matching
 MAX_PATCHES = 16
 """After this many upserts, the next one writes the whole table anew, which keeps reads cheap."""
 
-_FOLDER_NAME = re.compile(r"(\d+)-(full|part)-(.*)")
-
-
-class _Change(NamedTuple):
-    folder: str
-    is_full: bool
-    label: str
+_FOLDER = "[0-9]*-{full,part}-"
 
 
 @dataclass(frozen=True)
@@ -40,29 +34,21 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
-        return bool(self._changes())
+        return bool(self._finished())
 
-    def has(self, label: str) -> bool:
-        """Whether the change called ``label`` has been completed."""
-        return any(change.label == label for change in self._changes())
-
-    def read(self, schema=None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Given a ``schema``, a table that does not exist yet reads as empty."""
-        live = self._live(self._changes())
+        live = self._live()
         if not live and schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-
-        def load(changes: Sequence[_Change]) -> DataFrame:
-            return self.spark.read.load([change.folder for change in changes], self.format, schema)
-
         if not self.key or len(live) <= 1:
-            return load(live)
-        patches = load(live[1:])
+            return self.spark.read.load(live, self.format, schema)
+        base, patches = (self.spark.read.load(folders, self.format, schema) for folders in (live[:1], live[1:]))
         if len(live) > 2:
             numbered = derive(patches, _change="element_at(split(_metadata.file_path, '/'), -2)")
             newest = derive(numbered, _newest=f"max(_change) OVER (PARTITION BY {', '.join(self.key)})")
             patches = newest.where("_change = _newest").drop("_change", "_newest")
-        return self._patched(load(live[:1]), patches)
+        return self._matched(base, patches, "left_anti").unionByName(patches)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -70,50 +56,41 @@ class StoredTable:
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``. If the table has a key, they replace all stored rows with the same key."""
-        if self.key and len(self._live(self._changes())) > MAX_PATCHES:
-            self._write(self._patched(self.read(rows.schema), rows), "full", label)
+        if self.key and len(self._live()) > MAX_PATCHES:
+            self.replace(self._matched(self.read(rows.schema), rows, "left_anti").unionByName(rows), label)
         else:
             self._write(rows, "part", label)
 
     def merge(self, update: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes of ``update`` and the stored rows that have the same keys."""
-        if self.has(label):
+        if self._finished(label):
             return
         if self.exists():
             update = stage(update, "update")
-            update = combine(self._by_keys_of(self.read(update.schema), update, "left_semi").unionByName(update))
+            update = combine(self._matched(self.read(update.schema), update, "left_semi").unionByName(update))
         self.add(update, label)
 
     def superseded(self) -> list[str]:
         """The folders that reads no longer need, for a retention policy to expire."""
-        changes = self._changes()
-        return [change.folder for change in changes[: -len(self._live(changes))]]
-
-    def _patched(self, base: DataFrame, patch: DataFrame) -> DataFrame:
-        return self._by_keys_of(base, patch, "left_anti").unionByName(patch)
+        return self._finished()[: -len(self._live())]
 
-    def _by_keys_of(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+    def _matched(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         # Structs are equal also where members are null.
         key = f"struct({', '.join(self.key)})"
         return derive(rows, _key=key).join(other.selectExpr(f"{key} AS _key").distinct(), "_key", how).drop("_key")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self.has(label):
+        if label and self._finished(label):
             return
         # Unfinished folders keep their numbers, so that a retry never writes into one.
-        taken = matching(self.spark, f"{self.path}/[0-9]*")
-        number = int(_parse(taken[-1])[1]) + 1 if taken else 0
+        taken = matching(self.spark, f"{self.path}/{_FOLDER}*")
+        number = int(basename(taken[-1]).split("-")[0]) + 1 if taken else 0
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{number:010d}-{kind}-{label}", self.format)
 
-    def _changes(self) -> list[_Change]:
-        folders = [mark.removesuffix("/_SUCCESS") for mark in matching(self.spark, f"{self.path}/[0-9]*/_SUCCESS")]
-        return [_Change(folder, _parse(folder)[2] == "full", _parse(folder)[3]) for folder in folders]
-
-    @staticmethod
-    def _live(changes: list[_Change]) -> list[_Change]:
-        return changes[max((i for i, change in enumerate(changes) if change.is_full), default=0) :]
-
+    def _finished(self, label: str = "*") -> list[str]:
+        return [dirname(mark) for mark in matching(self.spark, f"{self.path}/{_FOLDER}{label}/_SUCCESS")]
 
-def _parse(folder: str) -> re.Match:
-    return _FOLDER_NAME.fullmatch(folder.rsplit("/", 1)[-1])
+    def _live(self) -> list[str]:
+        folders = self._finished()
+        return folders[max((i for i, folder in enumerate(folders) if "-full-" in basename(folder)), default=0) :]

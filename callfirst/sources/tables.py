@@ -1,10 +1,15 @@
-"""Reading and writing the lead, event, request and delivery tables."""
+"""Reading and writing the lead, event, request and delivery tables.
+
+A path that ends in ``.csv`` or ``.json``, be it a file, a folder or a pattern, is read as such. Any
+other path is read as Parquet.
+"""
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from callfirst.functions.text import quoted, to_number, to_text, to_type
@@ -20,37 +25,48 @@ from callfirst.schema import (
 )
 from callfirst.sources.stored import StoredTable
 
-_CSV_PATH = re.compile(r"\.csv(\.\w+)?/?$", re.IGNORECASE)
+_CSV_PATH = re.compile(r"\.csv(\.gz|\.bz2)?/?$", re.IGNORECASE)
+_JSON_PATH = re.compile(r"\.json(\.gz|\.bz2)?/?$", re.IGNORECASE)
 
 
 def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Leads, labelled or not, from Parquet, from a merged table or, if the path ends so, from ``.csv``.
+    """Leads, labelled or not, from Parquet, from CSV with a header, or from a merged table.
 
-    Known columns get their schema's type. Further columns are kept, since they are features too,
-    and absent ones stay absent, since scoring treats them differently from null ones. Given
-    ``columns``, the table must have those, and no others are read.
+    Known columns get their schema's type. Further columns are kept, since they are features too, and
+    absent ones stay absent, since scoring treats them differently from null ones. Given ``columns``,
+    the table must have those, and no others are read.
     """
-    stored = _read_raw(spark, path)
+    merged = StoredTable(spark, path, key=["lead_id"])
+    stored = merged.read() if merged.exists() else _read_raw(spark, path)
     require_columns(stored, columns or ["lead_id", "assignment_ts"], f"The leads in {path}")
     wanted = columns or [name for name in stored.columns if name not in BOOKKEEPING_COLUMNS]
     return _typed(stored, path, wanted, LABELLED_LEAD_SCHEMA)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The event log, from Parquet or, if the path ends in ``.csv``, from CSV."""
+    """The event log, from Parquet or from CSV with a header."""
     stored = _read_raw(spark, path)
     require_columns(stored, EVENT_SCHEMA.names, f"The events in {path}")
     return _typed(stored, path, EVENT_SCHEMA.names, EVENT_SCHEMA)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Logged scoring requests, one JSON body per row."""
-    return spark.read.schema(REQUEST_SCHEMA).parquet(path)
+    """Scoring requests, from a table of logged bodies or from JSON files of one request each."""
+    return load_documents(spark.read, path, REQUEST_SCHEMA)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered CSV files, one file's text per row."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+    """Delivered CSV files, from a table of their texts or from the files themselves."""
+    return load_documents(spark.read, path, DELIVERY_SCHEMA)
+
+
+def load_documents(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+    """Rows of an id, an arrival time and a text. A text file's id is the hash of its path."""
+    if not (_CSV_PATH.search(path) or _JSON_PATH.search(path)):
+        return reader.schema(schema).parquet(path)
+    files = reader.text(path, wholetext=True)
+    values = "xxhash64(_metadata.file_path)", "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)", "value"
+    return files.selectExpr(*values).toDF(*schema.names)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,8 +78,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     if _CSV_PATH.search(path):
         return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    merged = StoredTable(spark, path, key=["lead_id"])
-    return merged.read() if merged.exists() else spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _typed(stored: DataFrame, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:
@@ -86,11 +101,14 @@ def _cast(column: str, data_type: DataType | None) -> str:
 
 def _guess_types(text: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:
     """A CSV column that no schema knows is a number if all its values are, and otherwise text."""
+
+    def has_words(column: str) -> str:
+        return f"any({to_text(column)} IS NOT NULL AND {to_number(column)} IS NULL)"
+
     if not columns:
         return {}
-    checks = {name: f"any({to_text(quoted(name))} IS NOT NULL AND {to_number(quoted(name))} IS NULL)" for name in columns}
-    has_words = summarise(text, [], **checks).first()
-    return {name: StringType() if has_words[name] else DoubleType() for name in columns}
+    found = summarise(text, [], **{name: has_words(quoted(name)) for name in columns}).first()
+    return {name: StringType() if found[name] else DoubleType() for name in columns}
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Streams of events: into the log, into each lead's features, and into each lead's visits."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from callfirst.operators.event_features import activity_totals, merge_activity_totals
 from callfirst.operators.event_spec import DEFAULT_SPEC
@@ -9,7 +10,7 @@ from callfirst.schema import DELIVERY_SCHEMA, EVENT_SCHEMA
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import read_leads
-from callfirst.streaming.runner import FILES_PER_BATCH, read_stream, run_batches, start, wait_for
+from callfirst.streaming.runner import FILES_PER_BATCH, run_batches, start, stream_documents, stream_rows, wait_for
 
 _ANCHOR = ["lead_id", "assignment_ts"]
 
@@ -34,15 +35,24 @@ def stream_event_log(
 
     Spark's file sink makes both exactly-once, and the batch jobs can read the log as it is.
     """
-    lines = event_lines(read_stream(spark, files, DELIVERY_SCHEMA, files_per_batch))
-    tables = {"events": good_rows(lines), "quarantine": bad_lines(lines)}
-    writers = {name: rows.writeStream.format("parquet").option("path", f"{output}/{name}") for name, rows in tables.items()}
-    wait_for(*(start(writer, f"{output}/checkpoint/{name}", follow) for name, writer in writers.items()))
-    return spark.read.schema(tables["events"].schema).parquet(f"{output}/events")
+    lines = event_lines(stream_documents(spark, files, DELIVERY_SCHEMA, files_per_batch))
+    good = good_rows(lines)
+
+    def append(rows: DataFrame, name: str) -> StreamingQuery:
+        writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
+        return start(writer, f"{output}/checkpoint/{name}", follow)
+
+    wait_for(append(good, "events"), append(bad_lines(lines), "quarantine"))
+    return spark.read.schema(good.schema).parquet(f"{output}/events")
 
 
 def stream_features(
-    spark: SparkSession, leads: str, events: str, output: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
+    spark: SparkSession,
+    leads: str,
+    events: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep the table features current for every lead that has a history, however late events arrive.
 
@@ -55,14 +65,20 @@ def stream_features(
         return DEFAULT_SPEC.finish(totals, totals.columns, _LIVE_FEATURES)
 
     def apply(batch: DataFrame, label: str) -> None:
-        table.merge(finished(activity_totals(anchors, batch)), lambda parts: finished(merge_activity_totals(parts)), label)
+        update = finished(activity_totals(anchors, batch))
+        table.merge(update, lambda parts: finished(merge_activity_totals(parts)), label)
 
-    run_batches(read_stream(spark, events, EVENT_SCHEMA, files_per_batch), output, apply, follow)
+    run_batches(stream_rows(spark, events, EVENT_SCHEMA, files_per_batch), output, apply, follow)
     return table.read(_FEATURE_SCHEMA)
 
 
 def stream_sessions(
-    spark: SparkSession, leads: str, events: str, output: str, files_per_batch: int = FILES_PER_BATCH, follow: bool = False
+    spark: SparkSession,
+    leads: str,
+    events: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    follow: bool = False,
 ) -> DataFrame:
     """Keep the table sessions current while late events extend visits and join them together.
 
@@ -70,6 +86,6 @@ def stream_sessions(
     """
     anchors = read_leads(spark, leads, _ANCHOR)
     table = StoredTable(spark, f"{output}/sessions", key=["lead_id"])
-    stream = read_stream(spark, events, EVENT_SCHEMA, files_per_batch).select("lead_id", "event_ts")
+    stream = stream_rows(spark, events, EVENT_SCHEMA, files_per_batch).select("lead_id", "event_ts")
     run_batches(stream, output, lambda batch, label: table.merge(sessions(anchors, batch), merge_spans, label), follow)
     return table.read(_SESSION_SCHEMA)

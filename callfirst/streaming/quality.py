@@ -7,7 +7,7 @@ from callfirst.operators.metrics import DATE, average_precision, merge_steps, sc
 from callfirst.plans.frames import derive
 from callfirst.schema import LABELLED_LEAD_SCHEMA, TARGET
 from callfirst.sources.stored import StoredTable
-from callfirst.streaming.runner import FILES_PER_BATCH, read_stream, run_batches
+from callfirst.streaming.runner import FILES_PER_BATCH, run_batches, stream_rows
 
 _QUALITY_SCHEMA = "assignment_date date, leads bigint, positives bigint, target_rate double, ap double"
 
@@ -34,6 +34,6 @@ def stream_quality(
         touched = steps.read(counted.schema).where(on_dates(assignment_dates(batch)))
         quality.add(derive(average_precision(touched, [DATE]), target_rate="positives / leads"), label)
 
-    stream = read_stream(spark, leads, LABELLED_LEAD_SCHEMA, files_per_batch).select(DATE, TARGET, score)
+    stream = stream_rows(spark, leads, LABELLED_LEAD_SCHEMA, files_per_batch).select(DATE, TARGET, score)
     run_batches(stream, output, apply, follow)
     return quality.read(_QUALITY_SCHEMA)

@@ -129,7 +129,8 @@ def _requests(rng, leads, busy):
     spoilers = [None, 3, json.dumps(good), [good], {}, good | {"lead_id": 5}, good | {"lead_id": None}, good]
     spoilers += [{"lead_id": "b", "assignment_ts": time} for time in [*JUNK_TIMES, 20250330, None]]
     bodies += [json.dumps({"records": [good, spoiler]}) for spoiler in spoilers]
-    bodies += [bodies[0], bodies[1][:-9], bodies[2] + " x", bodies[2] + "]", bodies[2] + ",1", None, "", " ", "null", "7"]
+    bodies += [bodies[0], bodies[1][:-9], bodies[2] + " x", bodies[2] + "]", bodies[2] + ",1"]
+    bodies += [None, "", " ", "null", "7"]
     bodies += ['{"records": []}', '{"records": {}}', '{"records": null}', '{"records": "[]"}', '{"Records": []}', "[]"]
     bodies.append('{"records": [{"lead_id": 1, "lead_id": "twice", "assignment_ts": "2025-04-01 00:00:00"}]}')
     requests = [(i, START + timedelta(hours=rng.randrange(5)), body) for i, body in enumerate(bodies)]
@@ -138,7 +139,8 @@ def _requests(rng, leads, busy):
 
 def _lead_versions(rng):
     ids = [BUSY_LEAD, *(f"lead{rng.randrange(100, 170)}" for _ in range(7))]
-    return [_lead(rng, lead_id, rng.randrange(14)) | {"target": rng.choice([0, 1, 1.0, 0, 1, 2, None])} for lead_id in ids]
+    targets = [0, 1, 1.0, 0, 1, 2, None]
+    return [_lead(rng, lead_id, rng.randrange(14)) | {"target": rng.choice(targets)} for lead_id in ids]
 
 
 def _files(rng, columns, make_rows):

@@ -18,14 +18,15 @@ def test_every_job_explains_itself(job, capsys):
 def test_options_get_the_types_of_the_parameters():
     paths = ["--bundle", "b", "--leads", "l", "--events", "e", "--output", "o"]
     assert build_parser().parse_args(["publish-queues", *paths, "--redo", "2025-04-02"]).redo == [date(2025, 4, 2)]
-    assert build_parser().parse_args(["train-bundle", *paths[:6]]).rounds == 713
+    assert build_parser().parse_args(["train-bundle", *paths[:6], "--rounds", "5"]).rounds == 5
 
 
 def test_a_frozen_vocabulary_shapes_the_model_input(spark, awkward_dir, tmp_path):
     tables = {"--train": "train_leads", "--test": "test_leads", "--events": "lead_events"}
     inputs = [part for option, table in tables.items() for part in (option, f"{awkward_dir}/{table}.parquet")]
     main(["freeze-vocabulary", *inputs, "--output", f"{tmp_path}/frozen"])
-    main(["build-model-input", *inputs, "--output", str(tmp_path), "--event-spec", f"{tmp_path}/frozen/event_spec.json"])
+    spec = f"{tmp_path}/frozen/event_spec.json"
+    main(["build-model-input", *inputs, "--output", str(tmp_path), "--event-spec", spec])
     features = [entry["feature"] for entry in json.loads((tmp_path / "features.json").read_text())]
     assert f"ev_{column_label('a.b')}_c_7d" in features
     assert set(features) < set(spark.read.parquet(f"{tmp_path}/table").columns)

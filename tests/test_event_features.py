@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, frame
 
 MONDAY_NOON = datetime(2024, 3, 4, 12)
 SPEC = EventSpec(EVENT_TYPES[:5], ("c1", "c2", "c3"))
+UNUSUAL_SPEC = EventSpec(("search", "a.b"), ("",), window_hours=(5, 50), half_life_hours=(1, 9), session_gap_hours=31)
 
 
 def hours_back(hours):
@@ -113,14 +114,11 @@ def test_a_learnt_vocabulary_keeps_lookalike_values_apart(leads, events):
     assert tuple(counts) == (1, 3)
 
 
-@pytest.mark.parametrize(
-    "spec",
-    [DEFAULT_SPEC, EventSpec(("search", "a.b"), ("",), window_hours=(5, 50), half_life_hours=(1, 9), session_gap_hours=31)],
-    ids=["default", "unusual"],
-)
+@pytest.mark.parametrize("spec", [DEFAULT_SPEC, UNUSUAL_SPEC], ids=["default", "unusual"])
 def test_a_lead_asked_about_many_times_gets_what_a_direct_join_gives(spark, awkward_dir, spec):
     rng = random.Random(0)
-    offsets = [6 * rng.randrange(-130, 40) for _ in range(40)] + [rng.randrange(-50_000, 20_000) / 60 for _ in range(40)]
+    offsets = [6 * rng.randrange(-130, 40) for _ in range(40)]
+    offsets += [rng.randrange(-50_000, 20_000) / 60 for _ in range(40)]
     moments = [(BUSY_LEAD, START + timedelta(hours=hours)) for hours in [*offsets, -700_000, -599_000, 500_000]]
     moments += [("lead20", START + timedelta(days=day)) for day in range(8, 8 + DIRECT_JOIN_TIMES)]
     moments += [("nobody", START + timedelta(days=day)) for day in range(DIRECT_JOIN_TIMES + 1)]

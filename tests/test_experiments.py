@@ -98,7 +98,8 @@ def test_members_are_correlated_but_not_alike(spark, sample_dir):
 
 
 def test_importance_ranks_the_last_context_highly(spark, sample_dir):
-    rows = sorted(models.feature_importance(spark, sample_dir).collect(), key=lambda row: (-row.importance, row.feature))
+    rows = models.feature_importance(spark, sample_dir).collect()
+    rows.sort(key=lambda row: (-row.importance, row.feature))
     assert [(row.importance_rank, row.in_top_50) for row in rows] == [(i, i <= 50) for i in range(1, 246)]
     assert sum(row.importance for row in rows) == pytest.approx(100)
     assert "last_ctx_seq" in [row.feature for row in rows[:20]]
@@ -116,7 +117,8 @@ def test_selection_writes_only_the_kept_features(spark, data, tmp_path):
 
 
 def test_event_features_are_worth_having(spark, data, tmp_path):
-    figures = grouped(studies.ablate_features(spark, *data.training_inputs, f"{tmp_path}/out", ROUNDS).collect(), "variant")
+    report = studies.ablate_features(spark, *data.training_inputs, f"{tmp_path}/out", ROUNDS)
+    figures = grouped(report.collect(), "variant")
     sizes = {variant: rows[0].n_features for variant, rows in figures.items()}
     assert sizes == {"all": 245, "no_last_context": 243, "no_events": 149, "no_business": 210}
     assert [row.loss for row in figures["all"]] == [0] * 4

@@ -41,14 +41,17 @@ def test_floor_to_rounds_down_before_1970_too(spark):
 
 def test_csv_fields_undo_the_standard_writer(spark):
     rng = random.Random(0)
-    records = [["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(rng.randint(1, 5))] for _ in range(300)]
+    fields = ["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(900)]
+    records = [rng.sample(fields, rng.randint(1, 5)) for _ in range(300)]
     records.append(['",' * 50_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(records)
     assert evaluate(spark, csv_fields("x"), text.getvalue().splitlines()) == records
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${spark.app.name}", "two\nlines", "100\\%", "😀", "-- /*"])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\", "${spark.app.name}", "two\nlines", "100\\%", "😀", "-- /*"]
+)
 def test_literals_keep_any_text(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value
 

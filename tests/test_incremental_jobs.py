@@ -3,7 +3,7 @@
 import pytest
 
 from callfirst.jobs.features import refresh_event_features
-from callfirst.jobs.ingest import upsert_leads
+from callfirst.jobs.ingest import ingest_events, upsert_leads
 from callfirst.operators.profiling import events_by_day_and_type
 from callfirst.queries import deliveries_sql, requests_sql, streams_sql
 from callfirst.queries.layout import WHOLE_LEAD
@@ -29,7 +29,7 @@ def test_lead_files_may_come_again_and_out_of_order(spark, awkward_dir, tmp_path
     inbox, output = Inbox(tmp_path, awkward_dir, "lead_files", parts=2), f"{tmp_path}/out"
     for files in (inbox.deliver(), inbox.deliver(), inbox.path):
         merged = upsert_leads(spark, f"{awkward_dir}/train_leads.parquet", files, output)
-    assert_matches_sql(merged.selectExpr(*WHOLE_LEAD, "target", "origin"), awkward_dir, deliveries_sql.UPSERT_LEAD_FILES)
+    assert_holds(merged.selectExpr(*WHOLE_LEAD, "target", "origin"), awkward_dir, deliveries_sql.UPSERT_LEAD_FILES)
     for_training = read_leads(spark, f"{output}/leads")
     assert (for_training.columns, for_training.count()) == (LABELLED_LEAD_SCHEMA.names, merged.count())
 
@@ -39,7 +39,8 @@ def test_refreshing_equals_a_rebuild_and_rewrites_only_affected_leads(spark, awk
     names = run_sql(awkward_dir, deliveries_sql.REFRESH_EVENT_FEATURES)[0][1:-1]
 
     def job():
-        return refresh_event_features(spark, *DataFolder(spark, awkward_dir).training_inputs, inbox.path, str(output), names)
+        leads, events = DataFolder(spark, awkward_dir).training_inputs
+        return refresh_event_features(spark, leads, events, inbox.path, str(output), names)
 
     run_with_a_stop(inbox, job, "applied_files")
     changes = sorted(output.glob("features/*"))
@@ -54,7 +55,8 @@ def test_event_log_stream(spark, awkward_dir, tmp_path):
         for _ in range(new_parts):
             inbox.deliver()
         stream_event_log(spark, inbox.path, output, files_per_batch=1)
-    assert_holds(events_by_day_and_type(read_events(spark, f"{output}/events")), awkward_dir, streams_sql.STREAM_INGEST_EVENT_FILES)
+    log = read_events(spark, f"{output}/events")
+    assert_holds(events_by_day_and_type(log), awkward_dir, streams_sql.STREAM_INGEST_EVENT_FILES)
     assert spark.read.parquet(f"{output}/quarantine").count() == count_bad(awkward_dir, deliveries_sql.EVENT_LINES)
 
 
@@ -68,7 +70,8 @@ def test_event_log_stream(spark, awkward_dir, tmp_path):
 @pytest.mark.usefixtures("large_data_plans")
 def test_event_streams_take_late_events(spark, awkward_dir, tmp_path, stream, table, sql):
     inbox, leads = Inbox(tmp_path, awkward_dir, "lead_events"), f"{awkward_dir}/train_leads.parquet"
-    assert_holds(run_with_a_stop(inbox, lambda: stream(spark, leads, inbox.path, f"{tmp_path}/out"), table), awkward_dir, sql)
+    result = run_with_a_stop(inbox, lambda: stream(spark, leads, inbox.path, f"{tmp_path}/out"), table)
+    assert_holds(result, awkward_dir, sql)
 
 
 def test_quality_stream_does_not_recount_a_replayed_batch(spark, awkward_dir, tmp_path):
@@ -81,4 +84,17 @@ def test_latest_records_stream_ignores_copies_in_later_batches(spark, awkward_di
     inbox, output = Inbox(tmp_path, awkward_dir, "score_requests"), f"{tmp_path}/out"
     latest = run_with_a_stop(inbox, lambda: stream_latest_records(spark, inbox.path, output), "handled")
     assert_holds(latest, awkward_dir, streams_sql.STREAM_LATEST_LEADS)
-    assert StoredTable(spark, f"{output}/quarantine").read().count() == count_bad(awkward_dir, requests_sql.VALIDATE_REQUESTS)
+    quarantined = StoredTable(spark, f"{output}/quarantine").read()
+    assert quarantined.count() == count_bad(awkward_dir, requests_sql.VALIDATE_REQUESTS)
+
+
+def test_requests_and_deliveries_may_be_files_of_their_own(spark, tmp_path):
+    (tmp_path / "call.json").write_text('{"records": [\n{"lead_id": "a", "assignment_ts": "2025-01-02 00:00:00"}\n]}')
+    latest = stream_latest_records(spark, f"{tmp_path}/call.json", f"{tmp_path}/latest")
+    assert latest.select("lead_id", "times_sent").collect() == [("a", 1)]
+
+    (tmp_path / "one.csv").write_text("lead_id,event_ts\na,2025-01-01 00:00:00\n")
+    (tmp_path / "two.csv").write_text("event_ts,src_slot,lead_id\n2025-01-01 00:00:00,3,b\n")
+    for job in (ingest_events, stream_event_log):
+        log = job(spark, f"{tmp_path}/*.csv", f"{tmp_path}/{job.__name__}")
+        assert sorted(log.select("lead_id", "src_slot").collect()) == [("a", None), ("b", 3)]

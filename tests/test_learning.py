@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from statistics import fmean, median
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from callfirst.learning import rivals
 from callfirst.learning.early_stop import MedianRule
@@ -12,7 +13,7 @@ from callfirst.learning.encoding import EXTREME, TrainingSet
 from callfirst.learning.ensemble import SINGLE_CLASSIFIER, Member, Settings, Variant, fit_ensemble, members
 from callfirst.learning.selection import Importances
 from callfirst.learning.tuning import best_trial, draw_settings, tune
-from callfirst.learning.validation import CrossValidation, FoldData
+from callfirst.learning.validation import CrossValidation, FoldData, fold_quality
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import derive, local_table
 from callfirst.queries.common_sql import average_precision
@@ -34,8 +35,8 @@ def table(spark):
         chance = 0.85 if amount is None or source == "it's \\ ${odd}" else 0.05
         day = date(2025, 1, 1) + timedelta(days=i % 10)
         rows.append((f"lead{i}", day, int(rng.random() < chance), source, amount, rng.random(), None))
-    columns = "lead_id string, assignment_date date, target int, source string, amount double, noise double, void double"
-    return local_table(spark, rows, columns)
+    features = "source string, amount double, noise double, void double"
+    return local_table(spark, rows, f"lead_id string, assignment_date date, target int, {features}")
 
 
 @pytest.mark.parametrize(
@@ -54,7 +55,8 @@ def test_rare_and_unseen_levels_share_a_code_and_missing_numbers_are_lowest(spar
     monkeypatch.setattr("callfirst.learning.encoding.MAX_LEVELS", 2)
     encoder = TrainingSet.prepare(table, FeatureList(("source", "amount"), ("source",))).encoder
     rows = [("new", None), ("newer", float("nan")), ("newest", float("inf"))]
-    vectors = [row.features for row in encoder.encode(local_table(spark, rows, "source string, amount double"), []).collect()]
+    encoded = encoder.encode(local_table(spark, rows, "source string, amount double"), [])
+    vectors = [row.features for row in encoded.collect()]
     assert len(encoder.levels["source"]) == 3
     assert {vector[0] for vector in vectors} == {encoder.levels["source"].index(None)}
     assert [vector[1] for vector in vectors] == [-EXTREME, -EXTREME, EXTREME]
@@ -78,6 +80,19 @@ def test_a_single_class_still_gives_scores(table, label):
         assert {round(row.score) for row in scored.collect()} == {label}
 
 
+@pytest.mark.parametrize("leads", [1, 3])
+def test_a_handful_of_leads_can_be_fitted_on(table, leads):
+    few = derive(table.where(f"int(substr(lead_id, 5)) < {leads}"), source="lead_id")
+    scores = fit_ensemble(few, FeatureList.of(few), QUICK, members([1])).score(table, []).collect()
+    assert all(0 <= row.score <= 1 for row in scores)
+
+
+def test_any_classifier_can_be_cross_validated(table):
+    scores = CrossValidation.prepare(table).scores_of(lambda fold: rivals.classifier(fold, DecisionTreeClassifier()))
+    folds = fold_quality(scores).collect()
+    assert len(folds) == 4 and folds[0].cv_mean > 0.7
+
+
 def test_later_labels_do_not_reach_a_fold(table):
     def first_fold_scores(rows):
         validation = CrossValidation.prepare(rows)

@@ -2,7 +2,9 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from callfirst.operators.model_input import model_input
 from callfirst.plans.frames import local_table
 from callfirst.plans.parallel import parallel_map
 from callfirst.plans.running import running_totals
-from callfirst.plans.scratch import CHECKPOINT_SETTING, shared_folder, stage
+from callfirst.plans.scratch import CHECKPOINT_SETTING, shared_folder, short_lived_stages, stage
 from callfirst.plans.skew import HOT_KEY_ROWS_SETTING, lookup_join
 from callfirst.sources.deliveries import lead_lines
 from callfirst.sources.requests import aligned_records, parse_requests
@@ -100,6 +102,17 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert files and all(folder.removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_stages_remove_only_their_own_tables(spark):
+    def is_there(table):
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    earlier = stage(spark.range(3), "kept")
+    with short_lived_stages(spark):
+        own = parallel_map(spark, lambda rows: stage(spark.range(rows), "passing"), [1, 2])
+        assert all(map(is_there, own))
+    assert is_there(earlier) and not any(map(is_there, own))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

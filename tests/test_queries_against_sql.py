@@ -1,20 +1,19 @@
 """Every query that SQL can state gives what DuckDB gives."""
 
-import importlib
-import inspect
+from importlib import import_module
 
 import pytest
 
+from callfirst.queries import models
+from callfirst.queries.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 
 def _stated_queries():
-    for area in ("history", "features", "profiling", "ranking", "deliveries", "requests", "streams"):
-        queries = importlib.import_module(f"callfirst.queries.{area}")
-        statements = importlib.import_module(f"callfirst.queries.{area}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    """Models, estimates and the column search have tests of their own. Every other query needs SQL."""
+    for name, query in QUERIES.items():
+        if not (query.__module__ == models.__name__ or name.startswith("approx_") or name == "pruned_ranker_search"):
+            yield pytest.param(query, getattr(import_module(f"{query.__module__}_sql"), name.upper()), id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))

@@ -42,7 +42,8 @@ def bundle(training):
 
 @pytest.fixture(scope="module")
 def batch_scores(spark, bundle, data, tmp_path_factory):
-    return dict(score_leads(spark, bundle, *data.scoring_inputs, f"{tmp_path_factory.mktemp('batch')}/scores").collect())
+    output = f"{tmp_path_factory.mktemp('batch')}/scores"
+    return dict(score_leads(spark, bundle, *data.scoring_inputs, output).collect())
 
 
 @pytest.fixture(scope="module")
@@ -154,6 +155,6 @@ def test_the_smoke_check_passes_a_sound_bundle(spark, bundle, data, tmp_path):
 
 
 def test_the_smoke_check_fails_on_scores_out_of_range(spark, bundle, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(Bundle, "score_records", lambda _, records, events: derive(records, conversion_probability="2D"))
+    monkeypatch.setattr(Bundle, "score_records", lambda _, rows, events: derive(rows, conversion_probability="2D"))
     with pytest.raises(ScoreCheckError, match="'bad_scores': 5"):
         smoke_check(spark, bundle, *data.scoring_inputs, str(tmp_path))
