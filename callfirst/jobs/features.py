@@ -5,6 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.filesystem import read_json, write_json
 from callfirst.jobs.ingest import ingest_events, ingest_leads
 from callfirst.operators.as_of import with_event_features_as_of
 from callfirst.operators.business import with_business_features, with_formulas
@@ -25,7 +26,6 @@ from callfirst.plans.parallel import parallel_map, run_together
 from callfirst.plans.scratch import stage
 from callfirst.schema import CONTEXT_COLUMNS, EVENT_SCHEMA
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows
-from callfirst.sources.files import read_json, write_json
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import read_deliveries, read_events, read_leads, write_table
 

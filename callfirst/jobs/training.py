@@ -5,6 +5,7 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.filesystem import read_json, write_json
 from callfirst.functions.text import quoted
 from callfirst.jobs.features import build_model_input, read_event_spec
 from callfirst.learning.bundle import Bundle
@@ -20,7 +21,6 @@ from callfirst.operators.score_checks import ScoreCheckError, require_valid_scor
 from callfirst.plans.parallel import run_together
 from callfirst.plans.scratch import stage
 from callfirst.schema import TARGET
-from callfirst.sources.files import read_json, write_json
 from callfirst.sources.score_files import read_score_file, write_score_file
 from callfirst.sources.tables import read_events, read_leads, write_table
 

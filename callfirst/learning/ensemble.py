@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callfirst.learning.boosting import BoostedTrees, Booster
 from callfirst.learning.encoding import VECTOR, Encoder, TrainingSet
 from callfirst.learning.weights import POSITIVE_WEIGHT, fixed_weight
 from callfirst.operators.columns import FeatureList
@@ -65,7 +66,7 @@ class Member:
         """The member's folder in a bundle, and its column among the member scores."""
         return f"variant{self.variant:d}_seed{self.seed}"
 
-    def fit(self, training: TrainingSet, settings: Settings) -> GBTClassificationModel:
+    def fit(self, training: TrainingSet, settings: Settings) -> BoostedTrees:
         """Fit this member on all of ``training``."""
         weight = {
             Variant.PLAIN: "1D",
@@ -73,7 +74,7 @@ class Member:
             Variant.BALANCED: training.counts.balanced_weight(),
             Variant.WEIGHTED: fixed_weight(settings.positive_weight),
         }[self.variant]
-        classifier = GBTClassifier(
+        classifier = Booster(
             labelCol=TARGET,
             weightCol="weight",
             maxIter=settings.rounds,
@@ -103,7 +104,7 @@ class Ensemble:
     """Fitted members and the encoding that they share."""
 
     encoder: Encoder
-    models: dict[Member, GBTClassificationModel]
+    models: dict[Member, BoostedTrees]
 
     def member_scores(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, each member's probability of success, and their mean as ``score``."""

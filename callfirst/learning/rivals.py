@@ -4,7 +4,7 @@ Each function fits on a fold's earlier dates and returns its validation leads wi
 """
 
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from callfirst.functions.text import array_of
@@ -16,7 +16,8 @@ from callfirst.plans.scratch import checkpoint
 from callfirst.schema import TARGET
 
 _MAX_NEWTON_STEP = 2
-_ROUNDS_PER_CHECKPOINT = 10
+_TREES_PER_STEP = 5
+_TREES_PER_CHECKPOINT = 20
 
 
 def boosted_trees(fold: FoldData, settings: Settings) -> DataFrame:
@@ -71,31 +72,31 @@ def listwise_ranker(fold: FoldData, settings: Settings) -> DataFrame:
     """Trees boosted on ListNet's loss (Cao et al., 2007), with each day's leads as one list.
 
     The loss is the cross-entropy between a day's successes and the softmax of its scores. Its
-    gradient needs one sum per day and no pairs of leads, so a day may be of any size. Each round fits
-    an MLlib regression tree to the Newton step. Scores order a day's leads; they are no probabilities.
+    gradient needs one sum per day and no pairs of leads, so a day may be of any size. MLlib takes no
+    custom loss, so each damped Newton step is a weighted regression with a few of its trees. The
+    scores order a day's leads; they are no probabilities.
     """
-
-    def advance(rows: DataFrame, tree: RandomForestRegressionModel) -> DataFrame:
-        step = f"least(prediction, {_MAX_NEWTON_STEP})"
-        return derive(tree.transform(rows), score=f"score + {settings.learning_rate!r}D * {step}").drop("prediction")
-
     train, valid = derive(fold.training.for_trees(), score="0D"), derive(fold.valid, score="0D")
-    for step in range(settings.rounds if fold.training.counts.positives else 0):
-        if step and step % _ROUNDS_PER_CHECKPOINT == 0:
+    if not fold.training.counts.positives:
+        return valid
+    for grown in range(0, settings.rounds, _TREES_PER_STEP):
+        if grown and grown % _TREES_PER_CHECKPOINT == 0:
             train, valid = checkpoint(train), checkpoint(valid)
-        learner = RandomForestRegressor(
+        trees = min(_TREES_PER_STEP, settings.rounds - grown)
+        regression = GBTRegressor(
             labelCol="newton_step",
             weightCol="expected",
-            numTrees=1,
-            bootstrap=False,
+            maxIter=trees,
+            stepSize=settings.learning_rate,
             maxDepth=settings.depth,
             minInstancesPerNode=settings.min_leaf_rows,
+            subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=fold.training.encoder.bins,
-            seed=SEED + step,
-        )
-        tree = learner.fit(_with_newton_steps(train))
-        train, valid = advance(train, tree), advance(valid, tree)
+            seed=SEED + grown,
+        ).fit(_with_newton_steps(train))
+        moved = f"score + {min(1.0, trees * settings.learning_rate)!r}D * least(prediction, {_MAX_NEWTON_STEP})"
+        train, valid = (derive(regression.transform(rows), score=moved).drop("prediction") for rows in (train, valid))
     return valid
 
 

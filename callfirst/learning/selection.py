@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.functions.text import array_of
+from callfirst.learning.boosting import BoostedTrees
 from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Member, Settings, Variant
 from callfirst.operators.columns import FeatureList
@@ -42,7 +42,7 @@ class Importances:
         return local_table(spark, rows, "feature string, role string, importance double, importance_rank int")
 
 
-def _gains(spark: SparkSession, model: GBTClassificationModel) -> dict[int, float]:
+def _gains(spark: SparkSession, model: BoostedTrees) -> dict[int, float]:
     """The gain of all splits on each feature, from the saved model's table of nodes.
 
     Each tree counts by its weight in the model. ``featureImportances`` ignores that weight, and so

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfirst.sources.files import resolve
+from callfirst.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -13,9 +13,9 @@ from posixpath import basename, dirname
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from callfirst.filesystem import matching
 from callfirst.plans.frames import derive
 from callfirst.plans.scratch import stage
-from callfirst.sources.files import matching
 
 MAX_PATCHES = 16
 """After this many upserts, the next one writes the whole table anew, which keeps reads cheap."""

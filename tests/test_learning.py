@@ -43,7 +43,7 @@ def table(spark):
     "learn",
     [
         pytest.param(lambda fold: rivals.boosted_trees(fold, QUICK), id="boosted_trees"),
-        pytest.param(lambda fold: rivals.listwise_ranker(fold, Settings(rounds=12, feature_share=1.0)), id="ranker"),
+        pytest.param(lambda fold: rivals.listwise_ranker(fold, Settings(rounds=22, feature_share=1.0)), id="ranker"),
         pytest.param(rivals.random_forest, id="random_forest"),
     ],
 )

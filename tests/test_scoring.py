@@ -5,10 +5,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 
 from callfirst.jobs.requests import answer_requests, smoke_check
 from callfirst.jobs.scoring import publish_queues, score_leads
 from callfirst.jobs.training import EXPERIMENTAL_FEATURES, train_bundle
+from callfirst.learning.boosting import BoostedTrees
 from callfirst.learning.bundle import Bundle
 from callfirst.operators.score_checks import ScoreCheckError
 from callfirst.plans.frames import derive
@@ -74,6 +76,11 @@ def test_the_manifest_lists_members_and_features(bundle):
     assert not {entry["feature"] for entry in manifest["features"]} & {"lead_id", "target", *EXPERIMENTAL_FEATURES}
 
 
+def test_members_are_ordinary_mllib_models(bundle):
+    path = f"{bundle}/members/variant1_seed42"
+    assert len(GBTClassificationModel.load(path).trees) == len(BoostedTrees.load(path).trees) == 3
+
+
 def test_leads_with_nulls_and_unseen_levels_are_scored(batch_scores, data):
     assert set(batch_scores) == {lead["lead_id"] for lead in read_rows(data.root, "test_leads")}
     assert all(0 <= score <= 1 for score in batch_scores.values())
