@@ -30,9 +30,10 @@ def literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
-def array_of(items: Iterable[str]) -> str:
-    """An array of the given expressions."""
-    return f"array({', '.join(items)})"
+def array_of(items: Iterable[str], element_type: str | None = None) -> str:
+    """An array of the given expressions. One that may be empty needs its ``element_type``."""
+    array = f"array({', '.join(items)})"
+    return f"CAST({array} AS ARRAY<{element_type}>)" if element_type else array
 
 
 def _has_form(text: str, pattern: str) -> str:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from callfirst.learning.early_stop import MedianRule
 from callfirst.learning.validation import with_fold_summary
@@ -31,7 +32,7 @@ def cross_validate_rates(leads: DataFrame, columns: Sequence[str] = ("lead_sourc
     placed = with_fold_roles(counts, expanding_folds(assignment_dates(leads)))
     overall = summarise(placed.where("role = 'train'"), ["fold"], overall="sum(positives) / sum(leads)")
     rated = derive(placed, rate=past_rate("fold", *columns)).where("role = 'valid'")
-    scored = derive(rated.join(overall.hint("broadcast"), "fold"), score="nvl(rate, overall)")
+    scored = derive(rated.join(F.broadcast(overall), "fold"), score="nvl(rate, overall)")
     by_day = average_precision(merge_steps(scored, ["fold", DATE]), ["fold", DATE])
     return with_fold_summary(mean_over_days(by_day, ["fold"]))
 

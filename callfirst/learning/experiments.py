@@ -1,6 +1,7 @@
 """Experiments behind the design choices: which features, which learners, which blend.
 
-All of them take a stored feature table with labels.
+All of them take a stored feature table with labels. The figures that they broadcast back onto the
+scores have one row per fold, learner or weight.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -67,7 +67,7 @@ class CrossValidation:
         return CrossValidation(self.table, [fold.only(features) for fold in self.folds])
 
     def scores(self, settings: Settings, line_up: Sequence[Member] = ENSEMBLE) -> DataFrame:
-        """Out-of-fold scores: each validation lead as judged by an ensemble of its own ``fold``."""
+        """Out-of-fold scores: each validation lead as scored by an ensemble of its own ``fold``."""
         if not self.folds:
             return derive(self._no_scores(), **{member.name: "score" for member in line_up})
         ensembles = fit_ensembles([fold.training for fold in self.folds], settings, line_up)

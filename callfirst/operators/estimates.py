@@ -93,6 +93,7 @@ def estimate_average_precision(leads: DataFrame, columns: Sequence[str]) -> Data
         ["feature"],
         grid=f"array_distinct({_quantiles('score', _SCORE_GRID)})",
     )
+    # The broadcast is one grid of 8 kB per column, whatever the number of leads.
     scores = columns_as_scores(spread_if_small(leads), columns).join(F.broadcast(grids), "feature", "left")
     step = "nvl2(score, 2 * below + IF(get(grid, below) = score, 1, 0), -1) AS step"
     steps = summarise(

@@ -1,4 +1,4 @@
-"""Splitting leads by date, so that a model is always judged on days later than those it saw.
+"""Splitting leads by date, so that a model is always rated on days later than those it saw.
 
 A random split would let it learn from the future. Folds are planned on the list of distinct dates,
 which the calendar keeps short, and applied as date ranges, which Spark pushes into the scan.
@@ -82,7 +82,7 @@ def holdout(dates: Sequence[date], start: float = HOLDOUT_START) -> Fold:
 
 def with_fold_roles(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Each of ``rows`` once for every ``fold`` in which it has the ``role`` train or valid."""
-    roles = f"CAST({array_of(fold.role for fold in folds)} AS ARRAY<STRING>)"
+    roles = array_of((fold.role for fold in folds), "STRING")
     return rows.selectExpr("*", f"posexplode({roles}) AS (fold, role)").where("role IS NOT NULL")
 
 

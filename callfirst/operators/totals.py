@@ -106,6 +106,7 @@ def _where(condition: str, value: str) -> str:
 
 
 def _tally(history: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
+    """Count every event once per ``facet``: under its ``block``, its two ``text`` values and its ``slot``."""
     # A block lies within one day, and is too short to hold a pause that would end a session.
     block = f"greatest({floor_to('event_us', spec.session_gap_hours * HOUR)}, {floor_to('event_us', DAY)})"
     # Unlike grouping sets, a generator keeps the partitioning by lead that the join produced.
@@ -137,7 +138,7 @@ def _relate(tallies: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFra
     """Place each tally in the vocabulary, and compare each block of time with the one before."""
 
     def position(vocabulary: Sequence[str]) -> str:
-        return f"array_position(CAST({array_of(map(literal, vocabulary))} AS ARRAY<STRING>), text) - 1"
+        return f"array_position({array_of(map(literal, vocabulary), 'STRING')}, text) - 1"
 
     placed = derive(
         tallies,

@@ -1,4 +1,4 @@
-"""Training, judging and applying the lead-scoring models.
+"""Training, validating and applying the lead-scoring models.
 
 These queries are for a quick look, so they boost and search far less than the jobs do by default. The
 session settings ``spark.callfirst.rounds`` and ``spark.callfirst.trials`` raise that. Every query

@@ -78,7 +78,7 @@ def typed_lines(files: DataFrame, schema: StructType, rules: Mapping[str, str])
 
 
 def infer_column_types(files: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Each delivered column's type, judged from all its values, with the counts behind it.
+    """Each delivered column's type, inferred from all its values, with the counts behind it.
 
     A single stray word makes a column ``string``, which is how a numeric feature would silently
     turn into a category if files were read without a schema.

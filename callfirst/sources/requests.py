@@ -1,8 +1,8 @@
 """Scoring requests, ``{"records": [{...}, ...]}``, and their responses.
 
-Senders are loose about types and fields, and what they left out means something else than what they
-sent as null. Bodies are therefore parsed into variants, which keep both apart, rather than against
-a schema. A request is one input row, so whatever concerns it as a whole needs no shuffle.
+Senders are loose about types and fields, and a field left out does not mean the same as one sent as
+null. Bodies are therefore parsed into variants, which keep the two apart, rather than against a
+schema. A request is one input row, so whatever concerns it as a whole needs no shuffle.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ _RECORD_IDENTITY = (
 
 
 def parse_requests(requests: DataFrame, handled: DataFrame | None = None) -> DataFrame:
-    """Parse each request and judge it as a whole, adding ``status`` and ``n_records``.
+    """Parse each request and check it as a whole, adding ``status`` and ``n_records``.
 
     Redelivered copies count once, and requests whose id is in ``handled`` not at all. The other
     functions of this module take the result. This one lets the session's variants have repeated
@@ -112,16 +112,21 @@ def aligned_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> Dat
 
 
 def _one_row_per_record(parsed: DataFrame, inputs: FeatureList, booleans: bool) -> DataFrame:
+    """Each record as ``r``, with its identity, numbers and texts, and its request's ``absent`` inputs.
+
+    The values are converted in loops over arrays, which keeps the plan small for any number of inputs.
+    """
     names = [*inputs.names, "lead_id"]
-    sent = f"transform({_records(names)}, r -> {array_of(f'r.{quoted(name)}' for name in names)})"
-    numeric = f"CAST({array_of(str(names.index(name)) for name in inputs.numeric)} AS ARRAY<INT>)"
-    texts = ", ".join(f"{quoted(name)}: string" for name in inputs.categorical)
+    values = array_of(f"r.{quoted(name)}" for name in names)
+    sent = computed_once(f"transform({_records(names)}, r -> {values})")
+    numeric = array_of((str(names.index(name)) for name in inputs.numeric), "INT")
+    # Variants normalise numbers, so the text of a category such as 3.0 is read from the body.
+    text_schema = literal(f"records {_records_type(inputs.categorical, 'string')}")
     per_request = derive(
-        parsed.where("status = 'ok'").selectExpr("*", f"{computed_once(sent)} AS sent"),
+        parsed.where("status = 'ok'").selectExpr("*", f"{sent} AS sent"),
         absent="transform(get(sent, 0), (value, i) -> forall(sent, r -> r[i] IS NULL))",
         numbers=f"transform(sent, r -> transform({numeric}, i -> {number_of('r[i]', booleans)}))",
-        # Variants normalise numbers, so the text of a category such as 3.0 is read from the body.
-        texts=f"from_json(body, {literal(f'records array<struct<{texts}>>')}).records" if texts else "array()",
+        texts=f"from_json(body, {text_schema}).records" if inputs.categorical else "array()",
     )
     return per_request.selectExpr("*", "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)")
 
@@ -132,8 +137,12 @@ def _sent_value(name: str, inputs: FeatureList) -> str:
 
 def _records(names: Sequence[str]) -> str:
     """The records array with just the fields ``names``. Elements that are no objects are null."""
-    fields = ", ".join(f"{quoted(name)}: variant" for name in names)
-    return f"try_variant_get(document, '$.records', {literal(f'array<struct<{fields}>>')})"
+    return f"try_variant_get(document, '$.records', {literal(_records_type(names, 'variant'))})"
+
+
+def _records_type(names: Sequence[str], field_type: str) -> str:
+    fields = ", ".join(f"{quoted(name)}: {field_type}" for name in names)
+    return f"array<struct<{fields}>>"
 
 
 def encode_requests(records: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading and writing the lead, event, request and delivery tables.
 
 A path that ends in ``.csv`` or ``.json``, be it a file, a folder or a pattern, is read as such. Any
-other path is read as Parquet.
+other path is read as Parquet. Leads and events may also be given as ``table:<name>``, a table in the
+catalog. If both are bucketed alike by ``lead_id``, their join needs no shuffle.
 """
 
 import re
@@ -10,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, StructType
 
-from callfirst.functions.text import quoted, to_number, to_text, to_type
+from callfirst.functions.text import quoted, to_label, to_number, to_text
 from callfirst.operators.columns import require_columns
 from callfirst.plans.frames import summarise
 from callfirst.schema import (
@@ -25,8 +26,10 @@ from callfirst.schema import (
 )
 from callfirst.sources.stored import StoredTable
 
+_CATALOG_PREFIX = "table:"
 _CSV_PATH = re.compile(r"\.csv(\.gz|\.bz2)?/?$", re.IGNORECASE)
 _JSON_PATH = re.compile(r"\.json(\.gz|\.bz2)?/?$", re.IGNORECASE)
+_TEXT_TO_LABEL = (StringType(), IntegerType())
 
 
 def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -36,8 +39,7 @@ def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
     absent ones stay absent, since scoring treats them differently from null ones. Given ``columns``,
     the table must have those, and no others are read.
     """
-    merged = StoredTable(spark, path, key=["lead_id"])
-    stored = merged.read() if merged.exists() else _read_raw(spark, path)
+    stored = _read_raw(spark, path, key=["lead_id"])
     require_columns(stored, columns or ["lead_id", "assignment_ts"], f"The leads in {path}")
     wanted = columns or [name for name in stored.columns if name not in BOOKKEEPING_COLUMNS]
     return _typed(stored, path, wanted, LABELLED_LEAD_SCHEMA)
@@ -45,7 +47,7 @@ def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The event log, from Parquet or from CSV with a header."""
-    stored = _read_raw(spark, path)
+    stored = _read_raw(spark, path, key=["file_id", "line_no"])
     require_columns(stored, EVENT_SCHEMA.names, f"The events in {path}")
     return _typed(stored, path, EVENT_SCHEMA.names, EVENT_SCHEMA)
 
@@ -75,28 +77,39 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _read_raw(spark: SparkSession, path: str) -> DataFrame:
+def _read_raw(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+    if path.startswith(_CATALOG_PREFIX):
+        return spark.table(path.removeprefix(_CATALOG_PREFIX))
     if _CSV_PATH.search(path):
         return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    return spark.read.parquet(path)
+    changing = StoredTable(spark, path, key)
+    return changing.read() if changing.exists() else spark.read.parquet(path)
 
 
 def _typed(stored: DataFrame, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:
-    types = {field.name: field.dataType for field in schema}
-    if _CSV_PATH.search(path):
-        types |= _guess_types(stored, [name for name in columns if name not in types])
-        convert = to_type
-    else:
-        convert = _cast
-    return stored.selectExpr(*(f"{convert(quoted(name), types.get(name))} AS {quoted(name)}" for name in columns))
-
-
-def _cast(column: str, data_type: DataType | None) -> str:
-    if data_type is None:
-        return column
-    value = f"try_cast({column} AS {data_type.simpleString()})"
-    # Other tools write NaN for a missing number, which Spark would aggregate as a value.
-    return f"nanvl({value}, NULL)" if data_type == DoubleType() else value
+    found = {field.name: field.dataType for field in stored.schema}
+    wanted = found | {field.name: field.dataType for field in schema}
+    is_csv = _CSV_PATH.search(path)
+    if is_csv:
+        wanted |= _guess_types(stored, [name for name in columns if name not in schema.names])
+
+    def typed(name: str) -> str:
+        value = to_text(quoted(name)) if is_csv else quoted(name)
+        return f"{_convert(value, found[name], wanted[name])} AS {quoted(name)}"
+
+    return stored.selectExpr(*map(typed, columns))
+
+
+def _convert(value: str, found: DataType, wanted: DataType) -> str:
+    """An unreadable number counts as missing. A table has no quarantine, so any other misfit is an error."""
+    if wanted == DoubleType():
+        # Other tools write NaN for a missing number, which Spark would aggregate as a value.
+        return to_number(value) if found == StringType() else f"nanvl(double({value}), NULL)"
+    if found == wanted:
+        return value
+    cast = to_label(value) if (found, wanted) == _TEXT_TO_LABEL else f"try_cast({value} AS {wanted.simpleString()})"
+    complaint = f"concat('Cannot read ', string({value}), ' as {wanted.simpleString()}')"
+    return f"IF({value} IS NULL, NULL, coalesce({cast}, raise_error({complaint})))"
 
 
 def _guess_types(text: DataFrame, columns: Sequence[str]) -> dict[str, DataType]:

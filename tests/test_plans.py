@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from callfirst.operators.event_features import event_totals, with_activity_features
+from callfirst.operators.event_features import event_totals, with_activity_features, with_event_features
 from callfirst.operators.event_spec import DEFAULT_SPEC
 from callfirst.operators.model_input import model_input
 from callfirst.plans.frames import local_table
@@ -19,7 +19,7 @@ from callfirst.plans.scratch import CHECKPOINT_SETTING, shared_folder, short_liv
 from callfirst.plans.skew import HOT_KEY_ROWS_SETTING, lookup_join
 from callfirst.sources.deliveries import lead_lines
 from callfirst.sources.requests import aligned_records, parse_requests
-from callfirst.sources.tables import DataFolder, read_deliveries
+from callfirst.sources.tables import DataFolder, read_deliveries, read_events, read_leads
 from tests.support import assert_same_rows, grouped, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -79,6 +79,16 @@ def test_event_totals_shuffle_each_input_only_for_the_join(spark, sample_dir):
     assert len(re.findall(r"Exchange ", plan)) == 2
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_bucketed_tables_need_no_shuffle_at_all(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    for name, rows in {"leads": data.train.select("lead_id", "assignment_ts"), "events": data.events}.items():
+        rows.write.bucketBy(8, "lead_id").saveAsTable(f"bucketed_{name}")
+    leads, events = read_leads(spark, "table:bucketed_leads"), read_events(spark, "table:bucketed_events")
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 10**9}):
+        assert "Exchange" not in plan_of(with_event_features(leads, events))
+
+
 def test_a_narrow_feature_reads_only_its_columns(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     decayed = with_activity_features(data.train, data.events, ["ev_decay_sum_24h"]).select("ev_decay_sum_24h")

@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from callfirst.jobs.reports import check_score_file
 from callfirst.operators.score_checks import ScoreCheckError, check_scores
@@ -29,7 +30,7 @@ def test_csv_and_parquet_give_the_same_table(spark, sample_dir, tmp_path):
 
 def test_csv_columns_are_matched_by_name_and_unknown_ones_are_typed_by_their_values(spark, tmp_path):
     path = tmp_path / "leads.csv"
-    path.write_text("car_age_years,assignment_ts,lead_id,a.b,note\nold,2025-01-01 10:00:00,007,1,x\n2,never,NA,NA,3\n")
+    path.write_text("car_age_years,assignment_ts,lead_id,a.b,note\nold,2025-01-01 10:00:00,007,1,x\n2,,NA,NA,3\n")
     assert read_leads(spark, str(path)).collect() == [
         (None, datetime(2025, 1, 1, 10), "007", 1.0, "x"),
         (2.0, None, None, None, "3"),
@@ -38,6 +39,14 @@ def test_csv_columns_are_matched_by_name_and_unknown_ones_are_typed_by_their_val
         read_events(spark, str(path))
 
 
+def test_csv_times_may_be_iso_but_an_unreadable_one_is_an_error(spark, tmp_path):
+    (tmp_path / "iso.csv").write_text("lead_id,assignment_ts,target\na,2025-01-01T10:00:00.5,1.0\n")
+    assert read_leads(spark, f"{tmp_path}/iso.csv").collect() == [("a", datetime(2025, 1, 1, 10, 0, 0, 500_000), 1)]
+    (tmp_path / "junk.csv").write_text("lead_id,assignment_ts\na,never\n")
+    with pytest.raises(SparkRuntimeException, match="Cannot read never"):
+        read_leads(spark, f"{tmp_path}/junk.csv").collect()
+
+
 def test_nan_in_parquet_is_a_missing_number(spark, tmp_path):
     path = write_parquet(tmp_path / "events.parquet", [{"src_slot": float("nan")}], EVENT_SCHEMA)
     assert read_events(spark, path).first().src_slot is None
