@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.jobs import features, ingest, reports, requests, scoring, studies, training
+from callfirst.plans.scratch import short_lived_stages
 from callfirst.queries.catalog import run_query
 from callfirst.streaming.events import stream_event_log, stream_features, stream_sessions
 from callfirst.streaming.quality import stream_quality
@@ -89,6 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callfirst").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"callfirst {_dashed(job.__name__)}").getOrCreate()
-    result = job(spark, **options)
-    if rows:
-        result.show(rows)
+    with short_lived_stages(spark):
+        result = job(spark, **options)
+        if rows:
+            result.show(rows)

@@ -4,6 +4,7 @@ Every row feeds a mergeable sketch of fixed size, so these read all the data but
 nothing, whatever the number of distinct values.
 """
 
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,17 +12,18 @@ from pyspark.sql import functions as F
 
 from callfirst.functions.text import array_of
 from callfirst.operators.metrics import columns_as_scores
-from callfirst.operators.missingness import AGE, cohort_rows
+from callfirst.operators.missingness import AGE, COHORTS
 from callfirst.operators.percentiles import PERCENTILE_GROUPS, PRICE, prices_by_group
-from callfirst.plans.frames import derive, for_each_name, melt, stack_labelled, summarise
+from callfirst.plans.frames import derive, for_each_name, local_table, stack_labelled, summarise
 from callfirst.plans.scratch import stage
 from callfirst.plans.sizing import spread_if_small
 from callfirst.plans.skew import lookup_join
 
 _PRICE_GRID = 255
 _SCORE_GRID = 1023
-_MEDIAN_ACCURACY = 1_000
+_MEDIAN_GRID = 1023
 _GRID_ACCURACY = 5_000
+_ALL_LEADS = -1
 
 # 64 disjoint sketches of 2^13 registers have a joint standard error of about 0.15%.
 _USER_SHARDS = 64
@@ -47,17 +49,36 @@ def estimate_price_percentiles(leads: DataFrame) -> DataFrame:
 
 
 def estimate_cohort_medians(leads: DataFrame, probes: Sequence[str], value: str = AGE) -> DataFrame:
-    """Size and median ``value`` of each probe's non-empty cohorts, to within 0.1% in rank."""
-    flags = leads.selectExpr(f"{value} AS value", *(f"{probe} IS NULL AS {probe}" for probe in probes))
-    compared = summarise(
-        melt(spread_if_small(flags.where("value IS NOT NULL")), ["value"], probes, "probe", "is_null"),
-        ["probe"],
-        n1="count_if(is_null)",
-        n2="count_if(NOT is_null)",
-        median1=f"percentile_approx(IF(is_null, value, NULL), 0.5D, {_MEDIAN_ACCURACY})",
-        median2=f"percentile_approx(IF(is_null, NULL, value), 0.5D, {_MEDIAN_ACCURACY})",
+    """Size and median ``value`` of each probe's non-empty cohorts, to within 0.6% in rank.
+
+    Only each probe's smaller cohort is sketched, so a lead feeds a few sketches and not one per probe.
+    The larger cohort is all leads less the smaller one, which at most triples the sketches' error.
+    """
+    known = leads.where(f"{value} IS NOT NULL")
+    total, filled = summarise(known, [], n="count(*)", filled=array_of(f"count({probe})" for probe in probes)).first()
+    mostly_filled = [2 * count >= total for count in filled]
+    smaller = (f"IF(isnull({probe}) = {mostly_filled[i]}, {i}, NULL)" for i, probe in enumerate(probes))
+    members = known.selectExpr(value, f"array_compact({array_of([str(_ALL_LEADS), *smaller])}) AS cohorts")
+    sketched = summarise(
+        members.selectExpr(value, "explode(cohorts) AS cohort"), ["cohort"], grid=_quantiles(value, _MEDIAN_GRID)
     )
-    return cohort_rows(compared).where("n > 0")
+    grids, rows = dict(sketched.collect()), []
+    for i, probe in enumerate(probes if total else ()):
+        small_name, large_name = COHORTS if mostly_filled[i] else reversed(COHORTS)
+        small = min(filled[i], total - filled[i])
+        rows.append((probe, large_name, total - small, _median_of_rest(grids[_ALL_LEADS], total, grids.get(i), small)))
+        if small:
+            rows.append((probe, small_name, small, grids[i][_MEDIAN_GRID // 2]))
+    return local_table(leads.sparkSession, rows, "probe string, cohort string, n bigint, median_age double")
+
+
+def _median_of_rest(whole: list[float], whole_size: int, part: list[float] | None, part_size: int) -> float:
+    """The median of what is left when a part is taken from a whole, given the quantile grids of both."""
+
+    def rest_up_to(value: float) -> float:
+        return (whole_size * bisect_right(whole, value) - part_size * bisect_right(part or (), value)) / len(whole)
+
+    return next(value for value in whole if 2 * rest_up_to(value) >= whole_size - part_size)
 
 
 def estimate_split_overlap(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def verdicts(parsed: DataFrame) -> DataFrame:
 
 def record_verdicts(parsed: DataFrame) -> DataFrame:
     """A ``status`` for every element of every records array, to show what spoils a request."""
-    texts = "transform(try_variant_get(document, '$.records', 'array<variant>'), record -> to_json(record))"
+    texts = "IF(identities IS NULL, NULL, from_json(body, 'records array<string>').records)"
     elements = derive(parsed, texts=texts).selectExpr(
         "request_id", "posexplode(arrays_zip(identities, texts)) AS (position, r)"
     )

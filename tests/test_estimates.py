@@ -2,7 +2,12 @@
 
 import pytest
 
-from callfirst.operators.estimates import estimate_average_precision, estimate_price_percentiles, estimate_split_overlap
+from callfirst.operators.estimates import (
+    estimate_average_precision,
+    estimate_cohort_medians,
+    estimate_price_percentiles,
+    estimate_split_overlap,
+)
 from callfirst.operators.metrics import average_precision, columns_as_scores, score_steps
 from callfirst.operators.percentiles import PERCENTILE_GROUPS, price_percentiles
 from callfirst.queries.common_sql import average_precision as average_precision_sql
@@ -47,18 +52,31 @@ def test_price_percentiles_of_large_groups(spark):
     assert_percentiles_are_close(leads, estimate_price_percentiles(leads))
 
 
-def test_cohort_medians(spark, data_dir):
+def assert_medians_are_close(found, leads, probes):
     cohorts = {}
-    for lead in read_rows(data_dir, "train_leads"):
-        for probe in set(NUMERIC_COLUMNS) - {"user_age_days"} if lead["user_age_days"] is not None else ():
+    for lead in leads:
+        for probe in probes if lead["user_age_days"] is not None else ():
             cohort = "missing" if lead[probe] is None else "present"
             cohorts.setdefault((probe, cohort), []).append(lead["user_age_days"])
-    found = approx_cohort_medians(spark, data_dir).collect()
     assert {(row.probe, row.cohort): row.n for row in found} == {key: len(ages) for key, ages in cohorts.items()}
     for row in found:
         ages = cohorts[row.probe, row.cohort]
-        assert sum(age < row.median_age for age in ages) <= 0.51 * row.n
-        assert sum(age > row.median_age for age in ages) <= 0.51 * row.n
+        assert sum(age < row.median_age for age in ages) <= 0.506 * row.n
+        assert sum(age > row.median_age for age in ages) <= 0.506 * row.n
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_cohort_medians(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = approx_cohort_medians(spark, data_dir).collect()
+    assert_medians_are_close(found, read_rows(data_dir, "train_leads"), set(NUMERIC_COLUMNS) - {"user_age_days"})
+
+
+def test_cohort_medians_where_gaps_depend_on_age(spark):
+    gaps = {"young": "id < 24999", "old": "id > 20000", "middle": "id BETWEEN 15000 AND 35000", "rare": "id % 9999 = 0"}
+    probes = (f"IF({sql}, NULL, 1D) AS {name}" for name, sql in gaps.items())
+    leads = spark.range(50_000).selectExpr("sqrt(id) AS user_age_days", *probes)
+    assert_medians_are_close(estimate_cohort_medians(leads, list(gaps)).collect(), leads.collect(), gaps)
 
 
 def test_split_overlap_of_few_users(spark, data_dir):

@@ -7,6 +7,8 @@ import pytest
 
 from callfirst.jobs import studies, training
 from callfirst.jobs.scoring import score_leads
+from callfirst.learning.bundle import Bundle
+from callfirst.operators.columns import FeatureList
 from callfirst.queries import models
 from callfirst.queries.ranking_sql import FOLD_ROWS, TIME_HOLDOUT
 from callfirst.sources.tables import DataFolder
@@ -146,3 +148,14 @@ def test_the_whole_experiment_leaves_its_records_and_a_usable_bundle(spark, data
     assert json.loads((tmp_path / "cross_validation.json").read_text())["cv_mean"] > 1.5 * chance
     rescored = score_leads(spark, f"{tmp_path}/bundle", *data.scoring_inputs, f"{tmp_path}/again")
     assert dict(rescored.collect()) == submission
+
+
+def test_training_takes_what_tuning_and_selection_wrote(spark, data, tmp_path):
+    [trial] = training.tune_settings(spark, *data.training_inputs, str(tmp_path), trials=1, max_rounds=1).collect()
+    kept = FeatureList(("last_ctx_seq", "n_sessions"), ("last_ctx_seq",))
+    (tmp_path / "kept.json").write_text(json.dumps(kept.to_json()))
+    files = {"settings": f"{tmp_path}/best_settings.json", "features": f"{tmp_path}/kept.json"}
+    training.train_bundle(spark, *data.training_inputs, f"{tmp_path}/bundle", **files)
+    ensemble = Bundle.load(spark, f"{tmp_path}/bundle").ensemble
+    assert ensemble.encoder.features == kept
+    assert {model.getNumTrees for model in ensemble.models.values()} == {trial.rounds}

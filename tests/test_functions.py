@@ -1,3 +1,5 @@
+"""The SQL expression builders. The malformed text here is made up for the tests."""
+
 import csv
 import io
 import math

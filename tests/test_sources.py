@@ -1,3 +1,5 @@
+"""Readers and writers. The broken files and requests here are made up for the tests."""
+
 import json
 from datetime import datetime
 from pathlib import Path
@@ -5,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from callfirst.jobs.ingest import ingest_events
 from callfirst.jobs.reports import check_score_file
+from callfirst.jobs.requests import screen_records, screen_requests
 from callfirst.operators.score_checks import ScoreCheckError, check_scores
 from callfirst.plans.frames import derive, local_table
-from callfirst.schema import EVENT_SCHEMA
+from callfirst.schema import EVENT_SCHEMA, REQUEST_SCHEMA
 from callfirst.sources.requests import LEAD_INPUTS, encode_requests, parse_requests, typed_records
 from callfirst.sources.score_files import read_score_file, write_score_file
 from callfirst.sources.stored import StoredTable
@@ -126,3 +130,27 @@ class TestStoredTable:
         assert table.read("k string").collect() == []
         with pytest.raises(FileNotFoundError):
             table.read()
+
+
+def test_screening_keeps_what_was_sent_beside_the_reason(spark, tmp_path):
+    good = {"lead_id": "a", "assignment_ts": "2025-01-01 00:00:00", "price": 3.0}
+    bodies = [json.dumps({"records": records}) for records in ([good], [good, {"lead_id": "b"}])]
+    path = write_parquet(tmp_path / "in.parquet", [(i, None, body) for i, body in enumerate(bodies)], REQUEST_SCHEMA)
+    screen_requests(spark, path, f"{tmp_path}/requests")
+    screen_records(spark, path, f"{tmp_path}/records")
+
+    def stored(folder, *columns):
+        return spark.read.parquet(f"{tmp_path}/{folder}").select(*columns).collect()
+
+    assert stored("requests/verdict=accepted", "body") == [(bodies[0],)]
+    assert stored("requests/verdict=quarantined", "body", "status") == [(bodies[1], "bad_record")]
+    assert [json.loads(row.record) for row in stored("records/verdict=accepted", "record")] == [good, good]
+    assert stored("records/verdict=quarantined", "record", "status") == [('{"lead_id":"b"}', "bad_time")]
+
+
+def test_ingestion_keeps_bad_lines_with_their_text(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("event_ts,lead_id\r\n2025-01-01 00:00:00,a\r\n\r\nsoon,b\r\n,\r\nlonely")
+    ingest_events(spark, f"{tmp_path}/in.csv", str(tmp_path))
+    assert read_events(spark, f"{tmp_path}/events").collect() == [("a", datetime(2025, 1, 1), None, None, None, None)]
+    quarantine = spark.read.parquet(f"{tmp_path}/event_quarantine").select("line_no", "status", "line")
+    assert sorted(quarantine.collect()) == [(4, "bad_time", "soon,b"), (5, "no_id", ","), (6, "bad_shape", "lonely")]
