@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from callfirst.learning.early_stop import MedianRule
 from callfirst.learning.validation import with_fold_summary
-from callfirst.operators.folds import assignment_dates, expanding_folds, with_fold_roles
-from callfirst.operators.metrics import DATE, average_precision, daily_average_precision, mean_over_days, merge_steps
-from callfirst.plans.frames import derive, local_table, melt, summarise
+from callfirst.operators.folds import assignment_dates, expanding_folds, on_dates, with_fold_roles
+from callfirst.operators.metrics import (
+    DATE,
+    average_precision,
+    average_precision_by_day,
+    columns_as_scores,
+    mean_over_days,
+    merge_steps,
+)
+from callfirst.plans.frames import derive, local_table, summarise
 from callfirst.plans.skew import lookup_join
-from callfirst.schema import MISSING, TARGET
+from callfirst.schema import MISSING
 
 OUTCOME_DAYS = 5
 """A lead's outcome is known this many days after its assignment."""
@@ -43,9 +50,9 @@ def search_columns(leads: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rating a column takes no fit, so one pass rates them all and the rule is replayed on the figures.
     """
     folds = expanding_folds(assignment_dates(leads))
-    valid = with_fold_roles(leads, folds).where("role = 'valid'")
-    scores = melt(valid, ["fold", DATE, TARGET], columns, "feature", "score")
-    rated = daily_average_precision(scores, ["feature", "fold"])
+    validated = leads.where(on_dates([day for fold in folds for day in fold.valid_dates]))
+    by_day = average_precision_by_day(columns_as_scores(validated, columns), ["feature"])
+    rated = mean_over_days(with_fold_roles(by_day, folds).where("role = 'valid'"), ["feature", "fold"])
     figures = {(row.feature, row.fold): row.daily_ap for row in rated.collect()}
     rule, rows = MedianRule(), []
     for column in columns if folds else ():
