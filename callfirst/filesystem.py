@@ -23,16 +23,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def write_json(spark: SparkSession, path: str, document: object) -> None:
-    """Write one JSON document to a new file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     system, location = resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write one JSON document to a new file."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str):
     """Read a file that ``write_json`` wrote."""
     system, location = resolve(spark, path)

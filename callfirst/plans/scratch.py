@@ -38,13 +38,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{application}/{name}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, and return that table.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to check.
     """
     path = new_folder(rows.sparkSession, name)
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     _staged.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

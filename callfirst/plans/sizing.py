@@ -1,6 +1,6 @@
 """Size checks that choose between a simple plan for small inputs and a balanced one for large."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,3 +26,8 @@ def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
     if not is_small(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
