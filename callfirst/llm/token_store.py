@@ -97,7 +97,7 @@ def read_ranges(wanted: DataFrame, path: str) -> DataFrame:
         cells = f"sequence({start} DIV {_CELL_TOKENS}, ({stop} - 1) DIV {_CELL_TOKENS})"
         return rows.where(f"{start} < {stop}").withColumn("cell", F.explode(F.expr(cells)))
 
-    asked = wanted.selectExpr("long(start) AS start", "long(stop) AS stop").dropna().distinct()
+    asked = wanted.selectExpr("bigint(start) AS start", "bigint(stop) AS stop").dropna().distinct()
     touching = (
         by_cell(asked, "greatest(start, 0)", f"least(stop, {total})")
         .join(by_cell(shards, "shard_start", "shard_stop"), "cell")
