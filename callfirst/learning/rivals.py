@@ -12,7 +12,7 @@ from callfirst.learning.encoding import EXTREME, rebuild_vectors, with_entries
 from callfirst.learning.ensemble import SEED, SINGLE_CLASSIFIER, SMALLEST_LEAF, Settings, fit_ensembles, probabilities
 from callfirst.learning.validation import FoldData
 from callfirst.plans.frames import derive, summarise
-from callfirst.plans.scratch import checkpoint
+from callfirst.plans.scratch import RollingCheckpoint
 from callfirst.schema import TARGET
 
 _MAX_NEWTON_STEP = 2
@@ -53,7 +53,7 @@ def logistic(fold: FoldData, penalty: float = 0.05, iterations: int = 30) -> Dat
     entries = with_entries(fold.training.vectors).selectExpr("posexplode(entries) AS (i, entry)")
     means = dict(summarise(entries, ["i"], mean=f"nvl(avg({damped('entry')}), 0)").collect())
     position = {name: i for i, name in enumerate(encoder.features.names)}
-    numeric = [position[name] for name in encoder.features.numeric]
+    numeric = [position[name] for name in encoder.features.names if name not in encoder.levels]
     numbers = (
         f"zip_with({array_of(map(str, numeric))}, {array_of(f'{means[i]:.9g}D' for i in numeric)},"
         f" (i, mean) -> nvl({damped('entries[i]')}, mean))"
@@ -79,9 +79,10 @@ def listwise_ranker(fold: FoldData, settings: Settings) -> DataFrame:
     train, valid = derive(fold.training.for_trees(), score="0D"), derive(fold.valid, score="0D")
     if not fold.training.counts.positives:
         return valid
+    train_state, valid_state = RollingCheckpoint(), RollingCheckpoint()
     for grown in range(0, settings.rounds, _TREES_PER_STEP):
         if grown and grown % _TREES_PER_CHECKPOINT == 0:
-            train, valid = checkpoint(train), checkpoint(valid)
+            train, valid = train_state.advance(train), valid_state.advance(valid)
         trees = min(_TREES_PER_STEP, settings.rounds - grown)
         regression = GBTRegressor(
             labelCol="newton_step",

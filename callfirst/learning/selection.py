@@ -10,7 +10,7 @@ from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Member, Settings, Variant
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import local_table, summarise
-from callfirst.plans.scratch import new_folder
+from callfirst.plans.scratch import stage_folder
 
 SCAN = Settings(rounds=500, learning_rate=0.05, depth=6)
 THRESHOLD = 0.05
@@ -48,7 +48,7 @@ def _gains(spark: SparkSession, model: BoostedTrees) -> dict[int, float]:
     Each tree counts by its weight in the model. ``featureImportances`` ignores that weight, and so
     overrates the noise that later, heavily shrunken trees fit.
     """
-    path = new_folder(spark, "scan-model")
+    path = stage_folder(spark, "scan-model")
     model.save(path)
     splits = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").where("leftChild >= 0")
     weight = f"{array_of(f'{weight!r}D' for weight in model.treeWeights)}[treeID]"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callfirst.plans.frames import derive, summarise
 from callfirst.plans.scratch import stage
-from callfirst.plans.sizing import is_small
+from callfirst.plans.sizing import is_small, shuffle_partitions
 
 
 def running_totals(
@@ -27,7 +27,7 @@ def running_totals(
     if is_small(rows):
         return _with_sums(rows, Window.partitionBy(*group).orderBy(*order), measures)
 
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = shuffle_partitions(rows.sparkSession)
     ranges = derive(rows.repartitionByRange(slices, *group, *order), _slice="spark_partition_id()")
     # Range bounds are drawn anew by every evaluation, so they are fixed before both uses below.
     # The group goes into a struct because a join then matches null members too.

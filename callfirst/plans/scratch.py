@@ -38,26 +38,52 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{application}/{name}-{uuid.uuid4().hex}"
 
 
+def stage_folder(spark: SparkSession, name: str) -> str:
+    """A ``new_folder`` for intermediate data, which ``short_lived_stages`` removes."""
+    _staged.get([]).append(path := new_folder(spark, name))
+    return path
+
+
 def stage(rows: DataFrame, name: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, and return that table.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to check.
     """
-    path = new_folder(rows.sparkSession, name)
+    path = stage_folder(rows.sparkSession, name)
     rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
-    _staged.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, keeping its partitions and row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _staged.get([]).append(_checkpoint_folder(saved))
+    return saved
+
+
+def _checkpoint_folder(saved: DataFrame) -> str:
+    return saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
+class RollingCheckpoint:
+    """Checkpoints the successive states of an iteration, and removes each once the next is written."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Checkpoint ``rows``. What the last call returned can no longer be read."""
+        saved = checkpoint(rows)
+        if self._folder:
+            _remove(rows.sparkSession, self._folder)
+        self._folder = _checkpoint_folder(saved)
+        return saved
 
 
 @contextmanager
 def short_lived_stages(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stage`` itself creates within the block, and nothing else, at its end."""
+    """Remove what ``stage`` and ``checkpoint`` themselves create within the block, and nothing else, at its end."""
     created: list[str] = []
     token = _staged.set(created)
     try:
@@ -65,5 +91,9 @@ def short_lived_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged.reset(token)
         for path in created:
-            system, location = resolve(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = resolve(spark, own_folder)
+    system.delete(location, True)
