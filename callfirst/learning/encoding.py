@@ -6,31 +6,29 @@ leads that a model is fitted on, and from no others, and is saved with the model
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callfirst.functions.text import array_of, literal, quoted
+from callfirst.learning.level_rates import SMOOTHING_LEADS, LevelRates
 from callfirst.learning.weights import ClassCounts
 from callfirst.operators.columns import FeatureList, name_missing_levels
 from callfirst.plans.frames import derive, melt, summarise
-from callfirst.plans.parallel import run_together
+from callfirst.plans.parallel import parallel_jobs, run_together
 from callfirst.plans.scratch import checkpoint
 from callfirst.schema import MISSING, TARGET
 
 VECTOR = "features"
 
-MAX_LEVELS = 254
-"""A category's commonest levels get codes of their own. The rest share one with unseen levels."""
+LISTED_LEVELS = 254
+"""A category with up to this many levels gets a code for each. One with more is encoded by ``LevelRates``."""
 
 ROWS_PER_PARTITION = 100_000
 _MIN_ROWS_PER_PARTITION = 4_000
 
-# A level's success rate counts as if it had this many further leads at the overall rate.
-_SMOOTHING_LEADS = 20
-
 EXTREME = float(2**100)
 """No encoded number is further from 0 than this, and a missing one is its negative."""
 
@@ -39,11 +37,12 @@ EXTREME = float(2**100)
 class Encoder:
     """Features in vector order, and each category's levels in order of success rate.
 
-    ``None`` among the levels stands for every level that is not listed.
+    ``None`` among the levels stands for every unseen level. Categories without ``levels`` have ``rates``.
     """
 
     features: FeatureList
     levels: dict[str, list[str | None]]
+    rates: LevelRates | None = field(default=None, compare=False)
 
     def code(self, name: str) -> str:
         """SQL for the position of a category's value among its levels."""
@@ -52,15 +51,17 @@ class Encoder:
         position = f"array_position({known}, coalesce(string({quoted(name)}), '{MISSING}'))"
         return f"IF({position} = 0, {levels.index(None)}, {position} - 1)"
 
-    def encode(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns of ``table`` and its features as one vector.
+    def encode(self, table: DataFrame, keep: Sequence[str], fitting: bool = False) -> DataFrame:
+        """The ``keep`` columns of ``table`` and its features as one vector, for ``fitting`` or for scoring.
 
         A missing number becomes lower than any real one, so that one split can set it apart. Numbers
         are rounded to single precision, which removes the last-digit noise of distributed sums.
         """
-        values = array_of(
-            self.code(name) if name in self.levels else f"double({quoted(name)})" for name in self.features.names
-        )
+        numbers = {name: self.code(name) for name in self.levels}
+        for n, name in enumerate(name for name in self.features.categorical if name not in self.levels):
+            numbers[name] = f"_rate{n}"
+            table = self.rates.attach(table, name, numbers[name], fitting)
+        values = array_of(numbers.get(name, f"double({quoted(name)})") for name in self.features.names)
         bounded = f"transform({values}, x -> double(float(least(greatest(nanvl(x, NULL), -{EXTREME}), {EXTREME}))))"
         return table.select(*keep, array_to_vector(F.expr(bounded)).alias(VECTOR))
 
@@ -82,7 +83,8 @@ class Encoder:
 
     def only(self, features: FeatureList) -> "Encoder":
         """The same encoding for a subset of the features."""
-        return Encoder(features, {name: self.levels[name] for name in features.categorical})
+        levels = {name: self.levels[name] for name in features.categorical if name in self.levels}
+        return Encoder(features, levels, self.rates)
 
     def narrow(self, vectors: DataFrame, features: FeatureList) -> DataFrame:
         """Cut encoded rows down to what ``only(features)`` would have made of them."""
@@ -119,12 +121,27 @@ class TrainingSet:
         counts, tallies = run_together(spark, lambda: ClassCounts.of(table), lambda: _level_tallies(table, features))
         if counts.total == 0:
             raise ValueError("There are no labelled leads to fit on.")
-        encoder = Encoder(features, {name: _by_success(tallies[name], counts) for name in features.categorical})
+        # MLlib takes no category with more codes than there are rows.
+        rated = [name for name in tallies if len(tallies[name]) > min(LISTED_LEVELS, counts.total - 1)]
+        overall = counts.positives / counts.total
+        levels = {name: _by_success(tallies[name], overall) for name in tallies if name not in rated}
+        encoder = Encoder(features, levels, LevelRates.fit(table, rated, overall) if rated else None)
         partitions = _partitions(counts.total, cores=spark.sparkContext.defaultParallelism // fits)
         keep = [name for name in ("lead_id", "assignment_date", TARGET) if name in table.columns]
-        vectors = encoder.encode(table, keep).repartition(partitions, "lead_id")
+        vectors = encoder.encode(table, keep, fitting=True).repartition(partitions, "lead_id")
         return cls(encoder, counts, checkpoint(vectors.sortWithinPartitions("lead_id").drop("lead_id")))
 
+    @property
+    def job_slots(self) -> int:
+        """How many of the parallel jobs a fit on these rows counts as.
+
+        Every fit caches a copy of them. Running more fits than it takes to keep the cores busy would
+        only fill the memory, so a set with as many full partitions as there are cores is fitted alone.
+        """
+        spark = self.vectors.sparkSession
+        share_of_cores = self.counts.total / ROWS_PER_PARTITION / spark.sparkContext.defaultParallelism
+        return math.ceil(parallel_jobs(spark) * share_of_cores)
+
     def for_trees(self, nominal: bool = True) -> DataFrame:
         """The vectors, with metadata that tells trees how to treat the categories."""
         return self.vectors.withMetadata(VECTOR, self.encoder.attributes(nominal))
@@ -136,7 +153,7 @@ def _partitions(rows: int, cores: int) -> int:
 
 
 def _level_tallies(table: DataFrame, features: FeatureList) -> dict[str, list]:
-    """Leads and positives for up to ``MAX_LEVELS`` levels of each category."""
+    """Leads and positives per level of each category, for just enough levels to tell if they can be listed."""
     tallies = {name: [] for name in features.categorical}
     if not tallies:
         return tallies
@@ -145,14 +162,11 @@ def _level_tallies(table: DataFrame, features: FeatureList) -> dict[str, list]:
     counted = summarise(levels, ["name", "level"], leads="count(*)", positives="count_if(target = 1)")
     # Spark applies the limit on the rank in every task, before a category's levels meet in one.
     ranked = derive(counted, rank="row_number() OVER (PARTITION BY name ORDER BY leads DESC, level)")
-    for row in ranked.where(f"rank <= {MAX_LEVELS}").collect():
+    for row in ranked.where(f"rank <= {LISTED_LEVELS + 1}").collect():
         tallies[row.name].append(row)
     return tallies
 
 
-def _by_success(tallies: Sequence, counts: ClassCounts) -> list[str | None]:
-    overall = counts.positives / counts.total
-    # MLlib takes no category with more codes than there are rows.
-    tallies = sorted(tallies, key=lambda tally: tally.rank)[: counts.total - 1]
-    rates = {t.level: (t.positives + _SMOOTHING_LEADS * overall) / (t.leads + _SMOOTHING_LEADS) for t in tallies}
+def _by_success(tallies: Sequence, overall: float) -> list[str | None]:
+    rates = {t.level: (t.positives + SMOOTHING_LEADS * overall) / (t.leads + SMOOTHING_LEADS) for t in tallies}
     return sorted([None, *sorted(rates)], key=lambda level: rates.get(level, overall))

@@ -90,9 +90,9 @@ class Member:
         return classifier.fit(derive(training.for_trees(nominal=self.variant is not Variant.ORDERED), weight=weight))
 
 
-def members(seeds: Sequence[int] = SEEDS, variants: Sequence[Variant] = VARIANTS) -> tuple[Member, ...]:
+def members(seeds: Sequence[int] = SEEDS, variants: Sequence[int] = VARIANTS) -> tuple[Member, ...]:
     """One member per seed and variant; by default the nine of the production ensemble."""
-    return tuple(Member(variant, seed) for seed in seeds for variant in variants)
+    return tuple(Member(Variant(variant), seed) for seed in seeds for variant in variants)
 
 
 ENSEMBLE = members()
@@ -132,11 +132,12 @@ def probabilities(vectors: DataFrame, models: dict[str, ProbabilisticClassificat
 def fit_ensembles(
     trainings: Sequence[TrainingSet], settings: Settings, line_up: Sequence[Member] = ENSEMBLE
 ) -> list[Ensemble]:
-    """One fresh ensemble per training set. Every fit is distributed, and several run at a time."""
+    """One fresh ensemble per training set. Every fit is distributed, and small ones run side by side."""
     if not trainings:
         return []
     fits = [(member, training) for training in trainings for member in line_up]
-    models = iter(parallel_map(trainings[0].vectors.sparkSession, lambda fit: fit[0].fit(fit[1], settings), fits))
+    spark, slots = trainings[0].vectors.sparkSession, max(training.job_slots for training in trainings)
+    models = iter(parallel_map(spark, lambda fit: fit[0].fit(fit[1], settings), fits, slots))
     return [Ensemble(training.encoder, {member: next(models) for member in line_up}) for training in trainings]
 
 

@@ -59,7 +59,7 @@ def score_feature_sets(
         validation.table.sparkSession,
         lambda features: validation.only(features).scores(settings, SINGLE_CLASSIFIER),
         sets.values(),
-        jobs_per_item=len(validation.folds) or 1,
+        jobs_per_item=len(validation.folds) * validation.job_slots or 1,
     )
     return stack_labelled(dict(zip(sets, results, strict=True)), label).select(label, "fold", *LABELLED, "score")
 

@@ -35,6 +35,8 @@ def draw_settings(generator: random.Random, max_rounds: int = MAX_ROUNDS) -> Set
         depth=generator.randint(3, 10),
         min_leaf_rows=generator.randint(10, 100),
         positive_weight=generator.uniform(1, 5),
+        row_share=generator.uniform(0.4, 1),
+        feature_share=math.exp(generator.uniform(math.log(0.05), 0)),
     )
 
 
@@ -57,7 +59,8 @@ def tune(
         return rated.selectExpr("round(daily_ap, 12)").first()[0]
 
     certain = [(t, f) for t in range(trials) for f in folds if t < rule.startup_candidates or f <= rule.first_fold]
-    known = dict(zip(certain, parallel_map(validation.table.sparkSession, measure, certain, len(line_up)), strict=True))
+    slots = len(line_up) * validation.job_slots
+    known = dict(zip(certain, parallel_map(validation.table.sparkSession, measure, certain, slots), strict=True))
     return [
         Trial(t, settings, rule.follow((f, known[t, f] if (t, f) in known else measure((t, f))) for f in folds))
         for t, settings in enumerate(candidates)
@@ -76,12 +79,13 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 
     def row(trial: Trial) -> tuple:
         s, course = trial.settings, trial.course
-        searched = s.rounds, s.learning_rate, s.depth, s.min_leaf_rows, s.positive_weight
+        searched = s.rounds, s.learning_rate, s.depth, s.min_leaf_rows, s.positive_weight, s.row_share, s.feature_share
         return trial.number, *searched, course.scores, course.state, course.objective, trial is best
 
     return local_table(
         spark,
         map(row, trials),
         "trial int, rounds int, learning_rate double, depth int, min_leaf_rows int, positive_weight double,"
-        " fold_aps array<double>, state string, objective double, is_best boolean",
+        " row_share double, feature_share double, fold_aps array<double>, state string, objective double,"
+        " is_best boolean",
     )

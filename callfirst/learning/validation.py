@@ -62,6 +62,11 @@ class CrossValidation:
         cut = partial(FoldData.prepare, table, features or FeatureList.of(table), fits=parallel_jobs(spark))
         return cls(table, parallel_map(spark, cut, expanding_folds(assignment_dates(table))))
 
+    @property
+    def job_slots(self) -> int:
+        """How many of the parallel jobs a fit on the largest fold counts as."""
+        return max((fold.training.job_slots for fold in self.folds), default=1)
+
     def only(self, features: FeatureList) -> "CrossValidation":
         """The same folds with a subset of the features."""
         return CrossValidation(self.table, [fold.only(features) for fold in self.folds])
@@ -78,7 +83,8 @@ class CrossValidation:
         """Out-of-fold scores of any other learner, such as those in ``learning.rivals``."""
         if not self.folds:
             return self._no_scores()
-        scored = parallel_map(self.table.sparkSession, lambda fold: (fold.number, learn(fold)), self.folds)
+        spark = self.table.sparkSession
+        scored = parallel_map(spark, lambda fold: (fold.number, learn(fold)), self.folds, self.job_slots)
         return stack_labelled(dict(scored), "fold").select("fold", *LABELLED, "score")
 
     def _no_scores(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitting, early stopping and tuning, on small tables with a planted signal."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 from statistics import fmean, median
 
@@ -8,14 +9,17 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from callfirst.learning import rivals
+from callfirst.learning.bundle import Bundle
 from callfirst.learning.early_stop import MedianRule
 from callfirst.learning.encoding import EXTREME, TrainingSet
 from callfirst.learning.ensemble import SINGLE_CLASSIFIER, Member, Settings, Variant, fit_ensemble, members
 from callfirst.learning.selection import Importances
 from callfirst.learning.tuning import best_trial, draw_settings, tune
 from callfirst.learning.validation import CrossValidation, FoldData, fold_quality
+from callfirst.learning.weights import ClassCounts
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import derive, local_table
+from callfirst.plans.parallel import parallel_jobs
 from callfirst.queries.common_sql import average_precision
 from callfirst.queries.ranking import pruned_ranker_search
 from callfirst.queries.ranking_sql import COLUMN_SCORES, FOLD_DATES
@@ -51,17 +55,38 @@ def test_trees_learn_from_odd_levels_and_missing_numbers(table, learn):
     assert brute_force_daily_ap(learn(FoldData.holdout(table)).collect()) > 0.7
 
 
-def test_rare_and_unseen_levels_share_a_code_and_missing_numbers_are_lowest(spark, table, monkeypatch):
-    monkeypatch.setattr("callfirst.learning.encoding.MAX_LEVELS", 2)
+def test_unseen_levels_share_a_code_and_missing_numbers_are_lowest(spark, table):
     encoder = TrainingSet.prepare(table, FeatureList(("source", "amount"), ("source",))).encoder
     rows = [("new", None), ("newer", float("nan")), ("newest", float("inf"))]
     encoded = encoder.encode(local_table(spark, rows, "source string, amount double"), [])
     vectors = [row.features for row in encoded.collect()]
-    assert len(encoder.levels["source"]) == 3
+    assert len(encoder.levels["source"]) == 6
     assert {vector[0] for vector in vectors} == {encoder.levels["source"].index(None)}
     assert [vector[1] for vector in vectors] == [-EXTREME, -EXTREME, EXTREME]
 
 
+@pytest.mark.usefixtures("either_plan")
+def test_the_300th_commonest_of_a_thousand_levels_is_learnt_and_saved(spark, tmp_path):
+    sizes = [*[31] * 299, 30, *[29] * 700]
+    rows = [(f"{no}-{n}", int(no == 299), f"city{no}") for no, size in enumerate(sizes) for n in range(size)]
+    leads = local_table(spark, rows, "lead_id string, target int, city string")
+    Bundle(fit_ensemble(leads, FeatureList.of(leads), QUICK, SINGLE_CLASSIFIER)).save(spark, f"{tmp_path}/bundle")
+    asked = local_table(spark, zip(["city299", "city298", "city300", "city999"]), "city string")
+    scores = Bundle.load(spark, f"{tmp_path}/bundle").ensemble.score(asked, ["city"]).collect()
+    assert [row.city for row in scores if row.score > 0.5] == ["city299"]
+
+
+def test_a_level_of_a_single_lead_does_not_give_its_label_away(table):
+    named = derive(table, nickname="lead_id")
+    assert Importances.measure(named, FeatureList.of(named), rounds=3).shares["nickname"] == 0
+
+
+def test_large_training_sets_are_fitted_one_at_a_time(spark, table):
+    small = TrainingSet.prepare(table, FeatureList.of(table))
+    assert small.job_slots == 1
+    assert replace(small, counts=ClassCounts(10**9, 10**8)).job_slots >= parallel_jobs(spark)
+
+
 def test_a_seed_repeats_a_fit_whatever_the_row_order_and_other_seeds_differ(table):
     def scores(rows):
         fitted = fit_ensemble(rows, FeatureList.of(table), QUICK, members([1, 2], [Variant.BALANCED]))
@@ -131,7 +156,8 @@ def test_drawn_settings_cover_the_search_space():
     generator = random.Random(42)
     drawn = [draw_settings(generator) for _ in range(500)]
     bounds = {"rounds": (200, 1000), "learning_rate": (0.01, 0.3), "depth": (3, 10), "min_leaf_rows": (10, 100)}
-    for name, (low, high) in (bounds | {"positive_weight": (1, 5)}).items():
+    bounds |= {"positive_weight": (1, 5), "row_share": (0.4, 1), "feature_share": (0.05, 1)}
+    for name, (low, high) in bounds.items():
         values = [getattr(settings, name) for settings in drawn]
         assert low <= min(values) < 1.1 * low and 0.9 * high < max(values) <= high
 
