@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
 from callfirst.operators.folds import assignment_dates, expanding_folds, with_fold_roles
 from callfirst.operators.history import visible_history
 from callfirst.operators.model_input import both_splits, model_input
-from callfirst.plans.frames import derive
+from callfirst.plans.frames import derive, summarise
 from callfirst.plans.parallel import parallel_map, run_together
 from callfirst.plans.scratch import stage
 from callfirst.schema import CONTEXT_COLUMNS, EVENT_SCHEMA
@@ -71,7 +72,12 @@ def build_model_input(
 
 
 def build_features_from_files(
-    spark: SparkSession, lead_files: str, event_files: str, output: str, event_features: Sequence[str] = ()
+    spark: SparkSession,
+    lead_files: str,
+    event_files: str,
+    output: str,
+    event_features: Sequence[str] = (),
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Ingest lead and event files, and write point-in-time features for every good lead line.
 
@@ -82,47 +88,51 @@ def build_features_from_files(
         spark, lambda: ingest_leads(spark, lead_files, output), lambda: ingest_events(spark, event_files, output)
     )
     log = good_rows(events).select(*EVENT_SCHEMA.names)
-    table = with_event_features_as_of(good_rows(leads), log, names=event_features or None)
+    table = with_event_features_as_of(good_rows(leads), log, read_event_spec(spark, event_spec), event_features or None)
     return write_table(with_formulas(table), f"{output}/features")
 
 
 def refresh_event_features(
-    spark: SparkSession, leads: str, events: str, files: str, output: str, event_features: Sequence[str] = ()
+    spark: SparkSession,
+    leads: str,
+    events: str,
+    files: str,
+    output: str,
+    event_features: Sequence[str] = (),
+    event_spec: str | None = None,
 ) -> DataFrame:
-    """Bring a stored event feature table up to date with late event files.
+    """Bring a stored event feature table up to date with late event files and with changed leads.
 
-    The first run builds the table from ``events``. Each run then recomputes only the leads whose
-    history a new file adds to. Every step can be repeated, and a file is marked as applied last, so
-    neither a second delivery nor a stopped run counts an event twice.
+    The first run builds the table from ``events``. Each run then recomputes only the leads that are new,
+    that were assigned at another time than stored, or whose history a new file adds to. Every step can be
+    repeated, and a file is marked as applied last, so neither a second delivery nor a stopped run counts
+    an event twice. ``refreshed`` says whether a lead's history includes a late event.
     """
     table = StoredTable(spark, f"{output}/features", key=["lead_id"])
-    late_events = StoredTable(spark, f"{output}/late_events", key=["file_id", "line_no"])
+    late_events = StoredTable(spark, f"{output}/late_events", key=["file_id", "line_no"], bucket_by=["lead_id"])
     quarantine = StoredTable(spark, f"{output}/quarantine", key=["file_id", "line_no"])
     applied = StoredTable(spark, f"{output}/applied_files")
     anchors, log = read_leads(spark, leads, _ANCHOR), read_events(spark, events)
+    features = partial(with_event_features, spec=read_event_spec(spark, event_spec), names=event_features or None)
 
-    def features(of_leads: DataFrame, from_log: DataFrame, refreshed: bool) -> DataFrame:
-        return derive(with_event_features(of_leads, from_log, names=event_features or None), refreshed=str(refreshed))
-
-    if not table.exists():
-        table.replace(features(anchors, log, refreshed=False))
+    if is_first_run := not table.exists():
+        table.replace(derive(features(anchors, log), refreshed="false"))
+    changed = anchors.limit(0) if is_first_run else anchors.subtract(table.read().select(*_ANCHOR))
     new_files = read_deliveries(spark, files).join(applied.read("file_id bigint"), "file_id", "left_anti")
-    if new_files.isEmpty():
-        return table.read()
-
     lines = stage(event_lines(new_files), "lines")
-    fresh = good_rows(lines)
-    touched = visible_history(anchors, fresh, then=lambda history: history.select("lead_id").distinct())
-    affected, *_ = run_together(
-        spark,
-        lambda: stage(anchors.join(touched, "lead_id", "left_semi"), "affected"),
-        lambda: late_events.add(fresh),
-        lambda: quarantine.add(bad_lines(lines)),
-    )
-    whole_log = log.unionByName(late_events.read(fresh.schema).select(*EVENT_SCHEMA.names))
-    table.add(features(affected, whole_log, refreshed=True))
-    applied.add(new_files.select("file_id"))
-    return table.read()
+    fresh, has_lines = good_rows(lines), not lines.isEmpty()
+    if has_lines:
+        run_together(spark, lambda: late_events.add(fresh), lambda: quarantine.add(bad_lines(lines)))
+
+    touched = visible_history(anchors, fresh).select("lead_id", "anchor_ts")
+    affected = stage(changed.union(touched).distinct(), "affected")
+    if not affected.isEmpty():
+        late = late_events.read(fresh.schema, near=affected).select(*EVENT_SCHEMA.names)
+        flags = summarise(visible_history(affected, late), ["lead_id"], refreshed="count(*) > 0")
+        table.add(features(affected, log.unionByName(late)).join(flags, "lead_id", "left").fillna(False, "refreshed"))
+    if has_lines:
+        applied.add(lines.select("file_id").distinct())
+    return table.read() if is_first_run else table.read().join(anchors, "lead_id", "left_semi")
 
 
 def freeze_vocabulary(spark: SparkSession, train: str, test: str, events: str, output: str) -> DataFrame:

@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.plans.frames import derive, summarise, union_all
 from callfirst.plans.parallel import run_together
+from callfirst.plans.scratch import stage
 from callfirst.schema import LABELLED_LEAD_SCHEMA, LINEAGE_COLUMNS
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows, lead_lines
 from callfirst.sources.stored import StoredTable
-from callfirst.sources.tables import read_deliveries, read_leads, write_table
+from callfirst.sources.tables import read_deliveries, read_leads, write_by_verdict
 
 # An original lead has no lineage, and nulls sort first, so any delivered line is newer.
 _VERSION = "struct(delivered_ts, file_id, line_no)"
 
 
 def ingest_leads(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load lead files into the tables leads and lead_quarantine, and return every line's status."""
-    return _sort_lines(lead_lines(read_deliveries(spark, files)), f"{output}/leads", f"{output}/lead_quarantine")
+    """Load lead files into the table leads, and return every line's status.
+
+    Bad lines go under verdict=quarantined with their text. Jobs that read the table leave those out.
+    """
+    return _sort_lines(lead_lines(read_deliveries(spark, files)), f"{output}/leads")
 
 
 def ingest_events(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Load event files into the tables events and event_quarantine, and return every line's status."""
-    return _sort_lines(event_lines(read_deliveries(spark, files)), f"{output}/events", f"{output}/event_quarantine")
+    """Load event files into the table events, and return every line's status.
+
+    Bad lines go under verdict=quarantined with their text. Jobs that read the table leave those out.
+    """
+    return _sort_lines(event_lines(read_deliveries(spark, files)), f"{output}/events")
 
 
-def _sort_lines(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
-    good, bad = run_together(
-        lines.sparkSession,
-        lambda: write_table(good_rows(lines), table),
-        lambda: write_table(bad_lines(lines), quarantine),
-    )
-    return bad.drop("line").unionByName(derive(good, status="'ok'"))
+def _sort_lines(lines: DataFrame, table: str) -> DataFrame:
+    return write_by_verdict(derive(lines, line="IF(status = 'ok', NULL, line)"), table).drop("line", "verdict")
 
 
 def upsert_leads(spark: SparkSession, leads: str, files: str, output: str) -> DataFrame:
@@ -40,7 +42,7 @@ def upsert_leads(spark: SparkSession, leads: str, files: str, output: str) -> Da
     """
     table = StoredTable(spark, f"{output}/leads", key=["lead_id"])
     quarantine = StoredTable(spark, f"{output}/quarantine", key=["file_id", "line_no"])
-    lines = lead_lines(read_deliveries(spark, files), labelled=True)
+    lines = stage(lead_lines(read_deliveries(spark, files), labelled=True), "lines")
     delivered = derive(good_rows(lines), origin="'inserted'")
 
     def start_table() -> None:
@@ -52,7 +54,8 @@ def upsert_leads(spark: SparkSession, leads: str, files: str, output: str) -> Da
     run_together(spark, start_table, lambda: quarantine.add(rejected))
 
     newest = summarise(delivered, ["lead_id"], lead=f"max_by(struct(*), {_VERSION})").select("lead.*")
-    stored = table.read(delivered.schema).selectExpr("lead_id", f"struct({_VERSION} AS version, origin) AS stored")
+    version = f"struct({_VERSION} AS version, origin) AS stored"
+    stored = table.read(delivered.schema, near=delivered).selectExpr("lead_id", version)
     changes = newest.join(stored, "lead_id", "left").where(f"stored IS NULL OR stored.version < {_VERSION}")
     table.add(derive(changes, origin="IF(stored.origin <> 'inserted', 'updated', 'inserted')").drop("stored"))
     return table.read(delivered.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from callfirst.functions.text import quoted
 from callfirst.operators.columns import require_columns
-from callfirst.operators.percentiles import PERCENTILE_GROUPS, price_percentiles
+from callfirst.operators.percentiles import PERCENTILE_GROUPS, with_price_percentiles
 from callfirst.schema import NUMERIC_COLUMNS
 
 
@@ -106,5 +106,5 @@ def with_business_features(leads: DataFrame, batch: Sequence[str] = ()) -> DataF
     all of them. Those columns and ``lead_id`` must identify a row.
     """
     require_columns(leads, {"lead_id", *formula_inputs(FORMULAS), *PERCENTILE_GROUPS.values()}, "The leads")
-    placed = with_formulas(leads.join(price_percentiles(leads, batch), [*batch, "lead_id"], "left"))
+    placed = with_formulas(with_price_percentiles(leads, batch))
     return placed.selectExpr(*map(quoted, leads.columns), *BUSINESS_FEATURES)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callfirst.functions.text import literal
 from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
@@ -15,8 +14,8 @@ from callfirst.plans.scratch import stage
 from callfirst.plans.skew import lookup_join
 from callfirst.schema import CONTEXT_COLUMNS, MISSING
 
-MAX_EVENT_COLUMNS = 32
-"""How many event types, and how many contexts, a learnt spec gives columns of their own."""
+MAX_VOCABULARY = 500
+"""More event types, or more contexts, than this are refused: each type alone makes eight columns."""
 
 
 def fit_dictionaries(train: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
@@ -47,13 +46,10 @@ def fit_event_vocabulary(leads: DataFrame, events: DataFrame) -> DataFrame:
 
     Only values that training has seen get a ``code``, since only those could have been learnt from.
     """
-
-    def per_lead(history: DataFrame) -> DataFrame:
-        values = history.selectExpr("*", "stack(2, 'event_type', event_type, 'ctx_seq', ctx_seq) AS (field, value)")
-        return summarise(values.where("value IS NOT NULL"), ["lead_id", "split", "field", "value"], n="count(*)")
-
+    history = visible_history(leads, events, ["lead_id", "split"])
+    values = history.selectExpr("*", "stack(2, 'event_type', event_type, 'ctx_seq', ctx_seq) AS (field, value)")
     counts = summarise(
-        visible_history(leads, events, ["lead_id", "split"], per_lead),
+        summarise(values.where("value IS NOT NULL"), ["lead_id", "split", "field", "value"], n="count(*)"),
         ["field", "value"],
         train_events="sum(IF(split = 'train', n, 0))",
         test_events="sum(IF(split = 'test', n, 0))",
@@ -70,15 +66,13 @@ def fit_event_vocabulary(leads: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def spec_from_vocabulary(vocabulary: DataFrame, columns: int = MAX_EVENT_COLUMNS) -> EventSpec:
-    """An event spec with columns for the values that the most training leads have.
-
-    Rarer values get no column, but still count in the totals, modes and last values.
-    """
+def spec_from_vocabulary(vocabulary: DataFrame, max_values: int = MAX_VOCABULARY) -> EventSpec:
+    """An event spec with columns for every type and context that training has seen."""
 
-    def commonest(field: str) -> tuple[str, ...]:
-        trained = vocabulary.where(f"field = '{field}' AND code IS NOT NULL")
-        top = trained.orderBy(F.desc("n_train_leads"), "code").limit(columns).collect()
-        return tuple(sorted(row.value for row in top))
+    def trained(field: str) -> tuple[str, ...]:
+        found = vocabulary.where(f"field = '{field}' AND code <= {max_values}").collect()
+        if len(found) > max_values:
+            raise ValueError(f"{field} has over {max_values} values, too many to be columns. Group them first.")
+        return tuple(sorted(row.value for row in found))
 
-    return replace(DEFAULT_SPEC, event_types=commonest("event_type"), contexts=commonest("ctx_seq"))
+    return replace(DEFAULT_SPEC, event_types=trained("event_type"), contexts=trained("ctx_seq"))

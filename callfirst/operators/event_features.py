@@ -9,7 +9,9 @@ from callfirst.operators.event_spec import DEFAULT_SPEC, RATIO_GUARD, EventSpec,
 from callfirst.operators.history import visible_history
 from callfirst.operators.totals import Total, combine, decay_weight, history_totals, ranked
 from callfirst.plans.frames import derive, summarise
-from callfirst.plans.sizing import spread_if_small
+from callfirst.plans.scratch import stage
+from callfirst.plans.sizing import is_small, spread_if_small
+from callfirst.plans.skew import lookup_join
 
 _AGE = "anchor_us - event_us"
 
@@ -25,14 +27,15 @@ def with_event_features(
 
     ``keys`` identify a row of ``leads``.
     """
-    totals = event_totals(leads, events, spec, keys)
+    totals = event_totals(leads, events, spec, keys, names)
     return spec.finish(leads.join(totals, list(keys), "left"), leads.columns, names)
 
 
-def event_totals(leads: DataFrame, events: DataFrame, spec: EventSpec, keys: Sequence[str]) -> DataFrame:
+def event_totals(
+    leads: DataFrame, events: DataFrame, spec: EventSpec, keys: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
     """The totals behind ``with_event_features``, for the leads that have a history."""
-    by_lead = spread_if_small(events, "lead_id")
-    return visible_history(leads, by_lead, keys, lambda history: history_totals(history, keys, spec))
+    return history_totals(visible_history(leads, spread_if_small(events, "lead_id"), keys), keys, spec, names)
 
 
 def with_activity_features(
@@ -49,7 +52,7 @@ def with_activity_features(
 
 def activity_totals(leads: DataFrame, events: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """The totals behind ``with_activity_features``, for the leads that have a history."""
-    return visible_history(leads, events, then=lambda history: combine(history, ["lead_id"], _activity(spec)))
+    return combine(visible_history(leads, events), ["lead_id"], _activity(spec))
 
 
 def merge_activity_totals(parts: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
@@ -77,25 +80,27 @@ def _activity(spec: EventSpec) -> dict[str, Total]:
 
 def activity_by_type(leads: DataFrame, events: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """Window counts, recency and share per lead and event type, for whatever types occur."""
-
-    def per_type(history: DataFrame) -> DataFrame:
-        counts = summarise(
-            history,
-            ["lead_id", "event_type"],
-            **{f"c_{window_label(hours)}": f"count_if({_AGE} <= {hours * HOUR})" for hours in spec.window_hours},
-            c_all="count(*)",
-            recency_hours=f"min({_AGE}) / {HOUR}",
-        )
-        return derive(counts, ratio_to_total=f"c_all / (sum(c_all) OVER (PARTITION BY lead_id) + {RATIO_GUARD}D)")
-
-    return visible_history(leads, events.where("event_type IS NOT NULL"), then=per_type)
+    counts = summarise(
+        visible_history(leads, events.where("event_type IS NOT NULL")),
+        ["lead_id", "event_type"],
+        **{f"c_{window_label(hours)}": f"count_if({_AGE} <= {hours * HOUR})" for hours in spec.window_hours},
+        c_all="count(*)",
+        recency_hours=f"min({_AGE}) / {HOUR}",
+    )
+    ratio = f"c_all / (lead_total + {RATIO_GUARD}D) AS ratio_to_total"
+    return _with_lead_total(counts, "c_all", events).selectExpr(*counts.columns, ratio)
 
 
 def shares_by_context(leads: DataFrame, events: DataFrame) -> DataFrame:
     """Each lead's distribution of events over navigation contexts, for whatever contexts occur."""
+    history = visible_history(leads, events.where("ctx_seq IS NOT NULL"))
+    counts = summarise(history, ["lead_id", "ctx_seq"], events="count(*)")
+    return _with_lead_total(counts, "events", events).selectExpr(*counts.columns, "events / lead_total AS share")
 
-    def per_context(history: DataFrame) -> DataFrame:
-        counts = summarise(history, ["lead_id", "ctx_seq"], events="count(*)")
-        return derive(counts, share="events / sum(events) OVER (PARTITION BY lead_id)")
 
-    return visible_history(leads, events.where("ctx_seq IS NOT NULL"), then=per_context)
+def _with_lead_total(counts: DataFrame, measure: str, events: DataFrame) -> DataFrame:
+    """Add each lead's sum of ``measure``. In a large log, nothing bounds the number of one lead's values."""
+    if is_small(events):
+        return derive(counts, lead_total=f"sum({measure}) OVER (PARTITION BY lead_id)")
+    counts = stage(counts, "counts")
+    return lookup_join(counts, summarise(counts, ["lead_id"], lead_total=f"sum({measure})"), ["lead_id"])

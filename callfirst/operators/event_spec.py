@@ -109,6 +109,11 @@ class EventSpec:
         """The formula of every feature, by name, in table order."""
         return {name: sql for family in self.families().values() for name, sql in family.items()}
 
+    def totals_behind(self, names: Iterable[str] | None = None) -> set[str]:
+        """The totals that the features ``names``, or all features, are finished from."""
+        formulas = self.formulas()
+        return set(re.findall(r"\b_\w+", " ".join(formulas[name] for name in (formulas if names is None else names))))
+
     def finish(
         self, totals: DataFrame, keep: Iterable[str], names: Iterable[str] | None = None
     ) -> DataFrame:

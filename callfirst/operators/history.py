@@ -4,37 +4,37 @@ The log also holds what buyers did after the assignment, which gives the outcome
 feature is built on this join, so that the rule against leakage lives in one place.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from callfirst.functions.clock import HOUR, is_weekend, micros
-from callfirst.plans.frames import derive, summarise
-from callfirst.plans.skew import lookup_join
+from callfirst.plans.frames import derive, local_table, summarise
+from callfirst.plans.skew import join_in_parts
 from callfirst.schema import MISSING
 
+HOT_LEADS_SETTING = "spark.callfirst.hotLeads"
+"""The ids of the leads with very many events, separated by commas. If it is unset, the log is sampled for them."""
 
-def visible_history(
-    leads: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str] = ("lead_id",),
-    then: Callable[[DataFrame], DataFrame] = lambda history: history,
-) -> DataFrame:
-    """The events that lie strictly before their lead's ``assignment_ts``.
+
+def visible_history(leads: DataFrame, events: DataFrame, keys: Sequence[str] = ("lead_id",)) -> DataFrame:
+    """The events that lie strictly before their lead's ``assignment_ts``, from one pass over the log.
 
     ``keys`` identify a row of ``leads`` and include ``lead_id``. The result has those, the event's
-    columns, and both times in microseconds as ``anchor_us`` and ``event_us``. Pass per-lead
-    aggregation as ``then``, so that it runs where the join left the rows.
+    columns, both times in microseconds as ``anchor_us`` and ``event_us``, and any ``part_columns``.
 
     A lead may occur a few times in ``leads``. For any number of times, see ``operators.as_of``.
     """
     anchors = leads.selectExpr(*keys, "assignment_ts AS anchor_ts", f"{micros('assignment_ts')} AS anchor_us")
+    joined = _join_by_lead(events.where("lead_id IS NOT NULL AND event_ts IS NOT NULL"), anchors, "inner")
+    return derive(joined.where("event_ts < anchor_ts"), event_us=micros("event_ts"))
 
-    def visible(joined: DataFrame) -> DataFrame:
-        return then(derive(joined.where("event_ts < anchor_ts"), event_us=micros("event_ts")))
 
-    timed = events.where("lead_id IS NOT NULL AND event_ts IS NOT NULL")
-    return lookup_join(timed, anchors, ["lead_id"], then=visible)
+def _join_by_lead(events: DataFrame, leads: DataFrame, how: str) -> DataFrame:
+    spark = events.sparkSession
+    named = spark.conf.get(HOT_LEADS_SETTING, "")
+    known_hot = local_table(spark, zip(named.split(",")), "lead_id string") if named else None
+    return join_in_parts(events, leads, ["lead_id"], how, spread_by=["event_ts"], known_hot=known_hot)
 
 
 def dated_history(leads: DataFrame, events: DataFrame) -> DataFrame:
@@ -61,16 +61,11 @@ def audit_leakage(leads: DataFrame, events: DataFrame) -> DataFrame:
              WHEN event_ts = assignment_ts THEN 'at'
              ELSE 'after' END"""
     cell = ["split", "timing", "event_type"]
-
-    def per_lead(matched: DataFrame) -> DataFrame:
-        placed = derive(matched, timing=timing, split="nvl(split, 'none')", event_type=f"nvl(event_type, '{MISSING}')")
-        return summarise(placed, ["lead_id", *cell], events="count(*)", target="max(target)")
-
-    counted = lookup_join(
+    matched = _join_by_lead(
         events.select("lead_id", "event_ts", "event_type"),
         leads.select("lead_id", "split", "assignment_ts", "target"),
-        ["lead_id"],
         "left",
-        then=per_lead,
     )
+    placed = derive(matched, timing=timing, split="nvl(split, 'none')", event_type=f"nvl(event_type, '{MISSING}')")
+    counted = summarise(placed, ["lead_id", *cell], events="count(*)", target="max(target)")
     return summarise(counted, cell, events="sum(events)", leads="count(lead_id)", target_rate="avg(target)")

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from callfirst.plans.frames import derive, melt, summarise
 from callfirst.plans.running import running_totals
+from callfirst.plans.scratch import stage
+from callfirst.plans.sizing import is_small
 from callfirst.plans.skew import lookup_join
 
 PRICE = "item_price_log"
@@ -23,7 +25,9 @@ def price_percentiles(leads: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     counted together, the distinct ones are ranked in slices, and the ranks are looked up per lead.
     """
     keys, group = [*batch, "lead_id"], [*batch, "field", "level"]
-    prices = prices_by_group(leads, keys)
+    if is_small(leads):
+        return _with_windowed_percentiles(leads, batch).select(*keys, *PERCENTILE_GROUPS)
+    prices = stage(prices_by_group(leads, keys), "prices")
     counts = summarise(prices.dropna(subset=["level", PRICE]), [*group, PRICE], n="count(*)")
     ranks = running_totals(counts, group, [PRICE], ["n"]).selectExpr(
         *group, PRICE, "(n_through - (n - 1) / 2) / n_total AS percentile"
@@ -31,6 +35,13 @@ def price_percentiles(leads: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
     return percentile_columns(lookup_join(prices, ranks, [*group, PRICE], "left"), keys)
 
 
+def with_price_percentiles(leads: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """``leads`` with their ``price_percentiles``."""
+    if is_small(leads):
+        return _with_windowed_percentiles(leads, batch)
+    return leads.join(price_percentiles(leads, batch), [*batch, "lead_id"], "left")
+
+
 def prices_by_group(leads: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per lead and grouping ``field``, with the lead's ``level`` of it and its price."""
     return melt(leads, [*keys, PRICE], list(PERCENTILE_GROUPS.values()), "field", "level")
@@ -47,9 +58,12 @@ def with_request_percentiles(records: DataFrame) -> DataFrame:
 
     A request arrived as a single row, so its records fit one task and plain windows will do.
     """
+    return _with_windowed_percentiles(records, ["request_id"])
+
 
+def _with_windowed_percentiles(records: DataFrame, batch: Sequence[str]) -> DataFrame:
     def within(field: str) -> str:
-        group = f"PARTITION BY request_id, {field}"
+        group = f"PARTITION BY {', '.join([*batch, field])}"
         by_price = f"{group} ORDER BY {PRICE} NULLS LAST"
         mean_rank = f"(rank() OVER ({by_price}) + count({PRICE}) OVER ({by_price})) / 2"
         return f"IF({field} IS NULL OR {PRICE} IS NULL, NULL, {mean_rank} / count({PRICE}) OVER ({group}))"

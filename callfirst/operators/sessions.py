@@ -17,13 +17,10 @@ def sessions(leads: DataFrame, events: DataFrame, gap_hours: int = GAP_HOURS) ->
     Events within one block of ``gap_hours`` always share a visit, so each block is reduced to a
     single span first. The busiest lead then brings only a few rows per day to the ordered step.
     """
-
-    def from_blocks(history: DataFrame) -> DataFrame:
-        block = ["lead_id", floor_to("event_us", gap_hours * HOUR)]
-        spans = summarise(history, block, first_ts="min(event_ts)", last_ts="max(event_ts)", events="count(*)")
-        return merge_spans(spans, gap_hours)
-
-    return visible_history(leads, spread_if_small(events, "lead_id"), then=from_blocks)
+    history = visible_history(leads, spread_if_small(events, "lead_id"))
+    block = ["lead_id", floor_to("event_us", gap_hours * HOUR)]
+    spans = summarise(history, block, first_ts="min(event_ts)", last_ts="max(event_ts)", events="count(*)")
+    return merge_spans(spans, gap_hours)
 
 
 def merge_spans(spans: DataFrame, gap_hours: int = GAP_HOURS) -> DataFrame:

@@ -16,6 +16,7 @@ from callfirst.functions.text import array_of, literal
 from callfirst.operators.event_spec import EventSpec
 from callfirst.plans.frames import derive, summarise, union_all
 from callfirst.plans.scratch import stage
+from callfirst.plans.skew import PART, part_columns
 
 # What a tally counts. Time sorts first, which ``_relate`` relies on.
 _TIME, _TYPE, _CONTEXT, _SLOT = (f"facet = {facet}" for facet in range(4))
@@ -52,16 +53,33 @@ def ranked(condition: str, rank: str, value: str) -> str:
     return _where(condition, f"named_struct('rank', {rank}, 'value', {value})")
 
 
-def history_totals(history: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
-    """All totals of ``history``, in which each key has a single ``anchor_us``."""
+def history_totals(
+    history: DataFrame, keys: Sequence[str], spec: EventSpec, names: Sequence[str] | None = None
+) -> DataFrame:
+    """The totals behind the features ``names``, or all, of a ``history`` with one ``anchor_us`` per key."""
     # The caller's key columns step aside, since they may be named like those of a tally.
     aliases = {f"_key{i}": key for i, key in enumerate(keys)}
     history = history.withColumnsRenamed({key: alias for alias, key in aliases.items()})
-    tallies = derive(_relate(_tally(history, list(aliases), spec), [*aliases, "anchor_us"], spec), seen="n")
     counts = f"struct({', '.join(f'within{hours}' for hours in spec.window_hours)})"
     recent = {f"_type{i}": Total("max", _where(f"type_no = {i}", counts)) for i in range(len(spec.event_types))}
-    totals = lasting_totals(spec) | _decayed_totals(spec) | recent
-    return combine(tallies, list(aliases), totals).withColumnsRenamed(aliases)
+    known, needed = lasting_totals(spec) | _decayed_totals(spec) | recent, spec.totals_behind(names)
+    totals = {name: total for name, total in known.items() if name in needed}
+
+    def related(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        return derive(_relate(tallies, [*by, "anchor_us"], spec), seen="n")
+
+    whole, in_parts = list(aliases), [*aliases, *part_columns(history)]
+    tallies = _tally(history, in_parts, spec, sorted(set(map(_facet_of, totals.values()))) or [0])
+    if in_parts == whole:
+        return combine(related(tallies, whole), whole, totals).withColumnsRenamed(aliases)
+
+    # Other leads are finished in the join's partitions. The parts of a hot lead hand on their tallies instead.
+    handed_on = {"_tallies": Total("collect_list", _where(f"{PART} > 0", f"struct({', '.join(tallies.columns)})"))}
+    by_lane = derive(related(tallies, in_parts), lane=f"IF({PART} > 0, lane, 0)")
+    parts = stage(combine(by_lane, [*in_parts, "lane"], totals | handed_on), "totals")
+    merged = _merge_tallies(parts.where(f"{PART} > 0").selectExpr("inline(_tallies)"), whole, spec)
+    hot = combine(related(merged, whole), whole, totals)
+    return parts.where(f"{PART} = 0").select(*hot.columns).union(hot).withColumnsRenamed(aliases)
 
 
 def segment_totals(history: DataFrame, spec: EventSpec) -> DataFrame:
@@ -105,13 +123,19 @@ def _where(condition: str, value: str) -> str:
     return f"IF({condition}, {value}, NULL)"
 
 
-def _tally(history: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
+def _facet_of(total: Total) -> int:
+    """Which tallies a total is worked out from."""
+    marks = {1: (_TYPE, "type_no"), 2: (_CONTEXT, "context_no"), 3: (_SLOT,)}
+    return next((facet for facet, own in marks.items() if any(mark in total.value for mark in own)), 0)
+
+
+def _tally(history: DataFrame, keys: Sequence[str], spec: EventSpec, facets: Sequence[int] = range(4)) -> DataFrame:
     """Count every event once per ``facet``: under its ``block``, its two ``text`` values and its ``slot``."""
     # A block lies within one day, and is too short to hold a pause that would end a session.
     block = f"greatest({floor_to('event_us', spec.session_gap_hours * HOUR)}, {floor_to('event_us', DAY)})"
     # Unlike grouping sets, a generator keeps the partitioning by lead that the join produced.
     values = derive(
-        history.selectExpr("*", "explode(array(0, 1, 2, 3)) AS facet"),
+        history.selectExpr("*", f"explode({array_of(map(str, facets))}) AS facet"),
         block=_where(_TIME, block),
         text=f"CASE WHEN {_TYPE} THEN event_type WHEN {_CONTEXT} THEN ctx_seq END",
         slot=_where(_SLOT, "src_slot"),
@@ -134,6 +158,23 @@ def _tally(history: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFram
     )
 
 
+def _merge_tallies(tallies: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
+    """Add up the tallies that different parts of a history have of the same value."""
+    value = [*keys, "anchor_us", "facet", "block", "text", "slot"]
+    offset = f"try_divide(price_sum, prices) - min(price_min) OVER (PARTITION BY {', '.join(value)})"
+    summed = ["n", "prices", "price_sum", *(f"within{hours}" for hours in spec.window_hours)]
+    summed += [f"decay{hours}" for hours in spec.half_life_hours]
+    return summarise(
+        derive(tallies, offset=offset),
+        value,
+        **{name: f"sum({name})" for name in summed},
+        **{name: f"min({name})" for name in ("first_us", "price_min")},
+        **{name: f"max({name})" for name in ("last_us", "price_max")},
+        price_variance="try_divide(sum(prices * (price_variance + offset * offset)), sum(prices))"
+        " - pow(try_divide(sum(prices * offset), sum(prices)), 2)",
+    )
+
+
 def _relate(tallies: DataFrame, keys: Sequence[str], spec: EventSpec) -> DataFrame:
     """Place each tally in the vocabulary, and compare each block of time with the one before."""
 

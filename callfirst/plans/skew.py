@@ -1,66 +1,98 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""A many-to-one join that reads its facts once and stays balanced when one key holds a large share of them."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callfirst.functions.text import quoted
-from callfirst.plans.sizing import is_small
+from callfirst.plans.frames import derive, local_table
+from callfirst.plans.sizing import is_small, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.callfirst.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 25_000
 
 MAX_HOT_KEYS = 10_000
-"""Bounds the broadcast. Any further key holds under 0.01% of the rows and is shuffled as usual."""
+"""Bounds the broadcast. Any further key holds under 0.01% of the rows and is joined in one piece."""
+
+PART = "key_part"
+"""The column that says in which part of a hot key a row was joined, from 1. It is 0 for other keys."""
 
 _SIGHTINGS = 250
+_PARTS_PER_PARTITION = 8
+_REMEMBERED_TABLES = 32
+
+_found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``facts`` to a ``lookup`` that has few rows per key. See ``join_in_parts``."""
+    return join_in_parts(facts, lookup, on, how).drop(PART)
 
 
-def lookup_join(
+def join_in_parts(
     facts: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+    spread_by: Sequence[str] = (),
+    known_hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has one row, or a small fixed number of rows, per key.
+    """An inner or left join that has the column ``PART`` if any key had to be split.
 
-    If either side is small, Spark's own choice of join is safe. Otherwise the facts of the hottest
-    keys stay where they were read and meet a broadcast of just their lookup rows, and only the
-    other facts are shuffled. Every row is joined either way.
+    If either side is small, Spark's own choice of join is safe. Otherwise the facts of each hot key are
+    dealt into parts, by their input partition and their ``spread_by`` columns, and only its lookup rows
+    are repeated. Every row is joined either way. An aggregate by key and ``part_columns`` runs in the
+    join's own partitions, which adaptive skew handling cannot offer.
 
-    ``then`` is per-key work to do on the joined rows. It runs on the two parts separately, so the
-    shuffled part is aggregated in the join's own partitions and the hot part is pre-aggregated
-    before it moves. Adaptive skew handling cannot do this: it leaves a join alone when an
-    aggregate reuses its partitioning.
+    Hot keys are estimated from a sample, unless ``known_hot`` lists them.
     """
     on = list(on)
-    hot = [] if is_small(facts) or is_small(lookup) else hot_key_hashes(facts, on)
-    if not hot:
-        return then(facts.join(lookup, on, how))
-    is_hot = F.expr(f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})")
-    shuffled = facts.where(~is_hot).join(lookup, on, how)
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return then(shuffled).unionByName(then(in_place))
+    if is_small(facts) or is_small(lookup):
+        return facts.join(lookup, on, how)
+    most_parts = _PARTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    if known_hot is not None:
+        listed = known_hot.distinct().orderBy(*on).limit(MAX_HOT_KEYS)
+        hot = listed.selectExpr(f"{_key_hash(on)} AS _hash", f"{most_parts} AS _parts")
+    elif estimated := hot_keys(facts, on):
+        hot = local_table(facts.sparkSession, estimated, "_hash long, _parts long")
+    else:
+        return facts.join(lookup, on, how)
+
+    def with_part(rows: DataFrame, part: str) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.expr(f"{_key_hash(on)} = _hash"), "left")
+        limited = derive(marked, _parts=f"int(IF(_parts > {most_parts}, {most_parts}, _parts))")
+        return derive(limited, **{PART: part}).drop("_hash", "_parts")
+
+    # Neither ingredient depends on the order of rows, so a task that is run again deals them alike.
+    salt = f"hash({', '.join(['spark_partition_id()', *map(quoted, spread_by)])})"
+    dealt = with_part(facts, f"nvl(1 + pmod({salt}, _parts), 0)")
+    repeated = with_part(lookup, "explode(nvl(sequence(1, _parts), array(0)))")
+    return dealt.join(repeated, [*on, PART], how)
+
+
+def part_columns(joined: DataFrame) -> list[str]:
+    """What to group the result of ``join_in_parts`` by besides its key, so that no row has to move."""
+    return [PART] if PART in joined.columns else []
 
 
-def hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, with more than about ``spark.callfirst.hotKeyRows`` rows.
+def hot_keys(facts: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each key, null included, with over ``spark.callfirst.hotKeyRows`` rows, and the parts it needs.
 
-    Frequencies are estimated from a sample. They only decide which way a key's rows travel, so an
-    error here can cost time but cannot change a result.
+    A table's keys are sampled once and the answer is remembered. It only decides which way rows
+    travel, so one that is wrong or out of date can cost time but cannot change a result.
     """
     hot_rows = int(facts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SIGHTINGS / hot_rows)
-    counts = (
-        facts.select(*map(quoted, on))
-        .sample(fraction, seed=0)
-        .groupBy(F.expr(_key_hash(on)).alias("hash"))
-        .count()
-    )
-    hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.hash for row in hottest.limit(MAX_HOT_KEYS).collect()]
+    keys = facts.select(*map(quoted, on))
+    if (remembered := _found.get(table := (keys.semanticHash(), hot_rows))) is not None:
+        return remembered
+    sightings = min(hot_rows, _SIGHTINGS)
+    counts = keys.sample(sightings / hot_rows, seed=0).groupBy(F.expr(_key_hash(on))).count()
+    hottest = counts.where(F.col("count") > sightings).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    if len(_found) >= _REMEMBERED_TABLES:
+        _found.clear()
+    return _found.setdefault(table, [(key_hash, math.ceil(count / sightings)) for key_hash, count in hottest])
 
 
 def _key_hash(on: Sequence[str]) -> str:

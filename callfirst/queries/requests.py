@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfirst.jobs.requests import align_requests, screen_records, screen_requests
+from callfirst.jobs.requests import align_requests, parsed_requests, screen_records, screen_requests
 from callfirst.operators.as_of import with_event_features_as_of
 from callfirst.operators.percentiles import PERCENTILE_GROUPS, PRICE, price_percentiles, with_request_percentiles
 from callfirst.plans.scratch import new_folder, stage
 from callfirst.plans.skew import lookup_join
 from callfirst.queries.layout import LEAD_VALUES
-from callfirst.sources.requests import LEAD_INPUTS, parse_requests, record_fields, typed_records
+from callfirst.sources.requests import LEAD_INPUTS, record_fields, typed_records
 from callfirst.sources.tables import DataFolder
 
 _RECORD = ("request_id", "position", "lead_id")
@@ -28,7 +28,7 @@ def validate_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that was sent, with its JSON kind and value."""
-    return record_fields(parse_requests(DataFolder(spark, data_dir).requests))
+    return record_fields(parsed_requests(spark, DataFolder(spark, data_dir).path("score_requests")))
 
 
 def align_request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def align_request_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event features of the valid requests' records, each as of its own assignment time."""
     data = DataFolder(spark, data_dir)
-    records = typed_records(parse_requests(data.requests), LEAD_INPUTS.only([])).drop("received_ts")
+    parsed = parsed_requests(spark, data.path("score_requests"))
+    records = typed_records(parsed, LEAD_INPUTS.only([])).drop("received_ts")
     decays = ["ev_decay_sum_24h", "ev_decay_sum_168h"]
     names = ["ev_cnt", "ev_has_1d", "ev_last_hours", *decays, "n_sessions", "last_ctx_seq"]
     return with_event_features_as_of(stage(records, "records"), data.events, names=names)
@@ -50,7 +51,7 @@ def percentile_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price percentiles taken within a request, beside those taken over the whole test table."""
     data = DataFolder(spark, data_dir)
     inputs = LEAD_INPUTS.only([PRICE, *PERCENTILE_GROUPS.values()])
-    records = with_request_percentiles(typed_records(parse_requests(data.requests), inputs))
+    records = with_request_percentiles(typed_records(parsed_requests(spark, data.path("score_requests")), inputs))
 
     def named(rows: DataFrame, keys: tuple[str, ...], scope: str) -> DataFrame:
         return rows.selectExpr(*keys, *(f"price_pct_in_{by} AS {scope}_{by}_pct" for by in ("segment", "region")))

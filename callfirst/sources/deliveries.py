@@ -1,4 +1,4 @@
-"""CSV files as partners deliver them: one file's text per row, each file with its own header.
+"""CSV files as partners deliver them: each file with its own header, as one row of text or a row per line.
 
 Files differ in the order and choice of their columns, which Spark's CSV reader cannot follow. Here
 each header is resolved once per file, and its lines are then typed by column name.
@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from callfirst.functions.text import array_of, csv_fields, literal, looks_integer, to_number, to_text, to_type
 from callfirst.plans.frames import computed_once, derive, summarise
+from callfirst.plans.scratch import stage
 from callfirst.plans.sizing import spread_if_small
 from callfirst.schema import EVENT_SCHEMA, LABELLED_LEAD_SCHEMA, LINEAGE_COLUMNS
 
@@ -34,7 +35,7 @@ def event_lines(files: DataFrame) -> DataFrame:
 
 def good_rows(lines: DataFrame) -> DataFrame:
     """The usable ones of ``typed_lines``, with their values and lineage."""
-    return lines.where("status = 'ok'").drop("status", "line")
+    return lines.where("status = 'ok'").drop("status", "line", "verdict")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -54,13 +55,8 @@ def typed_lines(files: DataFrame, schema: StructType, rules: Mapping[str, str])
     def positions(names: Sequence[str]) -> str:
         return f"transform({array_of(map(literal, names))}, name -> int(array_position(header, name)) - 1)"
 
-    located = derive(
-        _with_header(files),
-        width="size(header)",
-        number_at=positions(numbers),
-        other_at=positions([field.name for field in others]),
-    )
-    values = _lines(located).where("line_no > 1").selectExpr(
+    lines = _lines(files, number_at=positions(numbers), other_at=positions([field.name for field in others]))
+    values = lines.where("line_no > 1").selectExpr(
         *LINEAGE_COLUMNS,
         "line",
         "fields IS NULL AS is_misshapen",
@@ -83,7 +79,7 @@ def infer_column_types(files: DataFrame, group: Sequence[str] = ()) -> DataFrame
     A single stray word makes a column ``string``, which is how a numeric feature would silently
     turn into a category if files were read without a schema.
     """
-    lines = _lines(derive(_with_header(files), width="size(header)")).where("fields IS NOT NULL")
+    lines = _lines(files).where("fields IS NOT NULL")
     cells = lines.selectExpr(
         *group,
         "line_no = 1 AS is_header",
@@ -108,14 +104,35 @@ def infer_column_types(files: DataFrame, group: Sequence[str] = ()) -> DataFrame
     return derive(counts, inferred_type=inferred)
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    delivered = spread_if_small(files.where("content <> ''"))
-    first_lines = derive(delivered, first_line=f"split(content, {_LINE_END}, 2)[0]")
-    return first_lines.selectExpr("*", f"{computed_once(csv_fields('first_line'))} AS header")
+def with_reading_order(files: DataFrame) -> DataFrame:
+    """Note the order of files that come line by line. This must be done before their rows are shuffled."""
+    is_unordered = "block" in files.columns and "read_no" not in files.columns
+    return derive(files, read_no="monotonically_increasing_id()") if is_unordered else files
+
 
+def _lines(files: DataFrame, **per_file: str) -> DataFrame:
+    """The non-empty lines, numbered from 1, with their file's ``header`` and what ``per_file`` makes of it.
 
-def _lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines, numbered from 1. ``fields`` is null unless there are ``width`` of them."""
-    lines = files.selectExpr("*", f"posexplode(split(content, {_LINE_END})) AS (offset, line)").where("line <> ''")
-    split = lines.selectExpr("*", "offset + 1 AS line_no", f"{computed_once(csv_fields('line'))} AS found")
-    return derive(split, fields="IF(size(found) = width, found, NULL)")
+    ``fields`` is null unless a line has as many as its header.
+    """
+
+    def with_header(rows: DataFrame, first_line: str) -> DataFrame:
+        heads = derive(rows, first_line=first_line)
+        return derive(heads.selectExpr("*", f"{computed_once(csv_fields('first_line'))} AS header"), **per_file)
+
+    if "content" in files.columns:
+        delivered = with_header(spread_if_small(files.where("content <> ''")), f"split(content, {_LINE_END}, 2)[0]")
+        lines = delivered.selectExpr("*", f"posexplode(split(content, {_LINE_END})) AS (offset, line)")
+    else:
+        # Lines stay in the blocks that they were read in. Each block is told its file's header and its own offset.
+        read = stage(with_reading_order(files), "delivered-lines")
+        sizes = summarise(read, ["file_id", "block"], first_no="min(read_no)", n="count(*)")
+        blocks = stage(derive(sizes, before="sum(n) OVER (PARTITION BY file_id ORDER BY block) - n"), "blocks")
+        firsts = read.where("block = 0").join(blocks.where("block = 0").selectExpr("first_no AS read_no"), "read_no")
+        headers = with_header(firsts, "line").select("file_id", "header", *per_file)
+        placed = read.join(stage(blocks.join(headers, "file_id"), "headers"), ["file_id", "block"])
+        lines = derive(placed, offset="before + read_no - first_no")
+    split = lines.where("line <> ''").selectExpr(
+        "*", "int(offset + 1) AS line_no", f"{computed_once(csv_fields('line'))} AS found"
+    )
+    return derive(split, fields="IF(size(found) = size(header), found, NULL)")

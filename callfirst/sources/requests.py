@@ -7,9 +7,16 @@ schema. A request is one input row, so whatever concerns it as a whole needs no
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from callfirst.functions.json_values import kind_of, number_of, parse_document, string_of
+from pyspark.sql import DataFrame, SparkSession
+
+from callfirst.functions.json_values import (
+    kind_of,
+    number_of,
+    parse_document,
+    string_of,
+    with_numbers_as_strings,
+    within_parser_limits,
+)
 from callfirst.functions.text import array_of, literal, quoted, to_time
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import computed_once, derive, summarise
@@ -20,6 +27,8 @@ LEAD_INPUTS = FeatureList(CONTEXT_COLUMNS + NUMERIC_COLUMNS, CONTEXT_COLUMNS)
 
 RESPONSE_SCHEMA = "request_id bigint, predictions array<struct<lead_id: string, conversion_probability: double>>"
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _RECORD_IDENTITY = (
     "request_id",
     "received_ts",
@@ -29,18 +38,30 @@ _RECORD_IDENTITY = (
 )
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys win, as in most JSON readers. Request jobs call this first."""
+    spark.conf.set(_REPEATED_KEYS_SETTING, "true")
+
+
 def parse_requests(requests: DataFrame, handled: DataFrame | None = None) -> DataFrame:
     """Parse each request and check it as a whole, adding ``status`` and ``n_records``.
 
-    Redelivered copies count once, and requests whose id is in ``handled`` not at all. The other
-    functions of this module take the result. This one lets the session's variants have repeated
-    keys, of which the last wins, as it does in most JSON readers.
+    Redelivered copies count once, and requests whose id is in ``handled`` not at all. A body that the
+    parser refuses is tried again without its oversized extra fields. The other functions of this module
+    take the result.
     """
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if requests.sparkSession.conf.get(_REPEATED_KEYS_SETTING).lower() != "true":
+        raise ValueError(f"Set {_REPEATED_KEYS_SETTING} to true, or a repeated key would spoil its request.")
     fresh = spread_if_small(requests.select(*REQUEST_SCHEMA.names), "request_id").dropDuplicates(["request_id"])
     if handled is not None:
         fresh = fresh.join(handled, "request_id", "left_anti")
-    parsed = fresh.selectExpr("*", f"{computed_once(parse_document('body'))} AS document")
+    trimmed = within_parser_limits("body", spared=["lead_id", "assignment_ts", *LEAD_INPUTS.categorical])
+    second_try = f"IF(readable = body, first_try, {parse_document('readable')})"
+    parsed = (
+        fresh.selectExpr("*", f"{computed_once(parse_document('body'))} AS first_try")
+        .selectExpr("*", f"{computed_once(f'IF(first_try IS NULL, {trimmed}, body)')} AS readable")
+        .selectExpr(*fresh.columns, "readable", f"{computed_once(second_try)} AS document")
+    )
     identity = f"struct({string_of('r.lead_id')} AS lead_id, {string_of('r.assignment_ts')} AS time)"
     identities = f"transform({_records(['lead_id', 'assignment_ts'])}, r -> IF(r IS NULL, NULL, {identity}))"
     status = f"""
@@ -61,7 +82,7 @@ def verdicts(parsed: DataFrame) -> DataFrame:
 
 def record_verdicts(parsed: DataFrame) -> DataFrame:
     """A ``status`` for every element of every records array, to show what spoils a request."""
-    texts = "IF(identities IS NULL, NULL, from_json(body, 'records array<string>').records)"
+    texts = "IF(identities IS NULL, NULL, from_json(readable, 'records array<string>').records)"
     elements = derive(parsed, texts=texts).selectExpr(
         "request_id", "posexplode(arrays_zip(identities, texts)) AS (position, r)"
     )
@@ -94,8 +115,7 @@ def typed_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> DataF
     A number is null unless it is a JSON number or a string that spells one. A category that is no
     string becomes its JSON text. What was not sent is null.
     """
-    columns = (f"{_sent_value(name, inputs)} AS {quoted(name)}" for name in inputs.names)
-    return _one_row_per_record(parsed, inputs, booleans=False).selectExpr(*_RECORD_IDENTITY, *columns)
+    return records_of(unpack_requests(parsed, inputs, aligned=False), inputs)
 
 
 def aligned_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> DataFrame:
@@ -104,31 +124,40 @@ def aligned_records(parsed: DataFrame, inputs: FeatureList = LEAD_INPUTS) -> Dat
     A field that no record of a request has is an absent column, and becomes 0 or ``missing``. One that
     only some records lack stays null in those. Booleans count as 1 and 0.
     """
-    columns = (
-        f"IF(absent[{i}], {inputs.filler(name)}, {_sent_value(name, inputs)}) AS {quoted(name)}"
-        for i, name in enumerate(inputs.names)
-    )
-    return _one_row_per_record(parsed, inputs, booleans=True).selectExpr(*_RECORD_IDENTITY, *columns)
+    return records_of(unpack_requests(parsed, inputs, aligned=True), inputs)
 
 
-def _one_row_per_record(parsed: DataFrame, inputs: FeatureList, booleans: bool) -> DataFrame:
-    """Each record as ``r``, with its identity, numbers and texts, and its request's ``absent`` inputs.
+def unpack_requests(parsed: DataFrame, inputs: FeatureList, aligned: bool) -> DataFrame:
+    """Each request's verdict with its records' values if it is valid, or else its body.
 
-    The values are converted in loops over arrays, which keeps the plan small for any number of inputs.
+    Once this is stored, ``verdicts`` and ``records_of`` need not parse again. The values are converted in
+    loops over arrays, which keeps the plan small for any number of inputs.
     """
     names = [*inputs.names, "lead_id"]
     values = array_of(f"r.{quoted(name)}" for name in names)
-    sent = computed_once(f"transform({_records(names)}, r -> {values})")
+    sent = computed_once(f"IF(status = 'ok', transform({_records(names)}, r -> {values}), NULL)")
     numeric = array_of((str(names.index(name)) for name in inputs.numeric), "INT")
     # Variants normalise numbers, so the text of a category such as 3.0 is read from the body.
+    as_text = with_numbers_as_strings("IF(status = 'ok', readable, NULL)", inputs.categorical)
     text_schema = literal(f"records {_records_type(inputs.categorical, 'string')}")
     per_request = derive(
-        parsed.where("status = 'ok'").selectExpr("*", f"{sent} AS sent"),
-        absent="transform(get(sent, 0), (value, i) -> forall(sent, r -> r[i] IS NULL))",
-        numbers=f"transform(sent, r -> transform({numeric}, i -> {number_of('r[i]', booleans)}))",
-        texts=f"from_json(body, {text_schema}).records" if inputs.categorical else "array()",
+        parsed.selectExpr("*", f"{sent} AS sent"),
+        body="IF(status = 'ok', NULL, body)",
+        absent=f"transform(get(sent, 0), (value, i) -> {aligned} AND forall(sent, r -> r[i] IS NULL))",
+        numbers=f"transform(sent, r -> transform({numeric}, i -> {number_of('r[i]', booleans=aligned)}))",
+        texts=f"from_json({as_text}, {text_schema}).records" if inputs.categorical else array_of([], "STRING"),
+    )
+    return per_request.select(*verdicts(parsed).columns, "identities", "absent", "numbers", "texts")
+
+
+def records_of(unpacked: DataFrame, inputs: FeatureList) -> DataFrame:
+    """One lead row per record of the valid ones of the ``unpacked`` requests."""
+    records = "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)"
+    columns = (
+        f"IF(absent[{i}], {inputs.filler(name)}, {_sent_value(name, inputs)}) AS {quoted(name)}"
+        for i, name in enumerate(inputs.names)
     )
-    return per_request.selectExpr("*", "posexplode(arrays_zip(identities, numbers, texts)) AS (position, r)")
+    return unpacked.where("status = 'ok'").selectExpr("*", records).selectExpr(*_RECORD_IDENTITY, *columns)
 
 
 def _sent_value(name: str, inputs: FeatureList) -> str:

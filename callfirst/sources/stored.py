@@ -1,65 +1,80 @@
 """Tables that jobs change step by step, kept as plain folders of Parquet or JSON.
 
-Every change is an ordinary Spark write to a new numbered subfolder, and counts once its
-``_SUCCESS`` file exists. A job that dies half way thus leaves the table as it was. A change may
-carry a label, such as a micro-batch id, and a label that was already written is skipped, which makes
-replays harmless. Nothing is overwritten or removed. One job at a time may write to a table.
+Every change is an ordinary Spark write to a new numbered subfolder, and counts once its ``_COMMITTED``
+file exists. A job that dies half way thus leaves the table as it was. A change may carry a label, such
+as a micro-batch id, and a label that was already written is skipped, which makes replays harmless.
+Nothing is overwritten or removed. One job at a time may write to a table.
+
+A table with a key is partitioned into hash buckets, so that a small change reads and compacts only the
+buckets that it touches. Each change notes which folders every bucket then consists of.
 """
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callfirst.filesystem import matching
+from callfirst.filesystem import matching, read_json, write_bytes, write_json
+from callfirst.plans.buckets import BUCKET, bucket_count, in_buckets, touched_buckets
 from callfirst.plans.frames import derive
 from callfirst.plans.scratch import stage
 
 MAX_PATCHES = 16
-"""After this many upserts, the next one writes the whole table anew, which keeps reads cheap."""
+"""After this many upserts to a bucket, the next change writes that bucket anew, which keeps reads cheap."""
 
 _FOLDER = "[0-9]*-{full,part}-"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``. With a ``key`` it takes upserts; without one it only grows."""
+    """A table at ``path``. With a ``key`` it takes upserts; without one it only grows.
+
+    Rows are bucketed by their key, or by the columns ``bucket_by`` if the key determines those.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     format: str = "parquet"
+    bucket_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any change has been completed."""
         return bool(self._finished())
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a ``schema``, a table that does not exist yet reads as empty."""
-        live = self._live()
-        if not live and schema is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        if not self.key or len(live) <= 1:
-            return self.spark.read.load(live, self.format, schema)
-        base, patches = (self.spark.read.load(folders, self.format, schema) for folders in (live[:1], live[1:]))
-        if len(live) > 2:
-            numbered = derive(patches, _change="element_at(split(_metadata.file_path, '/'), -2)")
-            newest = derive(numbered, _newest=f"max(_change) OVER (PARTITION BY {', '.join(self.key)})")
-            patches = newest.where("_change = _newest").drop("_change", "_newest")
-        return self._matched(base, patches, "left_anti").unionByName(patches)
+    def read(self, schema: StructType | str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that share a bucket with a row of ``near``.
+
+        Given a ``schema``, a table that does not exist yet reads as empty.
+        """
+        if (layout := self._layout()) is None:
+            if schema is None:
+                raise FileNotFoundError(f"No table has been written to {self.path}")
+            return self.spark.read.load([], self.format, schema)
+        count = len(layout["buckets"])
+        buckets = range(count) if near is None else touched_buckets(near, layout["bucket_by"], count)
+        return self._read(layout, buckets, schema or StructType.fromJson(layout["schema"]))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full", label)
+        if not (label and self._finished(label)):
+            self._write(rows, f"full-{label}", self._new_layout())
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``. If the table has a key, they replace all stored rows with the same key."""
-        if self.key and len(self._live()) > MAX_PATCHES:
-            self.replace(self._matched(self.read(rows.schema), rows, "left_anti").unionByName(rows), label)
-        else:
-            self._write(rows, "part", label)
+        if label and self._finished(label):
+            return
+        layout = self._layout() or self._new_layout()
+        crowded = [n for n, folders in enumerate(layout["buckets"]) if self.key and len(folders) > MAX_PATCHES]
+        if crowded:
+            rows = _matched(self._read(layout, crowded, rows.schema), rows, self.key, "left_anti").unionByName(rows)
+            for bucket in crowded:
+                layout["buckets"][bucket] = []
+        self._write(rows, f"part-{label}", layout)
 
     def merge(self, update: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes of ``update`` and the stored rows that have the same keys."""
@@ -67,30 +82,67 @@ class StoredTable:
             return
         if self.exists():
             update = stage(update, "update")
-            update = combine(self._matched(self.read(update.schema), update, "left_semi").unionByName(update))
+            stored = _matched(self.read(update.schema, near=update), update, self.key, "left_semi")
+            update = combine(stored.unionByName(update))
         self.add(update, label)
 
     def superseded(self) -> list[str]:
-        """The folders that reads no longer need, for a retention policy to expire."""
-        return self._finished()[: -len(self._live())]
-
-    def _matched(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        # Structs are equal also where members are null.
-        key = f"struct({', '.join(self.key)})"
-        return derive(rows, _key=key).join(other.selectExpr(f"{key} AS _key").distinct(), "_key", how).drop("_key")
+        """The bucket folders that reads no longer need, for a retention policy to expire."""
+        layout = self._layout() or self._new_layout()
+        written = (self._folders(basename(change), layout).values() for change in self._finished()[:-1])
+        unused = set(itertools.chain(*written)).difference(*layout["buckets"])
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _read(self, layout: dict, buckets: Iterable[int], schema: StructType | str) -> DataFrame:
+        key, histories = layout["key"], [layout["buckets"][bucket] for bucket in buckets]
+
+        def load(changes: slice) -> DataFrame:
+            paths = [f"{self.path}/{folder}" for folders in histories for folder in folders[changes]]
+            return self.spark.read.load(paths, self.format, schema)
+
+        most_changes = max(map(len, histories), default=0)
+        if not key or most_changes <= 1:
+            return load(slice(None))
+        base, patches = load(slice(1)), load(slice(1, None))
+        if most_changes > 2:
+            numbered = derive(patches, _change="element_at(split(_metadata.file_path, '/'), -3)")
+            newest = derive(numbered, _newest=f"max(_change) OVER (PARTITION BY {', '.join(key)})")
+            patches = newest.where("_change = _newest").drop("_change", "_newest")
+        return _matched(base, patches, key, "left_anti").unionByName(patches)
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if label and self._finished(label):
-            return
+    def _write(self, rows: DataFrame, name: str, layout: dict) -> None:
         # Unfinished folders keep their numbers, so that a retry never writes into one.
         taken = matching(self.spark, f"{self.path}/{_FOLDER}*")
-        number = int(basename(taken[-1]).split("-")[0]) + 1 if taken else 0
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{number:010d}-{kind}-{label}", self.format)
+        change = f"{int(basename(taken[-1]).split('-')[0]) + 1 if taken else 0:010d}-{name}"
+        if layout["key"]:
+            writer = in_buckets(rows, layout["bucket_by"], len(layout["buckets"])).write.partitionBy(BUCKET)
+        else:
+            writer = rows.write
+        writer.save(f"{self.path}/{change}", self.format)
+        for bucket, folder in self._folders(change, layout).items():
+            layout["buckets"][bucket].append(folder)
+        write_json(self.spark, f"{self.path}/{change}/_layout.json", layout | {"schema": rows.schema.jsonValue()})
+        write_bytes(self.spark, f"{self.path}/{change}/_COMMITTED", b"")
+
+    def _folders(self, change: str, layout: dict) -> dict[int, str]:
+        """Where a change put the rows of each bucket."""
+        if not layout["key"]:
+            return {0: change}
+        names = map(basename, matching(self.spark, f"{self.path}/{change}/{BUCKET}=*"))
+        return {int(name.partition("=")[2]): f"{change}/{name}" for name in names}
 
     def _finished(self, label: str = "*") -> list[str]:
-        return [dirname(mark) for mark in matching(self.spark, f"{self.path}/{_FOLDER}{label}/_SUCCESS")]
+        return [dirname(mark) for mark in matching(self.spark, f"{self.path}/{_FOLDER}{label}/_COMMITTED")]
+
+    def _layout(self) -> dict | None:
+        changes = self._finished()
+        return read_json(self.spark, f"{changes[-1]}/_layout.json") if changes else None
+
+    def _new_layout(self) -> dict:
+        buckets = [[] for _ in range(bucket_count(self.spark) if self.key else 1)]
+        return {"key": list(self.key), "bucket_by": list(self.bucket_by or self.key), "buckets": buckets}
+
 
-    def _live(self) -> list[str]:
-        folders = self._finished()
-        return folders[max((i for i, folder in enumerate(folders) if "-full-" in basename(folder)), default=0) :]
+def _matched(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    same_key = F.expr(" AND ".join(f"{name} <=> _other_{name}" for name in key))
+    return rows.join(other.selectExpr(*(f"{name} AS _other_{name}" for name in key)).distinct(), same_key, how)

@@ -15,15 +15,17 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Str
 
 from callfirst.functions.text import quoted, to_label, to_number, to_text
 from callfirst.operators.columns import require_columns
-from callfirst.plans.frames import summarise
+from callfirst.plans.frames import derive, summarise
 from callfirst.schema import (
     BOOKKEEPING_COLUMNS,
     DELIVERY_SCHEMA,
     EVENT_SCHEMA,
     LABELLED_LEAD_SCHEMA,
     LEAD_SCHEMA,
+    LINEAGE_COLUMNS,
     REQUEST_SCHEMA,
 )
+from callfirst.sources.deliveries import good_rows, with_reading_order
 from callfirst.sources.stored import StoredTable
 
 _CATALOG_PREFIX = "table:"
@@ -39,7 +41,7 @@ def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
     absent ones stay absent, since scoring treats them differently from null ones. Given ``columns``,
     the table must have those, and no others are read.
     """
-    stored = _read_raw(spark, path, key=["lead_id"])
+    stored = _read_raw(spark, path)
     require_columns(stored, columns or ["lead_id", "assignment_ts"], f"The leads in {path}")
     wanted = columns or [name for name in stored.columns if name not in BOOKKEEPING_COLUMNS]
     return _typed(stored, path, wanted, LABELLED_LEAD_SCHEMA)
@@ -47,7 +49,7 @@ def read_leads(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The event log, from Parquet or from CSV with a header."""
-    stored = _read_raw(spark, path, key=["file_id", "line_no"])
+    stored = _read_raw(spark, path)
     require_columns(stored, EVENT_SCHEMA.names, f"The events in {path}")
     return _typed(stored, path, EVENT_SCHEMA.names, EVENT_SCHEMA)
 
@@ -59,16 +61,23 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered CSV files, from a table of their texts or from the files themselves."""
-    return load_documents(spark.read, path, DELIVERY_SCHEMA)
+    return with_reading_order(load_documents(spark.read, path, DELIVERY_SCHEMA))
 
 
 def load_documents(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
-    """Rows of an id, an arrival time and a text. A text file's id is the hash of its path."""
-    if not (_CSV_PATH.search(path) or _JSON_PATH.search(path)):
-        return reader.schema(schema).parquet(path)
-    files = reader.text(path, wholetext=True)
-    values = "xxhash64(_metadata.file_path)", "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)", "value"
-    return files.selectExpr(*values).toDF(*schema.names)
+    """Rows of an id, an arrival time and a text. A text file's id is the hash of its path.
+
+    A CSV file may be of any size, so in place of its text it gives a row per ``line``, with the offset
+    of the ``block`` that a task read it in.
+    """
+    identity = "xxhash64(_metadata.file_path)", "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ)"
+    if _CSV_PATH.search(path):
+        line = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
+        lines = reader.text(path, lineSep="\n").selectExpr(*identity, "_metadata.file_block_start", line)
+        return lines.toDF(*schema.names[:2], "block", "line")
+    if _JSON_PATH.search(path):
+        return reader.text(path, wholetext=True).selectExpr(*identity, "value").toDF(*schema.names)
+    return reader.schema(schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -77,13 +86,20 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _read_raw(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
+def write_by_verdict(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with a ``status`` in one pass, under verdict=accepted or verdict=quarantined."""
+    return write_table(derive(rows, verdict="IF(status = 'ok', 'accepted', 'quarantined')"), path, ["verdict"])
+
+
+def _read_raw(spark: SparkSession, path: str) -> DataFrame:
     if path.startswith(_CATALOG_PREFIX):
         return spark.table(path.removeprefix(_CATALOG_PREFIX))
     if _CSV_PATH.search(path):
         return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    changing = StoredTable(spark, path, key)
-    return changing.read() if changing.exists() else spark.read.parquet(path)
+    if (changing := StoredTable(spark, path)).exists():
+        return changing.read()
+    stored = spark.read.parquet(path)
+    return good_rows(stored) if {"verdict", "status", *LINEAGE_COLUMNS} <= set(stored.columns) else stored
 
 
 def _typed(stored: DataFrame, path: str, columns: Sequence[str], schema: StructType) -> DataFrame:

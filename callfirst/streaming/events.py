@@ -1,16 +1,18 @@
 """Streams of events: into the log, into each lead's features, and into each lead's visits."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from callfirst.operators.event_features import activity_totals, merge_activity_totals
 from callfirst.operators.event_spec import DEFAULT_SPEC
 from callfirst.operators.sessions import merge_spans, sessions
+from callfirst.plans.buckets import KeyedLookup
+from callfirst.plans.parallel import run_together
+from callfirst.plans.scratch import stage
 from callfirst.schema import DELIVERY_SCHEMA, EVENT_SCHEMA
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import read_leads
-from callfirst.streaming.runner import FILES_PER_BATCH, run_batches, start, stream_documents, stream_rows, wait_for
+from callfirst.streaming.runner import FILES_PER_BATCH, run_batches, stream_documents, stream_rows
 
 _ANCHOR = ["lead_id", "assignment_ts"]
 
@@ -33,17 +35,16 @@ def stream_event_log(
 ) -> DataFrame:
     """Append the good lines of arriving event files to the table events, and the rest to quarantine.
 
-    Spark's file sink makes both exactly-once, and the batch jobs can read the log as it is.
+    Each line is parsed once and appended exactly once, and the batch jobs can read the log as it is.
     """
-    lines = event_lines(stream_documents(spark, files, DELIVERY_SCHEMA, files_per_batch))
-    good = good_rows(lines)
+    log, quarantine = StoredTable(spark, f"{output}/events"), StoredTable(spark, f"{output}/quarantine")
 
-    def append(rows: DataFrame, name: str) -> StreamingQuery:
-        writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-        return start(writer, f"{output}/checkpoint/{name}", follow)
+    def apply(batch: DataFrame, label: str) -> None:
+        lines = stage(event_lines(batch), "lines")
+        run_together(spark, lambda: log.add(good_rows(lines), label), lambda: quarantine.add(bad_lines(lines), label))
 
-    wait_for(append(good, "events"), append(bad_lines(lines), "quarantine"))
-    return spark.read.schema(good.schema).parquet(f"{output}/events")
+    run_batches(stream_documents(spark, files, DELIVERY_SCHEMA, files_per_batch), output, apply, follow)
+    return log.read(None if log.exists() else EVENT_SCHEMA)
 
 
 def stream_features(
@@ -58,14 +59,14 @@ def stream_features(
 
     A micro-batch is reduced to one row of totals per lead, which is merged into the stored one.
     """
-    anchors = read_leads(spark, leads, _ANCHOR)
+    anchors = KeyedLookup(read_leads(spark, leads, _ANCHOR), "lead_id")
     table = StoredTable(spark, f"{output}/features", key=["lead_id"])
 
     def finished(totals: DataFrame) -> DataFrame:
         return DEFAULT_SPEC.finish(totals, totals.columns, _LIVE_FEATURES)
 
     def apply(batch: DataFrame, label: str) -> None:
-        update = finished(activity_totals(anchors, batch))
+        update = finished(activity_totals(anchors.near(batch), batch))
         table.merge(update, lambda parts: finished(merge_activity_totals(parts)), label)
 
     run_batches(stream_rows(spark, events, EVENT_SCHEMA, files_per_batch), output, apply, follow)
@@ -84,8 +85,12 @@ def stream_sessions(
 
     A lead's visits are replaced as a whole, so none that has been merged into another is left behind.
     """
-    anchors = read_leads(spark, leads, _ANCHOR)
+    anchors = KeyedLookup(read_leads(spark, leads, _ANCHOR), "lead_id")
     table = StoredTable(spark, f"{output}/sessions", key=["lead_id"])
+
+    def apply(batch: DataFrame, label: str) -> None:
+        table.merge(sessions(anchors.near(batch), batch), merge_spans, label)
+
     stream = stream_rows(spark, events, EVENT_SCHEMA, files_per_batch).select("lead_id", "event_ts")
-    run_batches(stream, output, lambda batch, label: table.merge(sessions(anchors, batch), merge_spans, label), follow)
+    run_batches(stream, output, apply, follow)
     return table.read(_SESSION_SCHEMA)

@@ -25,13 +25,13 @@ def stream_quality(
     AP cannot be added up over batches, but the counts per distinct score can. Those are stored, and
     only the dates that a micro-batch touches are rated again.
     """
-    steps = StoredTable(spark, f"{output}/steps", key=[DATE, "score"])
+    steps = StoredTable(spark, f"{output}/steps", key=[DATE, "score"], bucket_by=[DATE])
     quality = StoredTable(spark, f"{output}/quality", key=[DATE])
 
     def apply(batch: DataFrame, label: str) -> None:
         counted = score_steps(batch, [DATE], score)
         steps.merge(counted, lambda parts: merge_steps(parts, [DATE]), label)
-        touched = steps.read(counted.schema).where(on_dates(assignment_dates(batch)))
+        touched = steps.read(counted.schema, near=batch).where(on_dates(assignment_dates(batch)))
         quality.add(derive(average_precision(touched, [DATE]), target_rate="positives / leads"), label)
 
     stream = stream_rows(spark, leads, LABELLED_LEAD_SCHEMA, files_per_batch).select(DATE, TARGET, score)

@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
+        .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Clocks in this zone change within the test dates, which no result may depend on.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -1,5 +1,7 @@
 """Jobs that build on earlier runs end up the same however their input is cut, repeated or interrupted."""
 
+from datetime import datetime
+
 import pytest
 
 from callfirst.jobs.features import refresh_event_features
@@ -7,14 +9,14 @@ from callfirst.jobs.ingest import ingest_events, upsert_leads
 from callfirst.operators.profiling import events_by_day_and_type
 from callfirst.queries import deliveries_sql, requests_sql, streams_sql
 from callfirst.queries.layout import WHOLE_LEAD
-from callfirst.schema import LABELLED_LEAD_SCHEMA
+from callfirst.schema import EVENT_SCHEMA, LABELLED_LEAD_SCHEMA
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import DataFolder, read_events, read_leads
 from callfirst.streaming.events import stream_event_log, stream_features, stream_sessions
 from callfirst.streaming.quality import stream_quality
 from callfirst.streaming.requests import stream_latest_records
 from tests.arrivals import Inbox, run_with_a_stop
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, run_sql, write_parquet
 
 
 def assert_holds(result, data_dir, sql):
@@ -49,6 +51,22 @@ def test_refreshing_equals_a_rebuild_and_rewrites_only_affected_leads(spark, awk
     assert 0 < spark.read.parquet(str(changes[1])).count() < spark.read.parquet(str(changes[0])).count()
 
 
+def test_refreshing_follows_new_moved_and_removed_leads(spark, tmp_path):
+    logged = [{"lead_id": lead, "event_ts": datetime(2025, 1, 1), "event_type": "x"} for lead in ("moved", "new")]
+    events = write_parquet(tmp_path / "events.parquet", logged, EVENT_SCHEMA)
+    late = "".join(f"{lead},2025-01-05 00:00:00,x\n" for lead in ("same", "moved", "new"))
+    (tmp_path / "late.csv").write_text(f"lead_id,event_ts,event_type\n{late}")
+
+    def refreshed(version, **days):
+        rows = [{"lead_id": lead, "assignment_ts": datetime(2025, 1, day)} for lead, day in days.items()]
+        leads = write_parquet(tmp_path / f"{version}.parquet", rows, LABELLED_LEAD_SCHEMA)
+        table = refresh_event_features(spark, leads, events, f"{tmp_path}/late.csv", f"{tmp_path}/out", ["ev_cnt"])
+        return sorted(table.drop("assignment_ts").collect())
+
+    assert refreshed(1, same=9, moved=9, gone=9) == [("gone", 0, False), ("moved", 2, True), ("same", 1, True)]
+    assert refreshed(2, same=9, moved=3, new=9) == [("moved", 1, False), ("new", 2, True), ("same", 1, True)]
+
+
 def test_event_log_stream(spark, awkward_dir, tmp_path):
     inbox, output = Inbox(tmp_path, awkward_dir, "event_files"), f"{tmp_path}/out"
     for new_parts in (1, 2, 0):
@@ -57,7 +75,8 @@ def test_event_log_stream(spark, awkward_dir, tmp_path):
         stream_event_log(spark, inbox.path, output, files_per_batch=1)
     log = read_events(spark, f"{output}/events")
     assert_holds(events_by_day_and_type(log), awkward_dir, streams_sql.STREAM_INGEST_EVENT_FILES)
-    assert spark.read.parquet(f"{output}/quarantine").count() == count_bad(awkward_dir, deliveries_sql.EVENT_LINES)
+    quarantined = StoredTable(spark, f"{output}/quarantine").read()
+    assert quarantined.count() == count_bad(awkward_dir, deliveries_sql.EVENT_LINES)
 
 
 @pytest.mark.parametrize(

@@ -15,31 +15,31 @@ from callfirst.operators.model_input import model_input
 from callfirst.plans.frames import local_table
 from callfirst.plans.parallel import parallel_map
 from callfirst.plans.running import running_totals
-from callfirst.plans.scratch import CHECKPOINT_SETTING, shared_folder, short_lived_stages, stage
+from callfirst.plans.scratch import (
+    CHECKPOINT_SETTING,
+    RollingCheckpoint,
+    checkpoint,
+    shared_folder,
+    short_lived_stages,
+    stage,
+)
 from callfirst.plans.skew import HOT_KEY_ROWS_SETTING, lookup_join
 from callfirst.sources.deliveries import lead_lines
 from callfirst.sources.requests import aligned_records, parse_requests
 from callfirst.sources.tables import DataFolder, read_deliveries, read_events, read_leads
-from tests.support import assert_same_rows, grouped, settings
-
-NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import NO_COALESCING, assert_same_rows, largest_task_share, settings
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task_share(rows):
-    tasks = grouped(rows.withColumn("task", F.spark_partition_id()).collect(), "task")
-    return max(map(len, tasks.values())) / sum(map(len, tasks.values()))
-
-
 @pytest.mark.usefixtures("large_data_plans")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_spreads_hot_and_null_keys_and_loses_no_row(spark, how):
-    facts = spark.range(0, 3000, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    facts = spark.range(0, 3000, 1, 32).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
     lookup = spark.range(2000).selectExpr("id AS k", "-id AS found")
-    with settings(spark, NO_COALESCING):
+    with settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": 32}):
         joined = lookup_join(facts, lookup, ["k"], how)
         assert_same_rows(joined.collect(), facts.join(lookup, "k", how).collect())
         assert largest_task_share(joined) < 0.1 < 0.33 < largest_task_share(facts.join(lookup, "k", how))
@@ -89,6 +89,19 @@ def test_bucketed_tables_need_no_shuffle_at_all(spark, sample_dir):
         assert "Exchange" not in plan_of(with_event_features(leads, events))
 
 
+@pytest.mark.parametrize(("plan", "most"), [("small_data_plans", 5), ("large_data_plans", 14)])
+def test_the_model_input_needs_few_exchanges(spark, sample_dir, request, plan, most):
+    if plan == "large_data_plans":
+        request.getfixturevalue(plan)
+    data = DataFolder(spark, sample_dir)
+    assert len(re.findall(r"- Exchange ", plan_of(model_input(data.train, data.events)))) <= most
+
+
+def test_events_are_tallied_only_by_what_the_features_need(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    assert "explode([0,3])" in plan_of(with_event_features(data.train, data.events, names=["slot_mode"]))
+
+
 def test_a_narrow_feature_reads_only_its_columns(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     decayed = with_activity_features(data.train, data.events, ["ev_decay_sum_24h"]).select("ev_decay_sum_24h")
@@ -123,6 +136,19 @@ def test_short_lived_stages_remove_only_their_own_tables(spark):
     assert is_there(earlier) and not any(map(is_there, own))
 
 
+def test_checkpoints_go_when_they_are_superseded_or_their_job_ends(spark):
+    def on_disk():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    checkpoint(spark.range(3))
+    earlier, state, rows = on_disk(), RollingCheckpoint(), spark.range(3)
+    with short_lived_stages(spark):
+        for _ in range(3):
+            rows = state.advance(rows.selectExpr("id + 1 AS id"))
+        assert len(on_disk() - earlier) == 1 and sorted(rows.collect()) == [(3,), (4,), (5,)]
+    assert on_disk() == earlier
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):

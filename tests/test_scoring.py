@@ -12,6 +12,7 @@ from callfirst.jobs.scoring import publish_queues, score_leads
 from callfirst.jobs.training import EXPERIMENTAL_FEATURES, train_bundle
 from callfirst.learning.boosting import BoostedTrees
 from callfirst.learning.bundle import Bundle
+from callfirst.operators.history import HOT_LEADS_SETTING
 from callfirst.operators.score_checks import ScoreCheckError
 from callfirst.plans.frames import derive
 from callfirst.queries.requests_sql import PARSED_REQUESTS, VALIDATE_REQUESTS
@@ -20,8 +21,9 @@ from callfirst.sources.requests import encode_requests
 from callfirst.sources.tables import DataFolder
 from callfirst.streaming.requests import stream_answers
 from tests.arrivals import Inbox, stop_before_writing
-from tests.awkward_data import START
-from tests.support import assert_same_rows, brute_force_ap, grouped, read_rows, run_sql, write_parquet
+from tests.awkward_data import BUSY_LEAD, START
+from tests.scans import watching_scans
+from tests.support import assert_same_rows, brute_force_ap, grouped, read_rows, run_sql, settings, write_parquet
 
 WHOLE_TABLE_REQUEST = -1
 
@@ -118,6 +120,15 @@ def test_every_request_gets_a_response_or_a_reason(spark, answered, data):
     assert all(0 <= row.conversion_probability <= 1 for row in predictions)
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_answering_reads_the_log_and_parses_the_requests_once(spark, bundle, data, answered, tmp_path):
+    tables = ("lead_events", "score_requests")
+    with settings(spark, {HOT_LEADS_SETTING: BUSY_LEAD}), watching_scans(spark, tmp_path / "log") as scans:
+        answers = answer_requests(spark, bundle, *map(data.path, tables), str(tmp_path)).collect()
+    assert list(map(scans.rows_from, tables)) == [len(read_rows(data.root, table)) for table in tables]
+    assert_same_rows(answers, [row for row in answered[1] if row.request_id != WHOLE_TABLE_REQUEST])
+
+
 def test_a_stopped_stream_gives_each_batch_answer_once(spark, bundle, data, answered, tmp_path):
     inbox = Inbox(tmp_path, data.root, "score_requests", parts=2)
 

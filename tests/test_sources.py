@@ -11,13 +11,14 @@ from callfirst.jobs.ingest import ingest_events
 from callfirst.jobs.reports import check_score_file
 from callfirst.jobs.requests import screen_records, screen_requests
 from callfirst.operators.score_checks import ScoreCheckError, check_scores
+from callfirst.plans.buckets import BUCKETS_SETTING
 from callfirst.plans.frames import derive, local_table
 from callfirst.schema import EVENT_SCHEMA, REQUEST_SCHEMA
 from callfirst.sources.requests import LEAD_INPUTS, encode_requests, parse_requests, typed_records
 from callfirst.sources.score_files import read_score_file, write_score_file
 from callfirst.sources.stored import StoredTable
 from callfirst.sources.tables import DataFolder, read_events, read_leads
-from tests.support import assert_same_rows, write_parquet
+from tests.support import assert_same_rows, settings, write_parquet
 
 SCORES = "lead_id string, score double"
 
@@ -119,10 +120,12 @@ class TestStoredTable:
         assert table.read().collect() == [("a", 2)]
         assert half_written.exists()
 
-    def test_patches_are_folded_into_a_new_whole(self, table, rows, monkeypatch):
+    @pytest.mark.parametrize("buckets", [1, 64])
+    def test_a_buckets_patches_are_folded_into_a_new_whole(self, spark, table, rows, monkeypatch, buckets):
         monkeypatch.setattr("callfirst.sources.stored.MAX_PATCHES", 2)
-        for i in range(5):
-            table.add(rows(("always", i), (f"only{i}", i)))
+        with settings(spark, {BUCKETS_SETTING: buckets}):
+            for i in range(5):
+                table.add(rows(("always", i), (f"only{i}", i)))
         assert_same_rows(table.read().collect(), [("always", 4), *((f"only{i}", i) for i in range(5))])
         assert len(table.superseded()) == 3
 
@@ -152,5 +155,5 @@ def test_ingestion_keeps_bad_lines_with_their_text(spark, tmp_path):
     (tmp_path / "in.csv").write_text("event_ts,lead_id\r\n2025-01-01 00:00:00,a\r\n\r\nsoon,b\r\n,\r\nlonely")
     ingest_events(spark, f"{tmp_path}/in.csv", str(tmp_path))
     assert read_events(spark, f"{tmp_path}/events").collect() == [("a", datetime(2025, 1, 1), None, None, None, None)]
-    quarantine = spark.read.parquet(f"{tmp_path}/event_quarantine").select("line_no", "status", "line")
+    quarantine = spark.read.parquet(f"{tmp_path}/events/verdict=quarantined").select("line_no", "status", "line")
     assert sorted(quarantine.collect()) == [(4, "bad_time", "soon,b"), (5, "no_id", ","), (6, "bad_shape", "lonely")]
