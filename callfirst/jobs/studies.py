@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.jobs.features import read_event_spec
 from callfirst.jobs.training import training_table
 from callfirst.learning.ensemble import Settings
 from callfirst.learning.experiments import ablations, score_feature_sets
@@ -16,11 +17,17 @@ from callfirst.sources.tables import write_table
 
 
 def ablate_features(
-    spark: SparkSession, leads: str, events: str, output: str, rounds: int = Settings.rounds
+    spark: SparkSession,
+    leads: str,
+    events: str,
+    output: str,
+    rounds: int = Settings.rounds,
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Measure on every fold how much daily AP is lost without each group of features."""
-    table = training_table(spark, leads, events)
-    sets = ablations(FeatureList.of(table))
+    spec = read_event_spec(spark, event_spec)
+    table = training_table(spark, leads, events, spec)
+    sets = ablations(FeatureList.of(table), spec)
     scores = score_feature_sets(CrossValidation.prepare(table), sets, "variant", Settings(rounds=rounds))
     sizes = ", ".join(f"'{variant}', {len(features.names)}" for variant, features in sets.items())
     return fold_quality(write_table(scores, output), ["variant"]).selectExpr(
@@ -40,9 +47,10 @@ def sweep_thresholds(
     output: str,
     thresholds: Sequence[float] = (0.02, 0.05, 0.1),
     rounds: int = Settings.rounds,
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Cross-validate the features that each importance threshold would keep, and mark the best."""
-    table = training_table(spark, leads, events)
+    table = training_table(spark, leads, events, read_event_spec(spark, event_spec))
     importances, validation = run_together(
         spark,
         lambda: Importances.measure(table, FeatureList.of(table), min(SCAN.rounds, rounds)),

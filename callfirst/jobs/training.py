@@ -1,6 +1,7 @@
 """Training, feature selection and tuning, and the whole experiment from raw data to a score file."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from callfirst.functions.text import quoted
 from callfirst.jobs.features import build_model_input, read_event_spec
 from callfirst.learning.bundle import Bundle
 from callfirst.learning.encoding import VECTOR
-from callfirst.learning.ensemble import SEED, Settings, fit_ensemble
+from callfirst.learning.ensemble import ENSEMBLE, SEED, SEEDS, VARIANTS, Member, Settings, fit_ensemble, members
 from callfirst.learning.selection import SCAN, THRESHOLD, Importances
 from callfirst.learning.tuning import MAX_ROUNDS, TRIALS, best_trial, trial_table, tune
 from callfirst.learning.validation import LABELLED, CrossValidation, fold_quality
@@ -44,11 +45,15 @@ def split_tables(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def fit_bundle(
-    table: DataFrame, settings: Settings, spec: EventSpec = DEFAULT_SPEC, features: FeatureList | None = None
+    table: DataFrame,
+    settings: Settings,
+    spec: EventSpec = DEFAULT_SPEC,
+    features: FeatureList | None = None,
+    line_up: Sequence[Member] = ENSEMBLE,
 ) -> Bundle:
     """The production ensemble, fitted on all of a ``training_table``."""
     features = features or FeatureList.of(table).without(EXPERIMENTAL_FEATURES)
-    return Bundle(fit_ensemble(table, features, settings), spec)
+    return Bundle(fit_ensemble(table, features, settings, line_up), spec)
 
 
 def train_bundle(
@@ -60,18 +65,20 @@ def train_bundle(
     settings: str | None = None,
     features: str | None = None,
     event_spec: str | None = None,
+    seeds: Sequence[int] = SEEDS,
+    variants: Sequence[int] = tuple(map(int, VARIANTS)),
 ) -> DataFrame:
-    """Fit the nine-member ensemble on all labelled leads and save it as a bundle.
+    """Fit one member per seed and variant, by default nine, on all labelled leads and save them as a bundle.
 
     ``settings``, ``features`` and ``event_spec`` may name the JSON files that tuning, selection and the
     vocabulary job write. The bundle is loaded again and must score every training lead as the fitted
     ensemble does. Those scores are returned.
     """
     tuned = Settings(**read_json(spark, settings)) if settings else Settings()
-    kept = FeatureList.from_json(read_json(spark, features)) if features else None
+    kept = _read_features(spark, features)
     spec = read_event_spec(spark, event_spec)
     table = training_table(spark, leads, events, spec)
-    trained = fit_bundle(table, replace(tuned, rounds=rounds or tuned.rounds), spec, kept)
+    trained = fit_bundle(table, replace(tuned, rounds=rounds or tuned.rounds), spec, kept, members(seeds, variants))
     trained.save(spark, bundle)
 
     fitted, reloaded = trained.ensemble, Bundle.load(spark, bundle).ensemble
@@ -91,9 +98,11 @@ def select_features(
     output: str,
     threshold: float = THRESHOLD,
     rounds: int = SCAN.rounds,
+    event_spec: str | None = None,
 ) -> DataFrame:
     """Write kept_features.json, and the tables train and test with no features but those kept."""
-    train_table, test_table = split_tables(build_model_input(spark, train, test, events, f"{output}/model_input"))
+    both = build_model_input(spark, train, test, events, f"{output}/model_input", event_spec)
+    train_table, test_table = split_tables(both)
     features = FeatureList.of(train_table)
     importances = Importances.measure(train_table, features, rounds)
     kept = importances.kept(threshold)
@@ -118,12 +127,22 @@ def tune_settings(
     trials: int = TRIALS,
     max_rounds: int = MAX_ROUNDS,
     seed: int = SEED,
+    features: str | None = None,
+    event_spec: str | None = None,
 ) -> DataFrame:
-    """Search the ensemble's settings, and write the table trials and best_settings.json."""
-    validation = CrossValidation.prepare(training_table(spark, leads, events))
+    """Search the ensemble's settings, and write the table trials and best_settings.json.
+
+    Give it the ``features`` and ``event_spec`` files that training will get.
+    """
+    table = training_table(spark, leads, events, read_event_spec(spark, event_spec))
+    validation = CrossValidation.prepare(table, _read_features(spark, features))
     return _tune_and_record(validation, output, trials, max_rounds, seed)[1]
 
 
+def _read_features(spark: SparkSession, path: str | None) -> FeatureList | None:
+    return FeatureList.from_json(read_json(spark, path)) if path else None
+
+
 def _tune_and_record(
     validation: CrossValidation, output: str, trials: int, max_rounds: int, seed: int
 ) -> tuple[Settings, DataFrame]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.functions.text import array_of
 from callfirst.jobs import features as jobs
 from callfirst.learning.baselines import with_user_record
 from callfirst.learning.weights import with_class_weights
@@ -34,6 +35,17 @@ def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def learnt_vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both splits' features per event type and context, for all that training has seen, in code point order."""
+    inputs, folder = DataFolder(spark, data_dir).inputs, new_folder(spark, "learnt-features")
+    jobs.freeze_vocabulary(spark, *inputs, folder)
+    table = jobs.build_event_features(spark, *inputs, f"{folder}/features", f"{folder}/event_spec.json")
+    families = jobs.read_event_spec(spark, f"{folder}/event_spec.json").families()
+    kinds = {"window_counts": "BIGINT", "recency": "DOUBLE", "type_ratios": "DOUBLE", "ctx_shares": "DOUBLE"}
+    arrays = (f"{array_of(families[name], kind)} AS {name}" for name, kind in kinds.items())
+    return table.selectExpr("split", "lead_id", *arrays)
+
+
 def business_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 35 features that derive from each training lead's own columns, by family."""
     leads = DataFolder(spark, data_dir).path("train_leads")

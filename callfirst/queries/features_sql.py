@@ -30,6 +30,27 @@ SELECT split, lead_id, window_counts, window_flags, recency, ev_cnt, type_ratios
 FROM features
 """
 
+LEARNT_VOCABULARY_FEATURES = f"""
+WITH leads AS ({BOTH_SPLITS}), history AS ({history("leads", keys="l.split, l.lead_id")}),
+learnt AS (
+    SELECT list_sort(list_distinct(coalesce(list(event_type), []))) AS types,
+           list_sort(list_distinct(coalesce(list(ctx_seq), []))) AS contexts
+    FROM history WHERE split = 'train'
+), own AS (
+    SELECT split, lead_id, list((event_type, h)) AS typed, count(event_type) AS n_typed,
+           list(ctx_seq) AS ways, count(ctx_seq) AS n_ways
+    FROM (SELECT split, lead_id FROM leads) LEFT JOIN history USING (split, lead_id) GROUP BY split, lead_id
+), by_type AS (
+    SELECT *, [[e[2] FOR e IN typed IF e[1] = kind] FOR kind IN types] AS ages FROM own, learnt
+)
+SELECT split, lead_id,
+       flatten([{each("[len([h FOR h IN hours IF h <= #]) FOR hours IN ages]", _WINDOWS)}]) AS window_counts,
+       [coalesce(list_min(hours), 0) FOR hours IN ages] AS recency,
+       [len(hours) / (n_typed + 1e-6) FOR hours IN ages] AS type_ratios,
+       [len([w FOR w IN ways IF w = context]) / greatest(n_ways, 1) FOR context IN contexts] AS ctx_shares
+FROM by_type
+"""
+
 
 def _per(base: str, *amounts: str) -> str:
     return each(f"(#) / nullif({base} + 1, 0)", amounts)

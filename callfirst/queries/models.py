@@ -1,10 +1,11 @@
 """Training, validating and applying the lead-scoring models.
 
-These queries are for a quick look, so they boost and search far less than the jobs do by default. The
-session settings ``spark.callfirst.rounds`` and ``spark.callfirst.trials`` raise that. Every query
-fits its own models on all the leads; none reuses those of another.
+Every query fits its own models on all the leads, at full size: 713 boosting rounds, 500 for importances,
+and searches of 100 trials with 200 to 1000 rounds. A run may set fewer; see ``Budget``.
 """
 
+import os
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,25 +14,47 @@ from callfirst.jobs import requests, scoring, studies, training
 from callfirst.jobs.features import build_model_input
 from callfirst.learning import experiments, rivals
 from callfirst.learning.ensemble import Settings, fit_ensemble
-from callfirst.learning.selection import Importances
+from callfirst.learning.selection import SCAN, Importances
+from callfirst.learning.tuning import MAX_ROUNDS, TRIALS
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.scratch import new_folder
 from callfirst.sources.tables import DataFolder
 from callfirst.streaming.requests import stream_answers
 
 ROUNDS_SETTING = "spark.callfirst.rounds"
+SEARCH_ROUNDS_SETTING = "spark.callfirst.searchRounds"
 TRIALS_SETTING = "spark.callfirst.trials"
 
-QUICK_ROUNDS = 10
-QUICK_SEARCH_ROUNDS = 5
-QUICK_SEARCH_TRIALS = 7
-QUICK_EXPERIMENT_TRIALS = 3
+
+@dataclass(frozen=True)
+class Budget:
+    """Boosting rounds of the models and of the importance scan, the most rounds in a search, and its trials."""
+
+    rounds: int
+    scan_rounds: int
+    search_rounds: int
+    trials: int
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Budget":
+        """The full size, unless a session setting or else an environment variable says otherwise."""
+
+        def given(setting: str, variable: str) -> int:
+            return int(spark.conf.get(setting, None) or os.environ.get(variable) or 0)
+
+        rounds = given(ROUNDS_SETTING, "CALLFIRST_ROUNDS")
+        return cls(
+            rounds or Settings.rounds,
+            min(rounds or SCAN.rounds, SCAN.rounds),
+            given(SEARCH_ROUNDS_SETTING, "CALLFIRST_SEARCH_ROUNDS") or rounds or MAX_ROUNDS,
+            given(TRIALS_SETTING, "CALLFIRST_TRIALS") or TRIALS,
+        )
 
 
 def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the nine-member ensemble, and score the training leads with the saved bundle."""
     data = DataFolder(spark, data_dir)
-    return training.train_bundle(spark, *data.training_inputs, new_folder(spark, "bundle"), _rounds(spark))
+    return training.train_bundle(spark, *data.training_inputs, new_folder(spark, "bundle"), Budget.of(spark).rounds)
 
 
 def score_leads_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +93,8 @@ def scoring_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def submission_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checked score file at the end of the whole experiment."""
-    inputs, budget = DataFolder(spark, data_dir).inputs, _search_budget(spark, QUICK_EXPERIMENT_TRIALS)
-    return training.run_experiment(spark, *inputs, new_folder(spark, "experiment"), **budget)
+    inputs, budget = DataFolder(spark, data_dir).inputs, Budget.of(spark)
+    return training.run_experiment(spark, *inputs, new_folder(spark, "experiment"), budget.trials, budget.search_rounds)
 
 
 def ensemble_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,46 +150,38 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search for the ensemble's settings, weak ones stopped early."""
-    inputs, budget = DataFolder(spark, data_dir).training_inputs, _search_budget(spark, QUICK_SEARCH_TRIALS)
-    return training.tune_settings(spark, *inputs, new_folder(spark, "tuning"), **budget)
+    inputs, budget = DataFolder(spark, data_dir).training_inputs, Budget.of(spark)
+    trials = training.tune_settings(spark, *inputs, new_folder(spark, "tuning"), budget.trials, budget.search_rounds)
+    return trials.drop("row_share", "feature_share")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by their importance to one quick model."""
     table = _training_table(spark, data_dir)
-    ranked = Importances.measure(table, FeatureList.of(table), _rounds(spark)).table(spark)
+    ranked = Importances.measure(table, FeatureList.of(table), Budget.of(spark).scan_rounds).table(spark)
     return ranked.selectExpr("feature", "importance", "importance_rank", "importance_rank <= 50 AS in_top_50")
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features are important enough to keep, and in which order."""
     inputs = DataFolder(spark, data_dir).inputs
-    return training.select_features(spark, *inputs, new_folder(spark, "selection"), rounds=_rounds(spark))
+    return training.select_features(spark, *inputs, new_folder(spark, "selection"), rounds=Budget.of(spark).scan_rounds)
 
 
 def selection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three importance thresholds, compared by cross-validation."""
     inputs = DataFolder(spark, data_dir).training_inputs
-    return studies.sweep_thresholds(spark, *inputs, new_folder(spark, "thresholds"), rounds=_rounds(spark))
+    return studies.sweep_thresholds(spark, *inputs, new_folder(spark, "thresholds"), rounds=Budget.of(spark).rounds)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the last-event context, the event features and the business features add on every fold."""
     inputs = DataFolder(spark, data_dir).training_inputs
-    return studies.ablate_features(spark, *inputs, new_folder(spark, "ablation"), _rounds(spark))
-
-
-def _rounds(spark: SparkSession, default: int = QUICK_ROUNDS) -> int:
-    return int(spark.conf.get(ROUNDS_SETTING, str(default)))
-
-
-def _search_budget(spark: SparkSession, default_trials: int) -> dict[str, int]:
-    trials = int(spark.conf.get(TRIALS_SETTING, str(default_trials)))
-    return {"trials": trials, "max_rounds": _rounds(spark, QUICK_SEARCH_ROUNDS)}
+    return studies.ablate_features(spark, *inputs, new_folder(spark, "ablation"), Budget.of(spark).rounds)
 
 
 def _settings(spark: SparkSession) -> Settings:
-    return Settings(rounds=_rounds(spark))
+    return Settings(rounds=Budget.of(spark).rounds)
 
 
 def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 import json
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from callfirst.cli import JOBS, build_parser, main
 from callfirst.operators.event_spec import column_label
+from callfirst.plans.scratch import shared_folder
+from callfirst.schema import EVENT_SCHEMA, LABELLED_LEAD_SCHEMA
+from tests.support import write_parquet
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -32,6 +36,33 @@ def test_a_frozen_vocabulary_shapes_the_model_input(spark, awkward_dir, tmp_path
     assert set(features) < set(spark.read.parquet(f"{tmp_path}/table").columns)
 
 
+def test_a_log_of_other_types_is_learnt_from_selection_to_scoring_and_no_scratch_is_left(spark, tmp_path):
+    leads, events = [], []
+    for n in range(200):
+        assigned = datetime(2025, 1, 2 + n % 5)
+        times = {"assignment_ts": assigned, "assignment_date": assigned.date()}
+        leads.append({"lead_id": str(n), "target": n % 2} | times)
+        # Only the share of each type and context tells the two classes apart, not the latest or commonest one.
+        for hour, kind in enumerate(["test drive" if n % 2 else "brochure", "visit", "visit"]):
+            events.append((str(n), datetime(2025, 1, 1, hour), kind, f"via {kind}", None, None))
+    table = write_parquet(tmp_path / "leads.parquet", leads, LABELLED_LEAD_SCHEMA)
+    log = ["--events", write_parquet(tmp_path / "events.parquet", events, EVENT_SCHEMA)]
+    splits, spec = ["--train", table, "--test", table, *log], ["--event-spec", f"{tmp_path}/event_spec.json"]
+    fitting = ["--leads", table, *log, *spec, "--features", f"{tmp_path}/kept_features.json"]
+    scratch = set(Path(shared_folder(spark)).rglob("part-*"))
+
+    main(["freeze-vocabulary", *splits, "--output", str(tmp_path)])
+    main(["select-features", *splits, *spec, "--output", str(tmp_path), "--rounds", "3"])
+    main(["tune-settings", *fitting, "--output", str(tmp_path), "--trials", "1", "--max-rounds", "1"])
+    main(["train-bundle", *fitting, "--bundle", f"{tmp_path}/bundle", "--rounds", "2", "--seeds", "1"])
+    main(["score-leads", "--leads", table, *log, "--bundle", f"{tmp_path}/bundle", "--output", f"{tmp_path}/scores"])
+
+    kept = [entry["feature"] for entry in json.loads((tmp_path / "kept_features.json").read_text())]
+    assert all("test_drive" in name or "brochure" in name for name in kept)
+    assert all(round(score) == int(lead) % 2 for lead, score in spark.read.parquet(f"{tmp_path}/scores").collect())
+    assert set(Path(shared_folder(spark)).rglob("part-*")) == scratch
+
+
 def test_one_side_of_a_written_fold_is_read_from_its_own_files(spark, sample_dir, tmp_path):
     main(["write-folds", "--leads", f"{sample_dir}/train_leads.parquet", "--output", f"{tmp_path}/folds"])
     [folder] = tmp_path.glob("folds/*/*/fold2=valid")

@@ -50,13 +50,15 @@ def assert_eager_leads_score_higher(scores, data_dir):
 @pytest.mark.parametrize(
     ("query", "learners"),
     [
+        (models.boosted_classifier_holdout, {"boosted_trees"}),
         (models.learner_comparison, {"boosted_trees", "random_forest", "logistic"}),
         (models.listwise_ranker_trial, {"listwise_ranker", "classifier"}),
     ],
 )
 def test_learners_beat_chance_on_the_holdout(spark, sample_dir, chance, query, learners):
     holdout = sorted(row[0] for row in run_sql(sample_dir, f"FROM ({TIME_HOLDOUT}) WHERE role = 'valid'")[1])
-    by_learner = grouped(query(spark, sample_dir).collect(), "learner")
+    scored = query(spark, sample_dir).collect()
+    by_learner = grouped(scored, "learner") if len(learners) > 1 else dict.fromkeys(learners, scored)
     assert set(by_learner) == learners
     for rows in by_learner.values():
         assert sorted(row.lead_id for row in rows) == holdout
@@ -155,7 +157,41 @@ def test_training_takes_what_tuning_and_selection_wrote(spark, data, tmp_path):
     kept = FeatureList(("last_ctx_seq", "n_sessions"), ("last_ctx_seq",))
     (tmp_path / "kept.json").write_text(json.dumps(kept.to_json()))
     files = {"settings": f"{tmp_path}/best_settings.json", "features": f"{tmp_path}/kept.json"}
-    training.train_bundle(spark, *data.training_inputs, f"{tmp_path}/bundle", **files)
+    training.train_bundle(spark, *data.training_inputs, f"{tmp_path}/bundle", **files, seeds=[5, 6], variants=[3])
     ensemble = Bundle.load(spark, f"{tmp_path}/bundle").ensemble
     assert ensemble.encoder.features == kept
+    assert [member.name for member in ensemble.models] == ["variant3_seed5", "variant3_seed6"]
     assert {model.getNumTrees for model in ensemble.models.values()} == {trial.rounds}
+
+
+def test_queries_fit_at_full_size_unless_a_run_sets_less(spark, monkeypatch):
+    for variable in ("CALLFIRST_ROUNDS", "CALLFIRST_SEARCH_ROUNDS", "CALLFIRST_TRIALS"):
+        monkeypatch.delenv(variable, raising=False)
+    assert models.Budget.of(spark.newSession()) == models.Budget(713, 500, 1000, 100)
+    monkeypatch.setenv("CALLFIRST_TRIALS", "8")
+    assert models.Budget.of(spark) == models.Budget(ROUNDS, ROUNDS, ROUNDS, 8)
+
+
+def test_the_scoring_queries(spark, data, monkeypatch):
+    bundle = models._saved_bundle(data)
+    monkeypatch.setattr(models, "_saved_bundle", lambda _: bundle)
+    assert_eager_leads_score_higher(dict(models.score_leads_batch(spark, data.root).collect()), data.root)
+    queue = models.daily_lead_queue(spark, data.root).select("lead_id", "score")
+    assert_eager_leads_score_higher(dict(queue.collect()), data.root)
+    assert [row.ok for row in models.scoring_smoke_check(spark, data.root).collect()] == [True] * 5
+    answers = sorted(models.answer_score_requests(spark, data.root).collect())
+    assert answers and answers == sorted(models.stream_score_requests(spark, data.root).collect())
+
+
+def test_the_training_and_study_queries(spark, sample_dir):
+    assert models.train_model_bundle(spark, sample_dir).count() == len(read_rows(sample_dir, "train_leads"))
+    assert models.select_features(spark, sample_dir).where("kept AND feature = 'last_ctx_seq'").count() == 1
+    assert models.selection_threshold_sweep(spark, sample_dir).where("is_best").count() == 1
+    assert models.feature_group_ablation(spark, sample_dir).count() == 4 * 4
+
+
+def test_the_search_queries(spark, sample_dir):
+    with settings(spark, {models.SEARCH_ROUNDS_SETTING: 1, models.TRIALS_SETTING: 1}):
+        assert_eager_leads_score_higher(dict(models.submission_run(spark, sample_dir).collect()), sample_dir)
+        [trial] = models.tune_ensemble(spark, sample_dir).collect()
+    assert (len(trial), trial.is_best, trial.objective) == (10, True, pytest.approx(fmean(trial.fold_aps)))
