@@ -16,7 +16,11 @@ from callfirst.streaming.events import stream_event_log, stream_features, stream
 from callfirst.streaming.quality import stream_quality
 from callfirst.streaming.requests import stream_answers, stream_latest_records
 
-JOBS: tuple[Callable[..., DataFrame], ...] = (
+Job = Callable[..., DataFrame]
+
+_PURPOSE = "Rank sales leads on Spark."
+
+JOBS: tuple[Job, ...] = (
     ingest.ingest_leads,
     ingest.ingest_events,
     ingest.upsert_leads,
@@ -53,11 +57,11 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS, purpose: str = _PURPOSE) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="callfirst", description="Rank sales leads on Spark.")
+    parser = argparse.ArgumentParser(prog="callfirst", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -83,9 +87,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     return option | {"type": date.fromisoformat if kind is date else kind}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, purpose: str = _PURPOSE) -> None:
     """Run one job. The master and other Spark settings come from ``spark-submit`` or its defaults."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
     job, rows = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("callfirst").setLevel(logging.INFO)
