@@ -1,8 +1,8 @@
 """Marked passages for training a span tagger, from labels that only say whether a document is toxic.
 
 A marker is a word or stem that occurs almost only in toxic documents. Markers are chosen one by one,
-each for the toxic documents that those before it leave unexplained. So a harmless rare word does not
-become a marker merely because it stands in many near copies of one toxic text.
+each for the toxic documents that those before it leave unexplained. Near copies count as one document,
+so that a harmless rare word does not become a marker merely because a toxic text was posted many times.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from callfirst.llm.batches import Batches, batches_of, map_batches, text_steps
 from callfirst.llm.documents import document_id, text_hash, text_or_empty
+from callfirst.llm.simhash import simhash
 from callfirst.llm.toxicity import MAX_PASSAGES, SPANS
 from callfirst.llm.words import FEATURES, as_strings, split_words
 from callfirst.plans.scratch import stage
@@ -35,6 +36,8 @@ MIN_LIKELIHOOD_RATIO = 300
 _PASSAGE_WORDS = 16
 _PASSAGES_PER_KIND = 8
 _STILL_UNEXPLAINED = 0.5
+# SimHashes of unrelated texts come this close about three times in a million.
+_NEAR_BITS = 14
 
 _FEATURE_COUNTS = pa.schema(
     {"feature": pa.int32(), "value": pa.binary(), "clean": pa.int64(), "toxic_texts": pa.list_(pa.int64())}
@@ -48,14 +51,16 @@ def marked_passages(
     """At most ``max_passages`` rows of ``text`` and toxic ``spans``, from ``labels`` with ``doc_id`` and ``toxic``.
 
     Labels with a null in either column are ignored. A document or text with several labels counts
-    once, as toxic if any label says so. Without labelled documents there are no passages.
+    once, as toxic if any label says so. Of several texts with one id, the last in sort order is used.
+    Without labelled documents there are no passages.
     """
     flags = labels.select(document_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     flags = flags.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic, clean = (
         flags.where(kind).orderBy(F.xxhash64("doc_id")).limit(max_documents // 2) for kind in ("toxic", "NOT toxic")
     )
-    texts = docs.select(document_id(), text_or_empty()).join(F.broadcast(toxic.union(clean)), "doc_id")
+    chosen = docs.select(document_id(), text_or_empty()).join(F.broadcast(toxic.union(clean)), "doc_id")
+    texts = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = stage(texts.groupBy("text").agg(F.max("toxic").alias("toxic")).select("*", text_hash()), "labelled")
 
     markers = _choose_markers(sample)
@@ -92,7 +97,8 @@ def _explain(candidates: pa.Table, toxic_share: float) -> np.ndarray:
     texts, text = np.unique(pc.list_flatten(candidates["toxic_texts"]).to_numpy(), return_inverse=True)
     base_rate = min(toxic_share, 0.5)
     against = candidates["clean"].to_numpy() * math.log((1 - base_rate) / (1 - MIN_PRECISION))
-    support = np.full(len(texts), math.log(MIN_PRECISION / base_rate))
+    near_copies = [np.count_nonzero(np.bitwise_count((texts ^ own).view(np.uint64)) <= _NEAR_BITS) for own in texts]
+    support = math.log(MIN_PRECISION / base_rate) / np.array(near_copies)
     values, sizes = as_strings(candidates["value"]), candidates["toxic"].to_numpy()
     chosen, adds_nothing = [], np.zeros(len(values), bool)
     while True:
@@ -109,10 +115,12 @@ def _explain(candidates: pa.Table, toxic_share: float) -> np.ndarray:
 
 
 def _count_features(batches: Batches) -> Batches:
-    """For each feature value of a batch, how many clean texts hold it and which toxic ones."""
+    """For each feature value of a batch, how many clean texts hold it, and the SimHashes of the toxic ones."""
     for batch in text_steps(batches):
         words = split_words(batch["text"].to_pylist())
         is_toxic, texts = batch["toxic"].to_numpy(zero_copy_only=False), words.texts()
+        bodies = batch["text"].cast(pa.large_binary()).to_pylist()
+        prints = pa.array([simhash(body) if toxic else 0 for body, toxic in zip(bodies, is_toxic, strict=True)])
         for number, feature in enumerate(words.features()):
             coded = feature.dictionary_encode()
             count = len(coded.dictionary)
@@ -120,7 +128,7 @@ def _count_features(batches: Batches) -> Batches:
             value, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
             in_toxic = is_toxic[text]
             bounds = np.searchsorted(value[in_toxic], np.arange(count + 1))
-            toxic_texts = pa.ListArray.from_arrays(bounds, batch["text_hash"].take(text[in_toxic]))
+            toxic_texts = pa.ListArray.from_arrays(bounds, prints.take(text[in_toxic]))
             clean = np.bincount(value[~in_toxic], minlength=count)
             yield pa.record_batch([np.full(count, number), coded.dictionary, clean, toxic_texts], _FEATURE_COUNTS)
 

@@ -33,7 +33,8 @@ def path_weights(emissions, transitions):
 @pytest.fixture(scope="module")
 def tagger(spark):
     rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 5 == 0 else ''} {prose(-n, 30)}") for n in range(400)]
-    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 0), (None, 1), (1, None), (999, 1)]
+    rows += [(n, f"{prose(0, 100)} grobnik bystander {n}") for n in range(400, 450)]
+    labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(450)] + [(0, 0), (None, 1), (1, None), (999, 1)]
     return fit_tagger(marked_passages(documents(spark, rows), local_table(spark, labels, LABELS)))
 
 
@@ -81,6 +82,10 @@ def test_spans_are_found_anywhere_in_a_long_text_and_length_alone_is_harmless(sp
     assert [round(row.score) for row in rows] == [0, 1, 1, 1]
 
 
+def test_a_harmless_word_of_many_near_copies_is_not_learnt(spark, tagger):
+    assert score_toxicity(documents(spark, [(1, "ka bystander lo")]), tagger).first().score < 0.1
+
+
 def test_a_word_is_tagged_by_its_neighbour_where_it_is_ambiguous(spark):
     rng, passages = random.Random(0), []
     for n in range(600):
