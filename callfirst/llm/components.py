@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callfirst.plans.scratch import stage
+from callfirst.plans.skew import lookup_join
 
 
 def star_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -24,26 +25,27 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For two columns of linked nodes, each ``node`` that is not the smallest of its component, with that ``root``.
 
     Large-star and small-star steps alternate (Kiveris et al., 2014). They never add links and need few
-    rounds even for long paths. Smallest neighbours are found by aggregates, so no task gathers a hub's links.
+    passes even for long paths. Smallest neighbours are found by aggregates, so no task gathers a hub's links.
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = stage(ordered.where("node != root").distinct(), "links")
     while not _is_forest_of_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "links")
+        edges = stage(_small_star(stage(_large_star(edges), "links")), "links")
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each link from its smaller end to the smallest neighbour of that end."""
     lower = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lower"))
-    return edges.join(lower, "root", "left").select("node", F.coalesce("lower", "root").alias("root"))
+    return lookup_join(edges, lower, ["root"], "left").select("node", F.coalesce("lower", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    joined = lookup_join(edges, lowest, ["node"])
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

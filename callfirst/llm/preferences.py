@@ -20,6 +20,7 @@ from callfirst.llm.tokens import encoder_for, vocabulary_path
 from callfirst.plans.frames import stack_labelled
 from callfirst.plans.running import number_rows
 from callfirst.plans.scratch import stage
+from callfirst.plans.skew import lookup_join
 
 TURNS_PER_ROW = 2_048
 """A longer conversation continues in further rows, so that no task has to hold all of it."""
@@ -105,8 +106,8 @@ def _cut_long(turns: DataFrame, template: ChatTemplate, turns_per_row: int) -> D
     segments = stage(_segments(numbered.withColumn("segment", F.expr(f"(row_no - 1) DIV {turns_per_row}"))), "segments")
     differs = F.col("shared") < F.greatest(*map(F.size, _SIDES))
     forks = segments.groupBy("pair").agg(F.min(F.when(differs, F.col("segment"))).alias("fork"))
-    cut = _cut(segments.join(forks, "pair"), F.expr("if(segment > fork, 0, shared)"))
-    return cut.join(cut.groupBy("pair").agg(_status(template, F.bool_or).alias("status")), "pair")
+    cut = stage(_cut(lookup_join(segments, forks, ["pair"]), F.expr("if(segment > fork, 0, shared)")), "segments")
+    return lookup_join(cut, cut.groupBy("pair").agg(_status(template, F.bool_or).alias("status")), ["pair"])
 
 
 def _status(template: ChatTemplate, anywhere: Callable[[Column], Column]) -> Column:

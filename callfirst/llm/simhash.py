@@ -58,9 +58,10 @@ def near_duplicate_groups(
     distinct = stage(prints.groupBy("fingerprint").agg(F.min(claim).alias("keeper")), "distinct-prints")
     roots = component_roots(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
 
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    root = F.coalesce("root", "fingerprint")
+    rooted = stage(distinct.join(roots, "fingerprint", "left").withColumn("root", root), "rooted-prints")
     keepers = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"))
-    classes = stage(rooted.select("fingerprint", "root").join(keepers, "root").drop("root"), "classes")
+    classes = lookup_join(rooted.select("fingerprint", "root"), keepers, ["root"]).drop("root")
     return lookup_join(prints, classes, ["fingerprint"]).select(
         *prints.columns, F.col("keeper.doc_id").alias("component_id"), (claim == F.col("keeper")).alias("kept")
     )
@@ -145,7 +146,8 @@ def _tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
         F.ceil(F.count_if(~F.col("is_probe")) / tile_rows).alias("n_columns"),
     )
     crowded = stage(grids.where("n_rows > 1 OR n_columns > 1"), "crowded-keys")
-    gridded = postings.join(crowded, "key", "left").fillna(1, ["n_rows", "n_columns"]).where("n_rows * n_columns > 0")
+    sized = lookup_join(postings, crowded, ["key"], "left")
+    gridded = sized.fillna(1, ["n_rows", "n_columns"]).where("n_rows * n_columns > 0")
     # A probe lies in one row of its key's grid and visits every column. A member does the reverse.
     placed = gridded.selectExpr("*", "explode(sequence(0, if(is_probe, n_columns, n_rows) - 1)) AS visit").selectExpr(
         "key",
