@@ -37,25 +37,37 @@ _NO_TERMS = "0" * _DIGITS
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A table of the 64-bit hashes ``term``, and its number of rows."""
+    """A table of ``size`` rows, for fingerprints of ``signatures`` parts.
+
+    ``term`` is a term's 64-bit hash. Its ``code`` has the upper half of that, and in the lower half
+    bit n is set if the term is in the subset of signature n.
+    """
 
     terms: DataFrame
     size: int
+    signatures: int
 
 
-def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
+def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, signatures: int = SIGNATURES) -> Lexicon:
     """The terms of ``text`` for which ln(rows / rows with the term) is within ``idf_band``, both ends included.
 
     A term is a lower-cased run of letters, marks and digits. All rows count, also repeated ones and
     those whose text is null. No rows make an empty lexicon.
     """
+    if not 1 <= signatures <= 32:
+        raise ValueError("A fingerprint has 1 to 32 signatures.")
     texts = spread_if_small(docs.select(text_or_empty()))
     words = texts.select(F.explode(_terms(F.col("text"))).alias("word"))
     frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
     lowest, highest = idf_band
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = stage(frequencies.where(idf.between(lowest - 1e-12, highest + 1e-12)).select("term"), "lexicon")
-    return Lexicon(terms, terms.count())
+    subsets = (
+        f"IF(shiftrightunsigned(xxhash64(term, {n}), 32) < {THINNING**n * 2**32}D, {1 << n}L, 0L)"
+        for n in range(signatures)
+    )
+    code = f"shiftleft(shiftright(term, 32), 32) | {' | '.join(subsets)} AS code"
+    terms = stage(frequencies.where(idf.between(lowest - 1e-12, highest + 1e-12)).selectExpr("term", code), "lexicon")
+    return Lexicon(terms, terms.count(), signatures)
 
 
 def fingerprints(
@@ -63,45 +75,51 @@ def fingerprints(
     lexicon: Lexicon,
     texts: Mapping[str, str] | None = None,
     keep: Sequence[str] = ("doc_id",),
-    signatures: int = SIGNATURES,
+    partitioned_by: Sequence[str] = (),
 ) -> DataFrame:
     """For each row, the columns ``keep`` and the ``fingerprint`` of ``text``.
 
     To fingerprint several columns at once, map the names of the results to them in ``texts``.
-    A fingerprint is ``signatures`` groups of 16 hex digits, with zeros where a subset has none of the
-    text's terms. It depends only on the text and the lexicon. Rows that are already partitioned by a
-    column of ``keep`` are not shuffled again.
+    A fingerprint has 16 hex digits per signature, with zeros where a subset has none of the
+    text's terms. It depends only on the text and the lexicon. Rows that are already ``partitioned_by``
+    some further columns keep those too, and are not shuffled again.
 
     A null text counts as empty. If a text has no term of the lexicon, its first signature is the hash of
     the text itself, so that it matches only its copies. Every term of a long text counts. Repeated rows
     and nulls in ``keep`` are answered like any other, no rows give no rows, and other columns are ignored.
     """
     texts = texts or {"fingerprint": "text"}
-    numbers = range(len(texts))
-    kept, whole = [f"kept_{n}" for n in range(len(keep))], [f"whole_{n}" for n in numbers]
-    bodies = [text_or_empty(name) for name in texts.values()]
+    bodies, kept = [text_or_empty(name) for name in texts.values()], F.struct(*map(quoted, keep))
+    # Copies of a row are merged and repeated again only within their partition, however many there are.
+    identity = {"row_hash": F.xxhash64(F.to_json(kept), *bodies), "origin": F.spark_partition_id()}
+    places = {f"place_{n}": name for n, name in enumerate(partitioned_by)}
+    identity |= {place: F.col(quoted(name)) for place, name in places.items()}
+    # A further text without words gives one row per input row, whatever the lexicon holds. Only that
+    # row carries the other columns, which keeps the many rows of terms narrow.
+    is_row = F.col("text_no") == len(texts)
     words = rows.select(
-        *(F.xxhash64(body).alias(name) for name, body in zip(whole, bodies, strict=True)),
-        *(F.col(quoted(column)).alias(name) for name, column in zip(kept, keep, strict=True)),
-        # A further text without words leaves one row per input row, whatever the lexicon holds.
+        *(value.alias(name) for name, value in identity.items()),
+        F.struct(kept.alias("kept"), F.array(*map(F.xxhash64, bodies)).alias("text_hashes")).alias("row"),
         F.posexplode(F.array(*bodies, F.lit(""))).alias("text_no", "text"),
-    ).select(*whole, *kept, "text_no", F.explode_outer(_terms(F.col("text"))).alias("word"))
+    ).select(*identity, "row", "text_no", F.explode_outer(_terms(F.col("text"))).alias("word"))
 
     terms = F.broadcast(lexicon.terms) if lexicon.size <= MAX_BROADCAST_TERMS else lexicon.terms
     # Rows without a word get a key of their own, so that they do not crowd into one partition.
-    key = F.when(F.col("word").isNull(), F.xxhash64(*whole, *kept)).otherwise(F.xxhash64("word"))
-    is_row = F.col("text_no") == len(texts)
+    key = F.when(F.col("word").isNull(), F.xxhash64(*identity)).otherwise(F.xxhash64("word"))
     known = words.join(terms, (key == F.col("term")) & F.col("word").isNotNull(), "left")
-    sorted_terms = (F.expr(f"sort_array(collect_set(if(text_no = {n}, term, NULL))) AS terms_{n}") for n in numbers)
+    numbers = range(len(texts))
+    sorted_terms = (F.expr(f"sort_array(collect_set(IF(text_no = {n}, code, NULL))) AS terms_{n}") for n in numbers)
     gathered = (
         known.where(is_row | F.col("term").isNotNull())
-        .groupBy(*whole, *kept)
-        .agg(F.count_if(is_row).alias("copies"), *sorted_terms)
+        .withColumn("row", F.when(is_row, F.col("row")))
+        .groupBy(*identity)
+        .agg(F.count("row").alias("copies"), F.first("row", ignorenulls=True).alias("row"), *sorted_terms)
     )
-    prints = [_fingerprint(F.col(f"terms_{n}"), F.col(whole[n]), signatures).alias(f"print_{n}") for n in numbers]
-    answers = gathered.select(*kept, *prints, "copies")
-    repeated = answers.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-    return repeated.toDF(*keep, *texts)
+    prints = (_fingerprint(F.col(f"terms_{n}"), F.col("row.text_hashes")[n], lexicon.signatures) for n in numbers)
+    answers = gathered.select(*places, "row.kept", F.array(*prints).alias("prints"), "copies")
+    repeated = answers.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    columns = repeated.select(*places, "kept.*", *(F.col("prints")[n] for n in numbers))
+    return columns.toDF(*partitioned_by, *keep, *texts)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -125,8 +143,7 @@ def _fingerprint(terms: Column, text_hash: Column, signatures: int) -> Column:
         return F.lpad(F.lower(F.hex(value)), _DIGITS, "0")
 
     def of_subset(number: Column) -> Column:
-        share = F.pow(F.lit(THINNING), number)
-        return F.filter(terms, lambda term: F.shiftrightunsigned(F.xxhash64(term, number), 32) < share * 2.0**32)
+        return F.filter(terms, lambda code: F.getbit(code, number).cast("boolean"))
 
     subsets = F.transform(F.lit(list(range(1, signatures))).cast("array<int>"), of_subset)
     randomised = F.transform(subsets, lambda subset: signature(subset, F.lit(0)))

@@ -23,13 +23,16 @@ def spark_hash(*encoded):
     return value
 
 
+def plain_code(term):
+    hashed = spark_hash(term.encode())
+    draws = (spark_hash(struct.pack("<Q", hashed), struct.pack("<i", n)) / 2**64 for n in range(SIGNATURES))
+    code = hashed >> 32 << 32 | sum(1 << n for n, draw in enumerate(draws) if draw < THINNING**n)
+    return code - (code >> 63 << 64)
+
+
 def plain_fingerprint(text, lexicon):
-    hashes = (struct.pack("<Q", spark_hash(term.encode())) for term in set(text.split()) & lexicon)
-    terms = sorted(hashes, key=lambda term: struct.unpack("<q", term))
-    subsets = (
-        [term for term in terms if spark_hash(term, struct.pack("<i", n)) / 2**64 < THINNING**n]
-        for n in range(SIGNATURES)
-    )
+    codes = sorted(map(plain_code, set(text.split()) & lexicon))
+    subsets = ([struct.pack("<q", code) for code in codes if code >> n & 1] for n in range(SIGNATURES))
     return "".join(f"{spark_hash(*subset) if subset else 0:016x}" for subset in subsets)
 
 
