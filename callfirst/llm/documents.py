@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callfirst.functions.text import quoted
+from callfirst.plans.scratch import stage
 from callfirst.plans.sizing import spread_if_small
+from callfirst.plans.skew import lookup_join
 
 
 def document_id() -> Column:
@@ -40,10 +42,14 @@ def take_rows(docs: DataFrame, chosen: DataFrame, also_by: Sequence[str] = ()) -
     Rows are matched on ``doc_id``, ``text_hash`` and the columns ``also_by``, and null matches null.
     Rows of ``docs`` that agree in all these are first cut down to one, before they are shuffled.
     """
-    labels = [F.col(name).cast("string").alias(name) for name in also_by]
-    metadata = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
+    labels = [F.col(name).cast("string") for name in also_by]
+    # With one exact type on both sides, the join uses the partitions that the window has made.
+    key_type = f"struct<{', '.join(['doc_id: long', 'text_hash: long', *(f'{name}: string' for name in also_by)])}>"
     keyed = docs.select(
-        F.struct(document_id(), text_hash(), *labels).alias("key"), metadata.alias("tie"), F.struct("*").alias("row")
+        F.struct(document_id(), text_hash(), *labels).cast(key_type).alias("key"),
+        F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text"))).alias("tie"),
+        F.struct("*").alias("row"),
     )
     unique = keyed.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("tie"))).where("rank = 1")
-    return unique.join(chosen.select(F.struct("doc_id", "text_hash", *labels).alias("key")), "key").select("row.*")
+    wanted = stage(chosen.select(F.struct("doc_id", "text_hash", *labels).cast(key_type).alias("key")), "chosen")
+    return lookup_join(wanted, unique, ["key"]).select("row.*")
