@@ -56,6 +56,8 @@ def text_steps(batches: Iterable[pa.RecordBatch], limit: int = TEXT_BYTES_PER_ST
     for batch in batches:
         for part in slices_within(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+        # A worker outlives its task, and Arrow would hold on to the most memory that any task needed.
+        pa.default_memory_pool().release_unused()
 
 
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
