@@ -11,6 +11,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from callfirst.llm.batches import binary_array, bounds_of, ranges, utf8_of
@@ -18,9 +19,10 @@ from callfirst.llm.batches import binary_array, bounds_of, ranges, utf8_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 REMEMBERED_WORDS = 1_000_000
-"""An encoder that knows more words than this forgets them, which holds it to about 150 MB."""
+"""An encoder that knows more words than this forgets them, which holds it to about 70 MB."""
 
 _WORDS_PER_CALL = 512
+_HASH_FACTORS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64)
 
 
 def _byte_class(members: bytes | set[int]) -> bytes:
@@ -85,27 +87,31 @@ class Encoder:
     def _encode_by_word(self, raw: bytes, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edges = _word_edges(raw, text_bounds)
         words = binary_array(np.frombuffer(raw, np.uint8), edges).dictionary_encode()
-        slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))
+        slots = self._slots_of(words.dictionary)
         starts, which = self._bounds[slots], words.indices.to_numpy()
         lengths = (self._bounds[slots + 1] - starts).take(which)
         ids = self._known_ids.take(ranges(starts.take(which), lengths))
         return ids, bounds_of(lengths)[np.searchsorted(edges, text_bounds)]
 
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        """Where each of these distinct words is remembered, after encoding those that are new."""
-        if len(self._slots) > REMEMBERED_WORDS or len(self._known_ids) > 8 * REMEMBERED_WORDS:
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of these distinct words is remembered, after encoding those that are not.
+
+        A hash leads to the one word that was last stored under it, and the bytes say if it is the same.
+        """
+        if len(self._words) > REMEMBERED_WORDS or len(self._known_ids) > 8 * REMEMBERED_WORDS:
             self._forget()
-        slots = np.fromiter(map(self._slots.get, words, itertools.repeat(-1)), np.int64, len(words))
-        new = words[is_new := slots < 0]
-        if len(new):
-            slots[is_new] = np.arange(len(self._slots), len(self._slots) + len(new))
-            self._slots.update(zip(new, itertools.count(len(self._slots))))
-            calls = itertools.batched(map(bytes.decode, new), _WORDS_PER_CALL)
+        cells = _hashes(words) % len(self._table)
+        slots = self._table[cells]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(slots), words))
+        if len(unknown):
+            new = words.take(unknown)
+            slots[unknown] = self._table[cells[unknown]] = len(self._words) + np.arange(len(new))
+            calls = itertools.batched(new.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
             ids = np.concatenate([self._ids(call, is_pretokenized=True) for call in calls])
-            word_ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
-            id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
+            id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), utf8_of(new)[1][1:], "right")
             self._bounds = np.concatenate([self._bounds, len(self._known_ids) + id_ends])
             self._known_ids = np.concatenate([self._known_ids, ids])
+            self._words = pa.concat_arrays([self._words, new], pa.system_memory_pool())
         return slots
 
     def _ids(self, text: str | tuple[str, ...], is_pretokenized: bool = False) -> np.ndarray:
@@ -113,8 +119,16 @@ class Encoder:
         return np.array(encoded.ids, np.uint32)
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._known_ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        """Keep only the empty word, which no text has, for unused cells of the table to point at."""
+        self._table, self._words = np.zeros(6 * REMEMBERED_WORDS, np.int32), pa.array([b""], pa.large_binary())
+        self._known_ids, self._bounds = np.empty(0, np.uint32), np.zeros(2, np.int64)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit multilinear hash of each of these non-empty words."""
+    data, bounds = utf8_of(words)
+    factors = _HASH_FACTORS.take(ranges(np.zeros(len(words), np.int64), np.diff(bounds)) % len(_HASH_FACTORS))
+    return (np.add.reduceat(factors * data, bounds[:-1]) >> 32).astype(np.intp)
 
 
 def _word_edges(raw: bytes, text_bounds: np.ndarray) -> np.ndarray:
