@@ -28,13 +28,15 @@ MAX_DOCUMENTS = 20_000
 MAX_CANDIDATES = 5_000
 """The markers are chosen from this many words and stems, those in the most toxic documents."""
 
+PASSAGES_PER_TEXT = 8
+"""A labelled document gives at most this many passages, drawn from anywhere in it."""
+
 MIN_PRECISION = 0.9
 
 MIN_LIKELIHOOD_RATIO = 300
 """A marker's labels must be this many times likelier if it is toxic than if it is harmless."""
 
 _PASSAGE_WORDS = 16
-_PASSAGES_PER_KIND = 8
 _STILL_UNEXPLAINED = 0.5
 # SimHashes of unrelated texts come this close about three times in a million.
 _NEAR_BITS = 14
@@ -46,7 +48,12 @@ _PASSAGES = pa.schema({"turn": pa.int32(), "text": pa.string(), "spans": SPANS})
 
 
 def marked_passages(
-    docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_passages: int = MAX_PASSAGES
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_DOCUMENTS,
+    max_candidates: int = MAX_CANDIDATES,
+    max_passages: int = MAX_PASSAGES,
+    passages_per_text: int = PASSAGES_PER_TEXT,
 ) -> DataFrame:
     """At most ``max_passages`` rows of ``text`` and toxic ``spans``, from ``labels`` with ``doc_id`` and ``toxic``.
 
@@ -63,8 +70,8 @@ def marked_passages(
     texts = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = stage(texts.groupBy("text").agg(F.max("toxic").alias("toxic")).select("*", text_hash()), "labelled")
 
-    markers = _choose_markers(sample)
-    passages = stage(map_batches(sample, partial(_cut_passages, markers), _PASSAGES), "passages")
+    markers = _choose_markers(sample, max_candidates)
+    passages = stage(map_batches(sample, partial(_cut_passages, markers, passages_per_text), _PASSAGES), "passages")
     marked, unmarked = (
         passages.where(kind).orderBy("turn", F.xxhash64("text")).limit(max_passages // 2)
         for kind in ("size(spans) > 0", "size(spans) = 0")
@@ -72,7 +79,7 @@ def marked_passages(
     return marked.union(unmarked).drop("turn")
 
 
-def _choose_markers(sample: DataFrame) -> pa.Table:
+def _choose_markers(sample: DataFrame, max_candidates: int) -> pa.Table:
     counted = (
         map_batches(sample, _count_features, _FEATURE_COUNTS)
         .groupBy("feature", "value")
@@ -80,7 +87,7 @@ def _choose_markers(sample: DataFrame) -> pa.Table:
         .withColumn("toxic", F.size("toxic_texts"))
         .where(f"toxic > 1 AND toxic >= {MIN_PRECISION} * (toxic + clean)")
     )
-    candidates = counted.orderBy(F.desc("toxic"), "feature", "value").limit(MAX_CANDIDATES).toArrow().combine_chunks()
+    candidates = counted.orderBy(F.desc("toxic"), "feature", "value").limit(max_candidates).toArrow().combine_chunks()
     if not len(candidates):
         return candidates
     toxic_share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
@@ -133,7 +140,7 @@ def _count_features(batches: Batches) -> Batches:
             yield pa.record_batch([np.full(count, number), coded.dictionary, clean, toxic_texts], _FEATURE_COUNTS)
 
 
-def _cut_passages(markers: pa.Table, batches: Batches) -> Batches:
+def _cut_passages(markers: pa.Table, per_text: int, batches: Batches) -> Batches:
     """A few passages of each text: those with a marker from a toxic text, and any from a clean one."""
     values = [markers.filter(pc.field("feature") == n)["value"].cast(pa.large_binary()) for n in range(len(FEATURES))]
 
@@ -147,7 +154,7 @@ def _cut_passages(markers: pa.Table, batches: Batches) -> Batches:
             # A marker in a clean text is the most telling counter-example.
             heads = with_marker if row["toxic"] or len(with_marker) else heads
             shuffled = np.random.default_rng(abs(row["text_hash"])).permutation(heads)
-            for turn, head in enumerate(shuffled[:_PASSAGES_PER_KIND]):
+            for turn, head in enumerate(shuffled[:per_text]):
                 tokens = np.arange(head, min(head + _PASSAGE_WORDS, stop))
                 origin, marked = words.starts[head], tokens[is_marker[tokens] & row["toxic"]]
                 spans = list(zip(words.starts[marked] - origin, words.ends[marked] - origin, strict=True))

@@ -14,6 +14,7 @@ from callfirst.llm.hash_directory import Directory
 from callfirst.llm.queries import EXACT_DUPLICATES_SQL, exact_duplicates
 from callfirst.llm.shared_files import open_file
 from tests.llm.corpus import ODD_ROWS, documents, nulls_last, odd_documents, prose
+from tests.support import settings
 
 
 def brute_force(rows):
@@ -80,6 +81,16 @@ def test_inserts_build_on_each_other_and_leave_untouched_buckets_alone(spark, tm
     assert len(set(stored_buckets(index.snapshot())) - set(grown)) == 1
 
 
+def test_both_halves_of_a_split_bucket_are_kept_when_they_get_different_owners(spark, tmp_path):
+    rows = [(n, prose(n, 12)) for n in range(400)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        HashIndex(spark, str(tmp_path)).insert(documents(spark, rows))
+        finer = HashIndex(spark, str(tmp_path), bucket_bytes=400)
+        assert {row.group_size for row in finer.insert(documents(spark, rows[:40])).collect()} == {2}
+    assert finer.snapshot().directory.depths.min() >= 5
+    assert sum(map(len, stored_buckets(finer.snapshot()).values())) == len(rows)
+
+
 def test_an_insert_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
     index, docs = HashIndex(spark, str(tmp_path)), documents(spark, [(1, "a b")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
