@@ -111,13 +111,23 @@ def _sample_excerpts(labelled: DataFrame, max_rows: int, seed: int) -> pa.Table:
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), 1 << 40)
     start = draw % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
     # A row's expected rank within its language. The smallest ranks take all languages in turn.
-    ranked = labelled.withColumn("rank", draw / (1 << 40) * rows_of_language).where(F.col("rank") < max_rows)
+    quota = _even_quota([count for _, count in counts], max_rows)
+    ranked = labelled.withColumn("rank", draw / (1 << 40) * rows_of_language).where(F.col("rank") < quota)
     excerpts = ranked.where(F.col("text").rlike(r"\p{L}")).select(
         "rank", "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("text")
     )
     return excerpts.orderBy("rank", "lang", "text").limit(max_rows).toArrow()
 
 
+def _even_quota(counts: list[int], total: int) -> float:
+    """The rows per language that add up to ``total``, when a language with fewer gives all it has."""
+    for done, count in enumerate(sorted(counts)):
+        if count >= (share := total / (len(counts) - done)):
+            break
+        total -= count
+    return share
+
+
 def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     positions = np.arange(lengths.max())[:, None]
     return np.where(positions < lengths, data.take(starts + positions, mode="clip"), np.int16(gru.PAD))
