@@ -25,10 +25,12 @@ UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 20_000
 """The network is fitted on one excerpt from each of at most this many labelled documents."""
 
+EXCERPT_CHARS = 1_000
+"""The length of such an excerpt, which is drawn from anywhere in its text."""
+
 MAX_LANGUAGES = 2_000
 WINDOW_BYTES = 128
 
-_EXCERPT_CHARS = 1_000
 _WINDOWS_PER_UPDATE = 64
 _WINDOWS_PER_PASS = 768
 
@@ -59,7 +61,12 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, hidden: int = 12, updates: int = 300, seed: int = 0
+    docs: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    excerpt_chars: int = EXCERPT_CHARS,
+    hidden: int = 12,
+    updates: int = 300,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` on a sample of at most ``max_rows`` rows, shared evenly by the languages.
 
@@ -67,7 +74,7 @@ def fit_language_model(
     language. Raise ``hidden`` and ``updates`` for more than a dozen languages.
     """
     labelled = docs.select(document_id(), text_or_empty(), F.col("lang").cast("string")).dropna(subset="lang")
-    sample = _sample_excerpts(labelled, max_rows, seed)
+    sample = _sample_excerpts(labelled, max_rows, excerpt_chars, seed)
     if not len(sample):
         return LanguageModel((), {})
     languages, label_of = np.unique(sample["lang"].to_numpy(), return_inverse=True)
@@ -101,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, with_spans: bool =
     return map_batches(texts_of(docs), partial(_identify, model, schema), schema)
 
 
-def _sample_excerpts(labelled: DataFrame, max_rows: int, seed: int) -> pa.Table:
+def _sample_excerpts(labelled: DataFrame, max_rows: int, excerpt_chars: int, seed: int) -> pa.Table:
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a column of languages.")
@@ -109,12 +116,12 @@ def _sample_excerpts(labelled: DataFrame, max_rows: int, seed: int) -> pa.Table:
         return pa.table({})
     rows_of_language = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("lang")]
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), 1 << 40)
-    start = draw % F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1)) + 1
+    start = draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)) + 1
     # A row's expected rank within its language. The smallest ranks take all languages in turn.
     quota = _even_quota([count for _, count in counts], max_rows)
     ranked = labelled.withColumn("rank", draw / (1 << 40) * rows_of_language).where(F.col("rank") < quota)
     excerpts = ranked.where(F.col("text").rlike(r"\p{L}")).select(
-        "rank", "lang", F.substring("text", start.cast("int"), _EXCERPT_CHARS).alias("text")
+        "rank", "lang", F.substring("text", start.cast("int"), excerpt_chars).alias("text")
     )
     return excerpts.orderBy("rank", "lang", "text").limit(max_rows).toArrow()
 
