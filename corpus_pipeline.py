@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return rows of their input
-with all its columns. Null texts count as empty, null ids rank last, and no rows give no rows; each
-operator's docstring has the details.
+with all its columns, whatever those are named. In every stage a null text counts as empty, a text of any
+length is read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,43 @@ from callfirst.plans.scratch import new_folder, short_lived_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows in which a tagger, trained on the labelled documents of ``sf_dir``, finds a toxic span."""
+    """Drop the rows in which a tagger, trained on the labelled documents of ``sf_dir``, finds a toxic span.
+
+    Empty texts stay, repeated rows share their fate, and without labels every row stays.
+    """
     passages = marked_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return without_toxic(docs, fit_tagger(passages))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row: the longest, then that with the smallest id."""
+    """Of texts that are equal but for white space, keep one row: the longest, then that with the smallest id.
+
+    A null id ranks last. One of the empty and blank texts stays, and one of a repeated row.
+    """
     return take_rows(docs, HashIndex(spark, new_folder(spark, "hash-index")).insert(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHashes are connected by steps of at most three bits, keep one row: the smallest id."""
+    """Of documents whose SimHashes are connected by steps of at most three bits, keep one row: the smallest id.
+
+    A null id ranks last. One of the texts without a word stays, and one of a repeated row.
+    """
     return take_rows(docs, near_duplicate_groups(docs, shingle_words=3, max_distance=3).where("kept").distinct())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their target weights. A row is dropped, kept or given twice."""
+    """Bring domains, languages and sources to their target weights. A row is dropped, kept or given twice.
+
+    A null language or source is one of its own. Repeated rows and null ids are documents like any other.
+    """
     return mix_documents(docs, STANDARD_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1024, and return the pieces with their token ids."""
+    """Place every row's tokens in sequences of 1024, and return the pieces with their token ids.
+
+    An empty text is just the end id. A repeated row is packed each time, and a null id stays null.
+    """
     return packing_plan(docs)
 
 
