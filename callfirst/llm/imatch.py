@@ -29,7 +29,7 @@ THINNING = 0.8
 """The lexicon of each signature is this much smaller than that of the one before it."""
 
 MAX_BROADCAST_TERMS = 2_000_000
-"""A lexicon up to this size, 16 MB of hashes, is broadcast. A larger one is joined by a shuffle."""
+"""A lexicon up to this size, 32 MB of hashes and codes, is broadcast. A larger one is joined by a shuffle."""
 
 _DIGITS = 16
 _NO_TERMS = "0" * _DIGITS
