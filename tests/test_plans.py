@@ -89,7 +89,7 @@ def test_bucketed_tables_need_no_shuffle_at_all(spark, sample_dir):
         assert "Exchange" not in plan_of(with_event_features(leads, events))
 
 
-@pytest.mark.parametrize(("plan", "most"), [("small_data_plans", 5), ("large_data_plans", 14)])
+@pytest.mark.parametrize(("plan", "most"), [("small_data_plans", 4), ("large_data_plans", 13)])
 def test_the_model_input_needs_few_exchanges(spark, sample_dir, request, plan, most):
     if plan == "large_data_plans":
         request.getfixturevalue(plan)
@@ -102,6 +102,7 @@ def test_events_are_tallied_only_by_what_the_features_need(spark, sample_dir):
     assert "explode([0,3])" in plan_of(with_event_features(data.train, data.events, names=["slot_mode"]))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_a_narrow_feature_reads_only_its_columns(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
     decayed = with_activity_features(data.train, data.events, ["ev_decay_sum_24h"]).select("ev_decay_sum_24h")
