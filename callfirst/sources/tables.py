@@ -2,7 +2,7 @@
 
 A path that ends in ``.csv`` or ``.json``, be it a file, a folder or a pattern, is read as such. Any
 other path is read as Parquet. Leads and events may also be given as ``table:<name>``, a table in the
-catalog. If both are bucketed alike by ``lead_id``, their join needs no shuffle.
+catalog. If both are bucketed alike by ``lead_id`` and no lead is hot, their join needs no shuffle.
 """
 
 import re
