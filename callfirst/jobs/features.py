@@ -140,9 +140,13 @@ def freeze_vocabulary(spark: SparkSession, train: str, test: str, events: str, o
 
     Passing that file to the feature and training jobs gives these values columns of their own.
     """
-    found = fit_event_vocabulary(read_splits(spark, train, test, _ANCHOR), read_events(spark, events))
-    vocabulary = write_table(found, f"{output}/vocabulary")
-    write_json(spark, f"{output}/event_spec.json", asdict(spec_from_vocabulary(vocabulary)))
+    return write_vocabulary(read_splits(spark, train, test, _ANCHOR), read_events(spark, events), output)
+
+
+def write_vocabulary(leads: DataFrame, events: DataFrame, output: str) -> DataFrame:
+    """``freeze_vocabulary`` for leads that have a column ``split``."""
+    vocabulary = write_table(fit_event_vocabulary(leads, events), f"{output}/vocabulary")
+    write_json(leads.sparkSession, f"{output}/event_spec.json", asdict(spec_from_vocabulary(vocabulary)))
     return vocabulary
 
 

@@ -55,10 +55,13 @@ class EventSpec:
     half_life_hours: tuple[int, ...] = (24, 168)
     session_gap_hours: int = 6
     never_seen_recency: float = 0.0
+    ratio_types: tuple[str, ...] = EVENT_TYPES
+    """The types that also get their share of all events, in this order, if they are among ``event_types``."""
 
     def families(self) -> dict[str, dict[str, str]]:
         """The formula of every feature, by family and name."""
         types = list(enumerate(map(column_label, self.event_types)))
+        with_ratio = [types[self.event_types.index(kind)] for kind in self.ratio_types if kind in self.event_types]
         contexts = list(enumerate(map(column_label, self.contexts)))
         short, long = min(self.half_life_hours), max(self.half_life_hours)
         return {
@@ -78,7 +81,7 @@ class EventSpec:
             "volume": {"ev_cnt": _or_zero("_typed_events")},
             "type_ratios": {
                 f"ratio_{label}_to_total": _guarded_ratio(f"_type{i}_events", "_typed_events")
-                for i, label in types
+                for i, label in with_ratio
             },
             "ctx_shares": {
                 f"ctx_share_{label}": _or_zero(f"_context{i}_events / _context_events")
@@ -124,7 +127,8 @@ class EventSpec:
 
     @classmethod
     def from_json(cls, settings: dict) -> "EventSpec":
-        """The inverse of ``dataclasses.asdict``, after a round trip through JSON."""
+        """The inverse of ``dataclasses.asdict``. Settings that name no ``ratio_types`` give every type a ratio."""
+        settings = {"ratio_types": settings.get("event_types", EVENT_TYPES)} | settings
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in settings.items()})
 
 

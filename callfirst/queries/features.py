@@ -8,7 +8,7 @@ from callfirst.learning.baselines import with_user_record
 from callfirst.learning.weights import with_class_weights
 from callfirst.operators import business, percentiles
 from callfirst.operators.estimates import estimate_price_percentiles
-from callfirst.operators.event_spec import DEFAULT_SPEC
+from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
 from callfirst.operators.profiling import describe_columns
 from callfirst.plans.scratch import new_folder
 from callfirst.queries.layout import LEAD_VALUES, packed
@@ -18,15 +18,29 @@ from callfirst.sources.tables import DataFolder
 def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 96 event features of every training and test lead, by family."""
     table = jobs.build_event_features(spark, *DataFolder(spark, data_dir).inputs, new_folder(spark, "event-features"))
-    families = DEFAULT_SPEC.families()
+    return _by_family(table, DEFAULT_SPEC)
 
-    def family(name: str) -> str:
-        return packed(name, families[name])
+
+def learnt_vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same families, with elements for every type and context that training has seen, in code point order."""
+    inputs, folder = DataFolder(spark, data_dir).inputs, new_folder(spark, "learnt-features")
+    jobs.freeze_vocabulary(spark, *inputs, folder)
+    table = jobs.build_event_features(spark, *inputs, f"{folder}/features", f"{folder}/event_spec.json")
+    return _by_family(table, jobs.read_event_spec(spark, f"{folder}/event_spec.json"))
+
+
+def _by_family(table: DataFrame, spec: EventSpec) -> DataFrame:
+    families = spec.families()
+
+    def family(name: str, element_type: str = "DOUBLE") -> str:
+        return f"{array_of(families[name], element_type)} AS {name}"
 
     return table.selectExpr(
         "split",
         "lead_id",
-        *map(family, ["window_counts", "window_flags", "recency"]),
+        family("window_counts", "BIGINT"),
+        family("window_flags", "INT"),
+        family("recency"),
         "ev_cnt",
         *map(family, ["type_ratios", "ctx_shares", "summary", "decay", "slots"]),
         packed("contexts", ["ctx_mode", "last_ctx_seq"]),
@@ -35,17 +49,6 @@ def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def learnt_vocabulary_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits' features per event type and context, for all that training has seen, in code point order."""
-    inputs, folder = DataFolder(spark, data_dir).inputs, new_folder(spark, "learnt-features")
-    jobs.freeze_vocabulary(spark, *inputs, folder)
-    table = jobs.build_event_features(spark, *inputs, f"{folder}/features", f"{folder}/event_spec.json")
-    families = jobs.read_event_spec(spark, f"{folder}/event_spec.json").families()
-    kinds = {"window_counts": "BIGINT", "recency": "DOUBLE", "type_ratios": "DOUBLE", "ctx_shares": "DOUBLE"}
-    arrays = (f"{array_of(families[name], kind)} AS {name}" for name, kind in kinds.items())
-    return table.selectExpr("split", "lead_id", *arrays)
-
-
 def business_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 35 features that derive from each training lead's own columns, by family."""
     leads = DataFolder(spark, data_dir).path("train_leads")

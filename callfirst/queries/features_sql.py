@@ -45,10 +45,12 @@ learnt AS (
 )
 SELECT split, lead_id,
        flatten([{each("[len([h FOR h IN hours IF h <= #]) FOR hours IN ages]", _WINDOWS)}]) AS window_counts,
-       [coalesce(list_min(hours), 0) FOR hours IN ages] AS recency,
-       [len(hours) / (n_typed + 1e-6) FOR hours IN ages] AS type_ratios,
-       [len([w FOR w IN ways IF w = context]) / greatest(n_ways, 1) FOR context IN contexts] AS ctx_shares
-FROM by_type
+       window_flags, [coalesce(list_min(hours), 0) FOR hours IN ages] AS recency, ev_cnt,
+       [len(ages[list_position(types, kind)]) / (n_typed + 1e-6)
+        FOR kind IN [{each("'#'", EVENT_TYPES)}] IF list_contains(types, kind)] AS type_ratios,
+       [len([w FOR w IN ways IF w = context]) / greatest(n_ways, 1) FOR context IN by_type.contexts] AS ctx_shares,
+       summary, decay, slots, fixed.contexts, last_event_type, mode_ratios
+FROM by_type JOIN ({EVENT_FEATURE_TABLE}) fixed USING (split, lead_id)
 """
 
 
