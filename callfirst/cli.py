@@ -25,6 +25,7 @@ JOBS: tuple[Job, ...] = (
     ingest.ingest_events,
     ingest.upsert_leads,
     reports.write_profile,
+    reports.write_drift_report,
     features.freeze_vocabulary,
     features.encode_contexts,
     features.build_event_features,

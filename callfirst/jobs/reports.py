@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callfirst.jobs.features import build_model_input
+from callfirst.operators.columns import FeatureList
+from callfirst.operators.drift import feature_drift
 from callfirst.operators.profiling import profile
 from callfirst.operators.score_checks import check_scores, require_valid_scores
+from callfirst.plans.scratch import stage_folder
 from callfirst.sources.score_files import read_score_file
 from callfirst.sources.tables import read_events, read_leads, write_table
 
@@ -13,6 +17,14 @@ def write_profile(spark: SparkSession, train: str, test: str, events: str, outpu
     return write_table(profile(read_leads(spark, train), read_leads(spark, test), read_events(spark, events)), output)
 
 
+def write_drift_report(
+    spark: SparkSession, train: str, test: str, events: str, output: str, event_spec: str | None = None
+) -> DataFrame:
+    """Write how far each model feature's distribution has moved from the training leads to the test leads."""
+    table = build_model_input(spark, train, test, events, stage_folder(spark, "model-input"), event_spec)
+    return write_table(feature_drift(table, FeatureList.of(table).without(["split"])), output)
+
+
 def check_score_file(spark: SparkSession, scores: str, leads: str, report_only: bool = False) -> DataFrame:
     """Fail unless a CSV score file has exactly one score between 0 and 1 for each lead.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.functions.text import array_of
 from callfirst.jobs import features as jobs
+from callfirst.jobs.reports import write_drift_report
 from callfirst.learning.baselines import with_user_record
 from callfirst.learning.weights import with_class_weights
 from callfirst.operators import business, percentiles
@@ -76,6 +77,11 @@ def model_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the 245 features has moved between the training leads and the later test leads."""
+    return write_drift_report(spark, *DataFolder(spark, data_dir).inputs, new_folder(spark, "drift"))
+
+
 def price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training lead's price percentile within its car segment and its region."""
     return percentiles.price_percentiles(DataFolder(spark, data_dir).train)

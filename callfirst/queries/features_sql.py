@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``queries.features``."""
 
-from callfirst.operators.event_spec import CONTEXTS, EVENT_TYPES
+from callfirst.operators.business import BUSINESS_FEATURES
+from callfirst.operators.event_spec import CONTEXTS, DEFAULT_SPEC, EVENT_TYPES
 from callfirst.queries.common_sql import BOTH_SPLITS, SESSION_COUNT, each, history, percentile
 from callfirst.queries.history_sql import DECAY_COLUMNS, DOMINANT_COLUMNS, LAST_COLUMNS, SUMMARY_COLUMNS
 from callfirst.schema import CONTEXT_COLUMNS, NUMERIC_COLUMNS
@@ -95,6 +96,40 @@ SELECT split, lead_id, assignment_date, target,
 FROM (SELECT *, {_BUSINESS_COLUMNS} FROM ({BOTH_SPLITS})) JOIN ({EVENT_FEATURE_TABLE}) USING (split, lead_id)
 """
 
+_SPLITS = ("train", "test")
+_CATEGORIES = (*CONTEXT_COLUMNS, "ctx_mode", "last_ctx_seq", "last_event_type")
+_NUMBERS = (*NUMERIC_COLUMNS, *BUSINESS_FEATURES, *(n for n in DEFAULT_SPEC.formulas() if n not in _CATEGORIES))
+
+FEATURE_DRIFT_REPORT = f"""
+WITH inputs AS MATERIALIZED ({MODEL_INPUT_TABLE}), numbers AS (
+    SELECT [{each("'#'", _NUMBERS)}] AS names
+), categories AS (
+    SELECT [{each("'#'", _CATEGORIES)}] AS names
+), listed AS (
+    SELECT unnest(names) AS feature, 'numeric' AS role FROM numbers
+    UNION ALL SELECT unnest(names), 'categorical' FROM categories
+), cells AS (
+    SELECT split, unnest(names) AS feature, round(unnest(numeric_values || business_values || event_values), 9) AS x
+    FROM inputs, numbers
+    UNION ALL BY NAME
+    SELECT split, unnest(names) AS feature, unnest(context_values || event_labels) AS level FROM inputs, categories
+), sizes AS (
+    SELECT feature, role,
+           {each("count(*) FILTER (split = '#' AND (x IS NOT NULL OR level IS NOT NULL)) AS #_values", _SPLITS)},
+           {each("count(*) FILTER (split = '#' AND x IS NULL AND level IS NULL) AS #_nulls", _SPLITS)}
+    FROM listed LEFT JOIN cells USING (feature) GROUP BY feature, role
+), gaps AS (
+    SELECT feature, sum(CASE split WHEN 'train' THEN test_values ELSE -train_values END) AS gap,
+           sum(gap) OVER (PARTITION BY feature ORDER BY x) AS gap_so_far
+    FROM cells JOIN sizes USING (feature) WHERE x IS NOT NULL OR level IS NOT NULL GROUP BY feature, x, level
+)
+SELECT sizes.*, CASE role WHEN 'numeric' THEN widest ELSE total / 2 END / nullif(train_values * test_values, 0)
+                AS distance
+FROM sizes
+LEFT JOIN (SELECT feature, max(abs(gap_so_far)) AS widest, sum(abs(gap)) AS total FROM gaps GROUP BY feature)
+USING (feature)
+"""
+
 PRICE_PERCENTILES = f"""
 SELECT lead_id, {percentile("car_segment")} AS price_pct_in_segment, {percentile("region")} AS price_pct_in_region
 FROM train_leads
