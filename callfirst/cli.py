@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfirst.jobs import features, ingest, reports, requests, scoring, studies, training
+from callfirst.jobs import features, ingest, model_choice, reports, requests, retraining, scoring, studies, training
 from callfirst.plans.scratch import short_lived_stages
 from callfirst.queries.catalog import run_query
 from callfirst.streaming.events import stream_event_log, stream_features, stream_sessions
@@ -24,6 +24,7 @@ JOBS: tuple[Job, ...] = (
     ingest.ingest_leads,
     ingest.ingest_events,
     ingest.upsert_leads,
+    ingest.append_events,
     reports.write_profile,
     reports.write_drift_report,
     features.freeze_vocabulary,
@@ -38,6 +39,11 @@ JOBS: tuple[Job, ...] = (
     training.tune_settings,
     training.train_bundle,
     training.run_experiment,
+    model_choice.tune_regularisation,
+    model_choice.choose_members,
+    model_choice.audit_experiment,
+    retraining.apply_deliveries,
+    retraining.retrain,
     studies.ablate_features,
     studies.sweep_thresholds,
     scoring.score_leads,

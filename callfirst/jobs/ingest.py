@@ -8,7 +8,7 @@ from callfirst.plans.scratch import stage
 from callfirst.schema import LABELLED_LEAD_SCHEMA, LINEAGE_COLUMNS
 from callfirst.sources.deliveries import bad_lines, event_lines, good_rows, lead_lines
 from callfirst.sources.stored import StoredTable
-from callfirst.sources.tables import read_deliveries, read_leads, write_by_verdict
+from callfirst.sources.tables import read_deliveries, read_events, read_leads, write_by_verdict
 
 # An original lead has no lineage, and nulls sort first, so any delivered line is newer.
 _VERSION = "struct(delivered_ts, file_id, line_no)"
@@ -59,3 +59,25 @@ def upsert_leads(spark: SparkSession, leads: str, files: str, output: str) -> Da
     changes = newest.join(stored, "lead_id", "left").where(f"stored IS NULL OR stored.version < {_VERSION}")
     table.add(derive(changes, origin="IF(stored.origin <> 'inserted', 'updated', 'inserted')").drop("stored"))
     return table.read(delivered.schema)
+
+
+def append_events(spark: SparkSession, events: str, files: str, output: str) -> DataFrame:
+    """Add the good lines of event files to a stored log, which starts as a copy of ``events``.
+
+    Repeated lines all count, but a file counts once: its events carry its ``file_id``, and are added in one
+    change. So files may be applied again, and a stopped run may simply be repeated.
+    """
+    table = StoredTable(spark, f"{output}/events")
+    quarantine = StoredTable(spark, f"{output}/event_quarantine", key=["file_id", "line_no"])
+    delivered = read_deliveries(spark, files)
+    if not table.exists():
+        table.replace(union_all([good_rows(event_lines(delivered.limit(0))), read_events(spark, events)]))
+
+    # The original events have no file, so their row groups are skipped.
+    applied = table.read().where("file_id IS NOT NULL").select("file_id").distinct()
+    lines = stage(event_lines(delivered.join(applied, "file_id", "left_anti")), "lines")
+    rejected = bad_lines(lines).select(*LINEAGE_COLUMNS, "status", "line")
+    for target, rows in ((quarantine, rejected), (table, good_rows(lines))):
+        if not rows.isEmpty():
+            target.add(rows)
+    return table.read()

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,19 @@ from callfirst.functions.text import quoted
 from callfirst.jobs.features import build_model_input, read_event_spec
 from callfirst.learning.bundle import Bundle
 from callfirst.learning.encoding import VECTOR
-from callfirst.learning.ensemble import ENSEMBLE, SEED, SEEDS, VARIANTS, Member, Settings, fit_ensemble, members
+from callfirst.learning.ensemble import (
+    ENSEMBLE,
+    SEED,
+    SEEDS,
+    VARIANTS,
+    Ensemble,
+    Member,
+    Settings,
+    fit_ensemble,
+    members,
+)
 from callfirst.learning.selection import SCAN, THRESHOLD, Importances
-from callfirst.learning.tuning import MAX_ROUNDS, TRIALS, best_trial, trial_table, tune
+from callfirst.learning.tuning import MAX_ROUNDS, TRIALS, Trial, best_trial, trial_table, tune
 from callfirst.learning.validation import LABELLED, CrossValidation, fold_quality
 from callfirst.operators.columns import FeatureList, require_columns, require_unique_leads
 from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
@@ -74,11 +85,10 @@ def train_bundle(
     vocabulary job write. The bundle is loaded again and must score every training lead as the fitted
     ensemble does. Those scores are returned.
     """
-    tuned = Settings(**read_json(spark, settings)) if settings else Settings()
-    kept = _read_features(spark, features)
+    tuned, kept = read_settings(spark, settings, rounds), read_features(spark, features)
     spec = read_event_spec(spark, event_spec)
     table = training_table(spark, leads, events, spec)
-    trained = fit_bundle(table, replace(tuned, rounds=rounds or tuned.rounds), spec, kept, members(seeds, variants))
+    trained = fit_bundle(table, tuned, spec, kept, members(seeds, variants))
     trained.save(spark, bundle)
 
     fitted, reloaded = trained.ensemble, Bundle.load(spark, bundle).ensemble
@@ -135,29 +145,63 @@ def tune_settings(
     Give it the ``features`` and ``event_spec`` files that training will get.
     """
     table = training_table(spark, leads, events, read_event_spec(spark, event_spec))
-    validation = CrossValidation.prepare(table, _read_features(spark, features))
-    return _tune_and_record(validation, output, trials, max_rounds, seed)[1]
+    tried = tune(CrossValidation.prepare(table, read_features(spark, features)), trials, max_rounds, seed)
+    return record_trials(spark, tried, _default_settings(max_rounds), output)[1]
 
 
-def _read_features(spark: SparkSession, path: str | None) -> FeatureList | None:
+def read_settings(spark: SparkSession, path: str | None, rounds: int | None = None) -> Settings:
+    """The boosting settings in a JSON file, or the default ones, with other ``rounds`` if those are given."""
+    settings = Settings(**read_json(spark, path)) if path else Settings()
+    return replace(settings, rounds=rounds or settings.rounds)
+
+
+def read_features(spark: SparkSession, path: str | None) -> FeatureList | None:
+    """The feature list in a JSON file, if there is a ``path``."""
     return FeatureList.from_json(read_json(spark, path)) if path else None
 
 
-def _tune_and_record(
-    validation: CrossValidation, output: str, trials: int, max_rounds: int, seed: int
+def _default_settings(max_rounds: int) -> Settings:
+    return Settings(rounds=min(Settings.rounds, max_rounds))
+
+
+def record_trials(
+    spark: SparkSession, tried: Sequence[Trial], untuned: Settings, output: str
 ) -> tuple[Settings, DataFrame]:
-    spark = validation.table.sparkSession
-    tried = tune(validation, trials, max_rounds, seed)
-    if best := best_trial(tried):
-        settings = best.settings
-    else:
-        log.warning("No fold has a success to validate on, so the default settings stand.")
-        settings = Settings(rounds=min(Settings.rounds, max_rounds))
+    """Write the table trials and best_settings.json, and return both. If none was rated, ``untuned`` stands."""
+    if not (best := best_trial(tried)):
+        log.warning("No fold has a success to validate on, so the untuned settings stand.")
+    settings = best.settings if best else untuned
     recorded = write_table(trial_table(spark, tried).coalesce(1), f"{output}/trials")
     write_json(spark, f"{output}/best_settings.json", asdict(settings))
     return settings, recorded
 
 
+class TunedModel(NamedTuple):
+    """A fitted ensemble, the out-of-fold scores of its settings, and their daily AP by fold and overall."""
+
+    ensemble: Ensemble
+    out_of_fold: DataFrame
+    figures: dict
+
+
+def select_tune_and_fit(table: DataFrame, output: str, trials: int, max_rounds: int) -> TunedModel:
+    """Take a stored, labelled feature table through every step to a model, recording each in ``output``."""
+    spark = table.sparkSession
+    kept = Importances.measure(table, FeatureList.of(table), min(SCAN.rounds, max_rounds)).kept()
+    write_json(spark, f"{output}/kept_features.json", kept.to_json())
+
+    validation = CrossValidation.prepare(table, kept)
+    settings, _ = record_trials(spark, tune(validation, trials, max_rounds), _default_settings(max_rounds), output)
+
+    out_of_fold = stage(validation.scores(settings).select("fold", *LABELLED, "score"), "scores")
+    folds = sorted(fold_quality(out_of_fold).collect())
+    mean, deviation = (folds[0].cv_mean, folds[0].cv_std) if folds else (None, None)
+    log.info("Cross-validated daily average precision: %s, deviation %s", mean, deviation)
+    figures = {"cv_mean": mean, "cv_std": deviation, "fold_aps": [fold.daily_ap for fold in folds]}
+    write_json(spark, f"{output}/cross_validation.json", figures)
+    return TunedModel(fit_ensemble(table, kept, settings), out_of_fold, figures)
+
+
 def run_experiment(
     spark: SparkSession,
     train: str,
@@ -175,20 +219,7 @@ def run_experiment(
     """
     both = build_model_input(spark, train, test, events, f"{output}/model_input", event_spec)
     train_table, test_table = split_tables(both)
-
-    kept = Importances.measure(train_table, FeatureList.of(train_table), min(SCAN.rounds, max_rounds)).kept()
-    write_json(spark, f"{output}/kept_features.json", kept.to_json())
-
-    validation = CrossValidation.prepare(train_table, kept)
-    settings, _ = _tune_and_record(validation, output, trials, max_rounds, SEED)
-
-    folds = sorted(fold_quality(validation.scores(settings)).collect())
-    mean, deviation = (folds[0].cv_mean, folds[0].cv_std) if folds else (None, None)
-    log.info("Cross-validated daily average precision: %s, deviation %s", mean, deviation)
-    report = {"cv_mean": mean, "cv_std": deviation, "fold_aps": [fold.daily_ap for fold in folds]}
-    write_json(spark, f"{output}/cross_validation.json", report)
-
-    ensemble = fit_ensemble(train_table, kept, settings)
+    ensemble = select_tune_and_fit(train_table, output, trials, max_rounds).ensemble
     write_score_file(ensemble.score(test_table, ["lead_id"]), f"{output}/submission.csv")
     submission = read_score_file(spark, f"{output}/submission.csv")
     require_valid_scores(submission, read_leads(spark, test, ["lead_id"]))

@@ -1,18 +1,19 @@
-"""A seeded random search of the ensemble's settings for the best cross-validated daily AP."""
+"""Seeded random searches of the ensemble's settings for the best cross-validated daily AP."""
 
 import math
 import random
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callfirst.learning.early_stop import Course, MedianRule
 from callfirst.learning.ensemble import SEED, Settings, fit_ensembles, members
-from callfirst.learning.validation import CrossValidation
+from callfirst.learning.validation import LABELLED, CrossValidation
 from callfirst.operators.metrics import daily_average_precision
 from callfirst.plans.frames import local_table
 from callfirst.plans.parallel import parallel_map
+from callfirst.plans.scratch import stage
 
 TRIALS = 100
 MIN_ROUNDS, MAX_ROUNDS = 200, 1000
@@ -20,51 +21,71 @@ MIN_ROUNDS, MAX_ROUNDS = 200, 1000
 
 @dataclass(frozen=True)
 class Trial:
-    """One candidate's settings and how it fared."""
+    """One candidate's settings, how it fared and, if the search kept them, its ``scores`` on each fold."""
 
     number: int
     settings: Settings
     course: Course
+    scores: Mapping[int, DataFrame]
 
 
 def draw_settings(generator: random.Random, max_rounds: int = MAX_ROUNDS) -> Settings:
     """A random point of the search space. A lower ``max_rounds`` scales the range of rounds down."""
-    return Settings(
+    boosting = Settings(
         rounds=math.ceil(generator.randint(MIN_ROUNDS, MAX_ROUNDS) * max_rounds / MAX_ROUNDS),
         learning_rate=math.exp(generator.uniform(math.log(0.01), math.log(0.3))),
         depth=generator.randint(3, 10),
         min_leaf_rows=generator.randint(10, 100),
         positive_weight=generator.uniform(1, 5),
-        row_share=generator.uniform(0.4, 1),
-        feature_share=math.exp(generator.uniform(math.log(0.05), 0)),
     )
+    return draw_shares(generator, boosting)
+
+
+def draw_shares(generator: random.Random, settings: Settings) -> Settings:
+    """``settings`` with random shares of the rows and, on a log scale, of the features."""
+    row_share, log_feature_share = generator.uniform(0.4, 1), generator.uniform(math.log(0.05), 0)
+    return replace(settings, row_share=row_share, feature_share=math.exp(log_feature_share))
 
 
 def tune(
     validation: CrossValidation, trials: int = TRIALS, max_rounds: int = MAX_ROUNDS, seed: int = SEED
 ) -> list[Trial]:
-    """Cross-validate ``trials`` one-seed ensembles, fitting no further folds for one that is stopped.
+    """Search all settings at once."""
+    generator = random.Random(seed)
+    return search(validation, [draw_settings(generator, max_rounds) for _ in range(trials)], seed)
+
+
+def tune_shares(validation: CrossValidation, untuned: Settings, trials: int = TRIALS, seed: int = SEED) -> list[Trial]:
+    """Search the regularisation alone, and keep the scores. Trial 0 is ``untuned`` and is never stopped."""
+    generator = random.Random(seed)
+    candidates = [untuned, *(draw_shares(generator, untuned) for _ in range(trials - 1))]
+    return search(validation, candidates, seed, keep_scores=True)
+
+
+def search(
+    validation: CrossValidation, candidates: Sequence[Settings], seed: int = SEED, keep_scores: bool = False
+) -> list[Trial]:
+    """Cross-validate a one-seed ensemble per candidate, fitting no further folds for one that is stopped.
 
     The folds that the median rule can never spare are fitted side by side first. The rest follow in
     order, so the outcome is that of a search that ran one fit after another.
     """
-    generator, rule, line_up = random.Random(seed), MedianRule(), members([seed])
-    candidates = [draw_settings(generator, max_rounds) for _ in range(trials)]
-    folds = {fold.number: fold for fold in validation.folds}
+    rule, line_up, trials = MedianRule(), members([seed]), range(len(candidates))
+    folds, kept = {fold.number: fold for fold in validation.folds}, [{} for _ in trials]
 
     def measure(step: tuple[int, int]) -> float | None:
-        settings, fold = candidates[step[0]], folds[step[1]]
-        [ensemble] = fit_ensembles([fold.training], settings, line_up)
-        rated = daily_average_precision(ensemble.score_vectors(fold.valid))
-        return rated.selectExpr("round(daily_ap, 12)").first()[0]
-
-    certain = [(t, f) for t in range(trials) for f in folds if t < rule.startup_candidates or f <= rule.first_fold]
+        trial, fold = step[0], folds[step[1]]
+        [ensemble] = fit_ensembles([fold.training], candidates[trial], line_up)
+        scores = ensemble.score_vectors(fold.valid)
+        if keep_scores:
+            scores = kept[trial][fold.number] = stage(scores.select(*LABELLED, "score"), "scores")
+        return daily_average_precision(scores).selectExpr("round(daily_ap, 12)").first()[0]
+
+    certain = [(t, f) for t in trials for f in folds if t < rule.startup_candidates or f <= rule.first_fold]
     slots = len(line_up) * validation.job_slots
     known = dict(zip(certain, parallel_map(validation.table.sparkSession, measure, certain, slots), strict=True))
-    return [
-        Trial(t, settings, rule.follow((f, known[t, f] if (t, f) in known else measure((t, f))) for f in folds))
-        for t, settings in enumerate(candidates)
-    ]
+    courses = [rule.follow((f, known[t, f] if (t, f) in known else measure((t, f))) for f in folds) for t in trials]
+    return list(map(Trial, trials, candidates, courses, kept))
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:

@@ -1,7 +1,7 @@
 """Cross-validation over time. MLlib's ``CrossValidator`` would fit on folds that lie in the future."""
 
 import statistics
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -81,11 +81,13 @@ class CrossValidation:
 
     def scores_of(self, learn: Callable[[FoldData], DataFrame]) -> DataFrame:
         """Out-of-fold scores of any other learner, such as those in ``learning.rivals``."""
-        if not self.folds:
-            return self._no_scores()
         spark = self.table.sparkSession
         scored = parallel_map(spark, lambda fold: (fold.number, learn(fold)), self.folds, self.job_slots)
-        return stack_labelled(dict(scored), "fold").select("fold", *LABELLED, "score")
+        return self.stacked(dict(scored))
+
+    def stacked(self, scores: Mapping[int, DataFrame]) -> DataFrame:
+        """The ``scores`` of each fold, by its number, as one table."""
+        return stack_labelled(scores, "fold").select("fold", *LABELLED, "score") if scores else self._no_scores()
 
     def _no_scores(self) -> DataFrame:
         schema = "fold int, lead_id string, assignment_date date, target int, score double"

@@ -90,11 +90,13 @@ GROUP BY file_id, line_no, lead_id
 
 _WHOLE_LEAD = f"lead_id, user_id, assignment_ts, assignment_date, {LEAD_VALUES}, target"
 
+NEWEST_LEAD_LINES = f"""
+FROM ({LEAD_LINES}) WHERE status = 'ok' AND assignment_date IS NOT NULL AND target IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY delivered_ts DESC, file_id DESC, line_no DESC) = 1
+"""
+
 UPSERT_LEAD_FILES = f"""
-WITH winners AS (
-    FROM ({LEAD_LINES}) WHERE status = 'ok' AND assignment_date IS NOT NULL AND target IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY delivered_ts DESC, file_id DESC, line_no DESC) = 1
-)
+WITH winners AS ({NEWEST_LEAD_LINES})
 SELECT {_WHOLE_LEAD},
        CASE WHEN lead_id IN (SELECT lead_id FROM train_leads) THEN 'updated' ELSE 'inserted' END AS origin
 FROM winners

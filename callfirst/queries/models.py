@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callfirst.jobs import requests, scoring, studies, training
+from callfirst.jobs import model_choice, requests, retraining, scoring, studies, training
 from callfirst.jobs.features import build_model_input
 from callfirst.learning import experiments, rivals
 from callfirst.learning.ensemble import Settings, fit_ensemble
@@ -57,6 +57,14 @@ def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_bundle(spark, *data.training_inputs, new_folder(spark, "bundle"), Budget.of(spark).rounds)
 
 
+def retrain_on_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lead's score and some of its stored features, after the delivered files and a new fit."""
+    data = DataFolder(spark, data_dir)
+    inputs = *data.inputs, data.path("lead_files"), data.path("event_files")
+    shown = ["assignment_ts", "target", "ev_cnt", "ev_decay_sum_168h", "last_ctx_seq", "price_pct_in_segment"]
+    return retraining.retrain(spark, *inputs, new_folder(spark, "retraining"), Budget.of(spark).rounds, columns=shown)
+
+
 def score_leads_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test lead's probability of success, from a saved bundle."""
     data = DataFolder(spark, data_dir)
@@ -97,6 +105,13 @@ def submission_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_experiment(spark, *inputs, new_folder(spark, "experiment"), budget.trials, budget.search_rounds)
 
 
+def experiment_holdout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the experiment's cross-validated quality holds on later dates that none of its steps saw."""
+    inputs, budget = DataFolder(spark, data_dir).training_inputs, Budget.of(spark)
+    output = new_folder(spark, "audit")
+    return model_choice.audit_experiment(spark, *inputs, output, budget.trials, budget.search_rounds)
+
+
 def ensemble_member_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's probability for every test lead, beside their blend."""
     both = build_model_input(spark, *DataFolder(spark, data_dir).inputs, new_folder(spark, "model-input"))
@@ -155,6 +170,19 @@ def tune_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.drop("row_share", "feature_share")
 
 
+def tune_regularisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores with the untuned shares of rows and features, and with the best that a search finds."""
+    inputs, budget = DataFolder(spark, data_dir).training_inputs, Budget.of(spark)
+    output = new_folder(spark, "regularisation")
+    return model_choice.tune_regularisation(spark, *inputs, output, max(budget.trials, 2), budget.rounds)
+
+
+def choose_ensemble_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold scores of every set of variants with one seed and with three, the best line-up marked."""
+    inputs = DataFolder(spark, data_dir).training_inputs
+    return model_choice.choose_members(spark, *inputs, new_folder(spark, "members"), Budget.of(spark).rounds)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by their importance to one quick model."""
     table = _training_table(spark, data_dir)
