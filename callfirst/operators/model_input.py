@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from callfirst.functions.text import quoted
 from callfirst.operators.as_of import with_event_features_as_of
@@ -11,7 +10,6 @@ from callfirst.operators.business import with_business_features, with_formulas
 from callfirst.operators.columns import FeatureList, name_missing_levels
 from callfirst.operators.event_features import with_event_features
 from callfirst.operators.event_spec import DEFAULT_SPEC, EventSpec
-from callfirst.operators.history import visible_history
 from callfirst.operators.percentiles import with_request_percentiles
 from callfirst.plans.frames import stack_labelled
 from callfirst.plans.scratch import stage
@@ -39,47 +37,14 @@ def model_input(
     Leads that differ in the ``batch`` columns do not influence each other. Null categories become
     ``missing`` only after the percentiles, so that they do not form a price group.
     """
-    return with_event_features(_with_own_features(leads, batch), events, spec, keys=[*batch, "lead_id"])
+    return with_event_features(with_own_features(leads, batch), events, spec, keys=[*batch, "lead_id"])
 
 
-def _with_own_features(leads: DataFrame, batch: Sequence[str]) -> DataFrame:
+def with_own_features(leads: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """The part of ``model_input`` that needs no event."""
     return name_missing_levels(with_business_features(leads, batch), FeatureList.of(leads).without(batch).categorical)
 
 
-def updated_model_input(
-    stored: DataFrame, leads: DataFrame, events: DataFrame, late: DataFrame, spec: EventSpec, batch: Sequence[str] = ()
-) -> DataFrame:
-    """The ``model_input`` of ``leads``, reusing what still holds of the one ``stored`` earlier.
-
-    ``late`` are those of ``events`` that came since, and ``spec`` may have changed only in its vocabulary. A
-    history is summed again only if its lead is new, was assigned at another time, has a late event, or has a
-    value that had no column. Business features are all redone, since one new price moves a group's percentiles.
-    """
-    keys, families = [*batch, "lead_id"], spec.families()
-
-    def lacks_column(field: str, values: Sequence[str], family: str) -> Column:
-        columns = zip(values, families[family], strict=True)
-        return F.col(field).isin([value for value, name in columns if name not in stored.columns])
-
-    newly_learnt = events.where(
-        lacks_column("event_type", spec.event_types, "recency") | lacks_column("ctx_seq", spec.contexts, "ctx_shares")
-    )
-    anchors = leads.select(*keys, "assignment_ts")
-    touched = visible_history(anchors, late.unionByName(newly_learnt), keys).select(*keys, "anchor_ts")
-    stale = stage(anchors.subtract(stored.select(*anchors.columns)).union(touched).distinct(), "stale")
-
-    def carried_over(name: str) -> str:
-        never_seen = f"{spec.never_seen_recency}D" if name in families["recency"] else "0"
-        return name if name in stored.columns else f"{never_seen} AS {name}"
-
-    # Without a stale lead the log need not be read at all.
-    redone = with_event_features(stale, events.limit(0) if stale.isEmpty() else events, spec, keys)
-    kept = stored.join(stale, keys, "left_anti").selectExpr(*keys, *map(carried_over, spec.formulas()))
-    own = _with_own_features(leads, batch)
-    joined = own.join(redone.drop("assignment_ts").unionByName(kept), keys)
-    return joined.selectExpr(*map(quoted, own.columns), *spec.formulas())
-
-
 def request_model_input(records: DataFrame, events: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """``model_input`` for request records: each request is a batch, and leads may recur freely."""
     placed = stage(with_request_percentiles(records), "records")
