@@ -52,7 +52,9 @@ def with_activity_features(
 
 def activity_totals(leads: DataFrame, events: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:
     """The totals behind ``with_activity_features``, for the leads that have a history."""
-    return combine(visible_history(leads, events), ["lead_id"], _activity(spec))
+    # The latest values need a sorting aggregate. Grouped by the join key alone, it takes the merge join's order.
+    totals = {name: f"{total.combine}({total.value})" for name, total in _activity(spec).items()}
+    return summarise(visible_history(leads, events), ["lead_id"], anchor_us="max(anchor_us)", **totals)
 
 
 def merge_activity_totals(parts: DataFrame, spec: EventSpec = DEFAULT_SPEC) -> DataFrame:

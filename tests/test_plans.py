@@ -9,7 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from callfirst.operators.event_features import event_totals, with_activity_features, with_event_features
+from callfirst.operators.event_features import (
+    activity_totals,
+    event_totals,
+    with_activity_features,
+    with_event_features,
+)
 from callfirst.operators.event_spec import DEFAULT_SPEC
 from callfirst.operators.model_input import model_input
 from callfirst.plans.frames import local_table
@@ -79,6 +84,15 @@ def test_event_totals_shuffle_each_input_only_for_the_join(spark, sample_dir):
     assert len(re.findall(r"Exchange ", plan)) == 2
 
 
+@pytest.mark.parametrize("hot_rows", [10, 10**9])
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_latest_values_reuse_the_order_of_the_join(spark, sample_dir, hot_rows):
+    data = DataFolder(spark, sample_dir)
+    with settings(spark, {HOT_KEY_ROWS_SETTING: hot_rows}):
+        above_join, _ = plan_of(activity_totals(data.train, data.events)).split("SortMergeJoin")
+    assert "Sort [" not in above_join.split("partial_max")[-1]
+
+
 @pytest.mark.usefixtures("large_data_plans")
 def test_bucketed_tables_need_no_shuffle_at_all(spark, sample_dir):
     data = DataFolder(spark, sample_dir)
