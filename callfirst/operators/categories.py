@@ -15,7 +15,7 @@ from callfirst.plans.skew import lookup_join
 from callfirst.schema import CONTEXT_COLUMNS, MISSING
 
 MAX_VOCABULARY = 500
-"""More event types, or more contexts, than this are refused: each type alone makes eight columns."""
+"""More event types, or more contexts, than this are refused: each type alone makes seven columns."""
 
 
 def fit_dictionaries(train: DataFrame, columns: Sequence[str] = CONTEXT_COLUMNS) -> DataFrame:
