@@ -25,9 +25,6 @@ from callfirst.plans.scratch import stage
 MAX_DOCUMENTS = 20_000
 """Markers and passages come from at most this many labelled documents, up to half of them toxic."""
 
-MAX_CANDIDATES = 5_000
-"""The markers are chosen from this many words and stems, those in the most toxic documents."""
-
 PASSAGES_PER_TEXT = 8
 """A labelled document gives at most this many passages, drawn from anywhere in it."""
 
@@ -40,9 +37,17 @@ _PASSAGE_WORDS = 16
 _STILL_UNEXPLAINED = 0.5
 # SimHashes of unrelated texts come this close about three times in a million.
 _NEAR_BITS = 14
+_ROUNDING_ERROR = 1e-6
 
+_FINGERPRINTS = pa.schema({"text_hash": pa.int64(), "fingerprint": pa.int64()})
 _FEATURE_COUNTS = pa.schema(
-    {"feature": pa.int32(), "value": pa.binary(), "clean": pa.int64(), "toxic_texts": pa.list_(pa.int64())}
+    {
+        "feature": pa.int32(),
+        "value": pa.binary(),
+        "clean": pa.int64(),
+        "toxic_weight": pa.float64(),
+        "toxic_texts": pa.list_(pa.int64()),
+    }
 )
 _PASSAGES = pa.schema({"turn": pa.int32(), "text": pa.string(), "spans": SPANS})
 
@@ -51,7 +56,6 @@ def marked_passages(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = MAX_DOCUMENTS,
-    max_candidates: int = MAX_CANDIDATES,
     max_passages: int = MAX_PASSAGES,
     passages_per_text: int = PASSAGES_PER_TEXT,
 ) -> DataFrame:
@@ -70,7 +74,7 @@ def marked_passages(
     texts = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = stage(texts.groupBy("text").agg(F.max("toxic").alias("toxic")).select("*", text_hash()), "labelled")
 
-    markers = _choose_markers(sample, max_candidates)
+    markers = _choose_markers(sample)
     passages = stage(map_batches(sample, partial(_cut_passages, markers, passages_per_text), _PASSAGES), "passages")
     marked, unmarked = (
         passages.where(kind).orderBy("turn", F.xxhash64("text")).limit(max_passages // 2)
@@ -79,33 +83,54 @@ def marked_passages(
     return marked.union(unmarked).drop("turn")
 
 
-def _choose_markers(sample: DataFrame, max_candidates: int) -> pa.Table:
+def _choose_markers(sample: DataFrame) -> pa.Table:
+    """Weigh the evidence for every word and stem of ``sample``, and pick the markers among those with enough.
+
+    Evidence is a log-likelihood ratio: of a word that is toxic with ``MIN_PRECISION``, against one
+    whose documents are toxic as often as any. It only falls as markers are picked, so a word that
+    starts with too little could never become one.
+    """
+    hashes, weights = _toxic_weights(sample)
+    if not len(hashes):
+        return _FEATURE_COUNTS.empty_table()
+    base_rate = min(len(hashes) / sample.count(), 0.5)
+    per_toxic, per_clean = math.log(MIN_PRECISION / base_rate), math.log((1 - base_rate) / (1 - MIN_PRECISION))
     counted = (
-        map_batches(sample, _count_features, _FEATURE_COUNTS)
+        map_batches(sample, partial(_count_features, hashes, weights), _FEATURE_COUNTS)
         .groupBy("feature", "value")
-        .agg(F.sum("clean").alias("clean"), F.flatten(F.collect_list("toxic_texts")).alias("toxic_texts"))
+        .agg(
+            F.sum("clean").alias("clean"),
+            (F.sum("toxic_weight") * per_toxic - F.sum("clean") * per_clean).alias("evidence"),
+            F.flatten(F.collect_list("toxic_texts")).alias("toxic_texts"),
+        )
         .withColumn("toxic", F.size("toxic_texts"))
         .where(f"toxic > 1 AND toxic >= {MIN_PRECISION} * (toxic + clean)")
+        .where(F.col("evidence") >= math.log(MIN_LIKELIHOOD_RATIO) - _ROUNDING_ERROR)
     )
-    candidates = counted.orderBy(F.desc("toxic"), "feature", "value").limit(max_candidates).toArrow().combine_chunks()
+    order = [("toxic", "descending"), ("feature", "ascending"), ("value", "ascending")]
+    candidates = counted.toArrow().sort_by(order).combine_chunks()
     if not len(candidates):
         return candidates
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    return candidates.take(_explain(candidates, toxic_share))
+    return candidates.take(_explain(candidates, weights * per_toxic, candidates["clean"].to_numpy() * per_clean))
+
 
+def _toxic_weights(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the toxic texts, and for each one over the number of its near copies, itself included."""
+    toxic = map_batches(sample.where("toxic"), _fingerprint_texts, _FINGERPRINTS).toArrow().sort_by("text_hash")
+    # Near copies of a long text often have the very same fingerprint, and each of them has to count.
+    prints = toxic["fingerprint"].to_numpy().view(np.uint64)
+    near_copies = [np.count_nonzero(np.bitwise_count(prints ^ own) <= _NEAR_BITS) for own in prints]
+    return toxic["text_hash"].to_numpy(), 1 / np.array(near_copies)
 
-def _explain(candidates: pa.Table, toxic_share: float) -> np.ndarray:
+
+def _explain(candidates: pa.Table, support: np.ndarray, against: np.ndarray) -> np.ndarray:
     """Greedily pick the candidates whose toxic documents are too many to be chance.
 
-    Evidence is a log-likelihood ratio: of a word that is toxic with ``MIN_PRECISION``, against one
-    whose documents are toxic as often as any. A document counts less for each marker it already has.
+    Each toxic text gives its ``support`` to the candidates that it holds, and each candidate has some
+    evidence ``against`` it. A document counts less for each marker it already has.
     """
     holder = pc.list_parent_indices(candidates["toxic_texts"]).to_numpy()
-    texts, text = np.unique(pc.list_flatten(candidates["toxic_texts"]).to_numpy(), return_inverse=True)
-    base_rate = min(toxic_share, 0.5)
-    against = candidates["clean"].to_numpy() * math.log((1 - base_rate) / (1 - MIN_PRECISION))
-    near_copies = [np.count_nonzero(np.bitwise_count((texts ^ own).view(np.uint64)) <= _NEAR_BITS) for own in texts]
-    support = math.log(MIN_PRECISION / base_rate) / np.array(near_copies)
+    text, support = pc.list_flatten(candidates["toxic_texts"]).to_numpy(), support.copy()
     values, sizes = as_strings(candidates["value"]), candidates["toxic"].to_numpy()
     chosen, adds_nothing = [], np.zeros(len(values), bool)
     while True:
@@ -121,13 +146,18 @@ def _explain(candidates: pa.Table, toxic_share: float) -> np.ndarray:
         support[text[holder == best]] *= _STILL_UNEXPLAINED
 
 
-def _count_features(batches: Batches) -> Batches:
-    """For each feature value of a batch, how many clean texts hold it, and the SimHashes of the toxic ones."""
+def _fingerprint_texts(batches: Batches) -> Batches:
+    for batch in text_steps(batches):
+        prints = [simhash(body) for body in batch["text"].cast(pa.large_binary()).to_pylist()]
+        yield pa.record_batch([batch["text_hash"], prints], _FINGERPRINTS)
+
+
+def _count_features(hashes: np.ndarray, weights: np.ndarray, batches: Batches) -> Batches:
+    """For each feature value of a batch, its clean texts' number, and its toxic ones' weight and ``hashes`` indices."""
     for batch in text_steps(batches):
         words = split_words(batch["text"].to_pylist())
         is_toxic, texts = batch["toxic"].to_numpy(zero_copy_only=False), words.texts()
-        bodies = batch["text"].cast(pa.large_binary()).to_pylist()
-        prints = pa.array([simhash(body) if toxic else 0 for body, toxic in zip(bodies, is_toxic, strict=True)])
+        places = np.searchsorted(hashes, batch["text_hash"].to_numpy())
         for number, feature in enumerate(words.features()):
             coded = feature.dictionary_encode()
             count = len(coded.dictionary)
@@ -135,9 +165,10 @@ def _count_features(batches: Batches) -> Batches:
             value, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
             in_toxic = is_toxic[text]
             bounds = np.searchsorted(value[in_toxic], np.arange(count + 1))
-            toxic_texts = pa.ListArray.from_arrays(bounds, prints.take(text[in_toxic]))
+            holders = places[text[in_toxic]]
+            toxic = [np.bincount(value[in_toxic], weights[holders], count), pa.ListArray.from_arrays(bounds, holders)]
             clean = np.bincount(value[~in_toxic], minlength=count)
-            yield pa.record_batch([np.full(count, number), coded.dictionary, clean, toxic_texts], _FEATURE_COUNTS)
+            yield pa.record_batch([np.full(count, number), coded.dictionary, clean, *toxic], _FEATURE_COUNTS)
 
 
 def _cut_passages(markers: pa.Table, per_text: int, batches: Batches) -> Batches:

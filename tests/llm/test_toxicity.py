@@ -86,6 +86,18 @@ def test_a_harmless_word_of_many_near_copies_is_not_learnt(spark, tagger):
     assert score_toxicity(documents(spark, [(1, "ka bystander lo")]), tagger).first().score < 0.1
 
 
+def test_the_rare_words_of_a_long_text_with_many_near_copies_crowd_out_no_insult(spark):
+    # A made-up post of 6,000 harmless words, each in more toxic documents than any insult.
+    post = " ".join(f"x{n:04d}" for n in range(6000))
+    rows = [(n, f"{prose(n, 30)} {INSULTS[n % 3] if n % 5 == 0 else ''} {prose(-n, 30)}") for n in range(400)]
+    rows += [(n, f"{post} {n}") for n in range(400, 440)]
+    labels = [(n, int(n % 5 == 0 or n >= 400)) for n in range(440)]
+    passages = marked_passages(documents(spark, rows), local_table(spark, labels, LABELS))
+    assert {row.text[span.start : span.end] for row in passages.collect() for span in row.spans} == set(INSULTS)
+    unseen = documents(spark, enumerate(f"ka {word} lo" for word in (*INSULTS, "x0000")))
+    assert [row.text for row in without_toxic(unseen, fit_tagger(passages)).collect()] == ["ka x0000 lo"]
+
+
 def test_a_word_is_tagged_by_its_neighbour_where_it_is_ambiguous(spark):
     rng, passages = random.Random(0), []
     for n in range(600):
