@@ -1,16 +1,17 @@
 """Tables that jobs change step by step, kept as plain folders of Parquet or JSON.
 
-Every change is an ordinary Spark write to a new numbered subfolder, and counts once its ``_COMMITTED``
+Every change is an ordinary Spark write to a new numbered subfolder, and counts once Spark's ``_SUCCESS``
 file exists. A job that dies half way thus leaves the table as it was. A change may carry a label, such
 as a micro-batch id, and a label that was already written is skipped, which makes replays harmless.
 Nothing is overwritten or removed. One job at a time may write to a table.
 
 A table with a key is partitioned into hash buckets, so that a small change reads and compacts only the
-buckets that it touches. Each change notes which folders every bucket then consists of.
+buckets that it touches. The subfolders' names give the number of buckets and the key.
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callfirst.filesystem import matching, read_json, write_bytes, write_json
+from callfirst.filesystem import matching
 from callfirst.plans.buckets import BUCKET, bucket_count, in_buckets, touched_buckets
 from callfirst.plans.frames import derive
 from callfirst.plans.scratch import stage
@@ -26,14 +27,15 @@ from callfirst.plans.scratch import stage
 MAX_PATCHES = 16
 """After this many upserts to a bucket, the next change writes that bucket anew, which keeps reads cheap."""
 
-_FOLDER = "[0-9]*-{full,part}-"
+_FOLDER = "[0-9]*-{full,part,compacted}-"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path``. With a ``key`` it takes upserts; without one it only grows.
 
-    Rows are bucketed by their key, or by the columns ``bucket_by`` if the key determines those.
+    Rows are bucketed by their key, or by the columns ``bucket_by`` if the key determines those. Every job
+    that writes to a table must name the same columns. Reading all of it needs neither.
     """
 
     spark: SparkSession
@@ -51,30 +53,33 @@ class StoredTable:
 
         Given a ``schema``, a table that does not exist yet reads as empty.
         """
-        if (layout := self._layout()) is None:
-            if schema is None:
-                raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self.spark.read.load([], self.format, schema)
-        count = len(layout["buckets"])
-        buckets = range(count) if near is None else touched_buckets(near, layout["bucket_by"], count)
-        return self._read(layout, buckets, schema or StructType.fromJson(layout["schema"]))
+        changes = self._since_replaced()
+        if not changes and schema is None:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        (count, key), histories = _bucketing(changes), self._histories(changes)
+        if schema is None and self.format == "parquet":
+            schema = self.spark.read.parquet(max(map(max, histories.values()))).schema
+        if near is not None and key and self.key:
+            touched = touched_buckets(near, self.bucket_by or key, count)
+            histories = {bucket: histories.get(bucket, []) for bucket in touched}
+        return self._read(list(histories.values()), key, schema)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         if not (label and self._finished(label)):
-            self._write(rows, f"full-{label}", self._new_layout())
+            self._write(rows, f"full-{label}")
 
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``. If the table has a key, they replace all stored rows with the same key."""
         if label and self._finished(label):
             return
-        layout = self._layout() or self._new_layout()
-        crowded = [n for n, folders in enumerate(layout["buckets"]) if self.key and len(folders) > MAX_PATCHES]
-        if crowded:
-            rows = _matched(self._read(layout, crowded, rows.schema), rows, self.key, "left_anti").unionByName(rows)
-            for bucket in crowded:
-                layout["buckets"][bucket] = []
-        self._write(rows, f"part-{label}", layout)
+        changes = self._since_replaced()
+        count, key = _bucketing(changes)
+        if changes and key != list(self.key):
+            raise ValueError(f"The table at {self.path} has the key {key}, not {list(self.key)}")
+        if key and (crowded := [each for each in self._histories(changes).values() if len(each) > MAX_PATCHES]):
+            self._write(self._read(crowded, key, rows.schema), "compacted-", count)
+        self._write(rows, f"part-{label}", count)
 
     def merge(self, update: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes of ``update`` and the stored rows that have the same keys."""
@@ -88,16 +93,12 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The bucket folders that reads no longer need, for a retention policy to expire."""
-        layout = self._layout() or self._new_layout()
-        written = (self._folders(basename(change), layout).values() for change in self._finished()[:-1])
-        unused = set(itertools.chain(*written)).difference(*layout["buckets"])
-        return [f"{self.path}/{folder}" for folder in sorted(unused)]
-
-    def _read(self, layout: dict, buckets: Iterable[int], schema: StructType | str) -> DataFrame:
-        key, histories = layout["key"], [layout["buckets"][bucket] for bucket in buckets]
+        written = {folder for change in self._finished() for folder in self._folders(change).values()}
+        return sorted(written.difference(*self._histories(self._since_replaced()).values()))
 
+    def _read(self, histories: list[list[str]], key: list[str], schema: StructType | str | None) -> DataFrame:
         def load(changes: slice) -> DataFrame:
-            paths = [f"{self.path}/{folder}" for folders in histories for folder in folders[changes]]
+            paths = [folder for folders in histories for folder in folders[changes]]
             return self.spark.read.load(paths, self.format, schema)
 
         most_changes = max(map(len, histories), default=0)
@@ -110,37 +111,54 @@ class StoredTable:
             patches = newest.where("_change = _newest").drop("_change", "_newest")
         return _matched(base, patches, key, "left_anti").unionByName(patches)
 
-    def _write(self, rows: DataFrame, name: str, layout: dict) -> None:
+    def _write(self, rows: DataFrame, name: str, stored_buckets: int = 0) -> None:
         # Unfinished folders keep their numbers, so that a retry never writes into one.
         taken = matching(self.spark, f"{self.path}/{_FOLDER}*")
-        change = f"{int(basename(taken[-1]).split('-')[0]) + 1 if taken else 0:010d}-{name}"
-        if layout["key"]:
-            writer = in_buckets(rows, layout["bucket_by"], len(layout["buckets"])).write.partitionBy(BUCKET)
+        numbered = f"{self.path}/{int(basename(taken[-1]).split('-')[0]) + 1 if taken else 0:010d}"
+        if self.key:
+            count = stored_buckets or bucket_count(self.spark)
+            change = f"{numbered}-{count}buckets.{'.'.join(self.key)}-{name}"
+            if not stored_buckets:
+                # A partitioned write of no rows leaves no file, and an empty table must still have its columns.
+                rows.limit(0).write.save(f"{change}/{BUCKET}=0", self.format)
+            writer = in_buckets(rows, self.bucket_by or self.key, count).write.partitionBy(BUCKET).mode("append")
         else:
-            writer = rows.write
-        writer.save(f"{self.path}/{change}", self.format)
-        for bucket, folder in self._folders(change, layout).items():
-            layout["buckets"][bucket].append(folder)
-        write_json(self.spark, f"{self.path}/{change}/_layout.json", layout | {"schema": rows.schema.jsonValue()})
-        write_bytes(self.spark, f"{self.path}/{change}/_COMMITTED", b"")
-
-    def _folders(self, change: str, layout: dict) -> dict[int, str]:
+            change, writer = f"{numbered}-{name}", rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(change, self.format)
+
+    def _histories(self, changes: list[str]) -> dict[int, list[str]]:
+        """Each bucket's folders since it was last written whole, oldest first."""
+        histories, whole, (count, _) = {}, set(), _bucketing(changes)
+        for change in itertools.takewhile(lambda _: not count or len(whole) < count, reversed(changes)):
+            folders = self._folders(change)
+            for bucket in folders.keys() - whole:
+                histories.setdefault(bucket, []).insert(0, folders[bucket])
+            if _kind(change) == "compacted":
+                whole.update(folders)
+        return histories
+
+    def _folders(self, change: str) -> dict[int, str]:
         """Where a change put the rows of each bucket."""
-        if not layout["key"]:
+        if not _bucketing([change])[0]:
             return {0: change}
-        names = map(basename, matching(self.spark, f"{self.path}/{change}/{BUCKET}=*"))
-        return {int(name.partition("=")[2]): f"{change}/{name}" for name in names}
+        return {int(folder.rpartition("=")[2]): folder for folder in matching(self.spark, f"{change}/{BUCKET}=*")}
 
     def _finished(self, label: str = "*") -> list[str]:
-        return [dirname(mark) for mark in matching(self.spark, f"{self.path}/{_FOLDER}{label}/_COMMITTED")]
+        return [dirname(mark) for mark in matching(self.spark, f"{self.path}/{_FOLDER}{label}/_SUCCESS")]
 
-    def _layout(self) -> dict | None:
+    def _since_replaced(self) -> list[str]:
         changes = self._finished()
-        return read_json(self.spark, f"{changes[-1]}/_layout.json") if changes else None
+        return changes[max((n for n, change in enumerate(changes) if _kind(change) == "full"), default=0) :]
+
+
+def _kind(change: str) -> str:
+    return re.search("-(full|part|compacted)-", basename(change))[1]
+
 
-    def _new_layout(self) -> dict:
-        buckets = [[] for _ in range(bucket_count(self.spark) if self.key else 1)]
-        return {"key": list(self.key), "bucket_by": list(self.bucket_by or self.key), "buckets": buckets}
+def _bucketing(changes: list[str]) -> tuple[int, list[str]]:
+    """The number of buckets and the key that the last of ``changes`` was written with, if any."""
+    named = changes and re.match(r"\d+-(\d+)buckets\.([^-]+)-", basename(changes[-1]))
+    return (int(named[1]), named[2].split(".")) if named else (0, [])
 
 
 def _matched(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -129,6 +129,28 @@ class TestStoredTable:
         assert_same_rows(table.read().collect(), [("always", 4), *((f"only{i}", i) for i in range(5))])
         assert len(table.superseded()) == 3
 
+    def test_a_change_counts_by_sparks_own_marker_and_has_no_manifest(self, table, rows, tmp_path):
+        table.add(rows(("a", 1)))
+        table.add(rows(("a", 2)), "second")
+        (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+        assert table.read().collect() == [("a", 1)]
+        table.add(rows(("a", 3)), "second")
+        assert table.read().collect() == [("a", 3)]
+        assert {path.name for path in tmp_path.rglob("_*")} == {"_SUCCESS"}
+
+    def test_a_table_keeps_its_buckets_key_and_columns(self, spark, table, rows):
+        for buckets in (3, 5):
+            with settings(spark, {BUCKETS_SETTING: buckets}):
+                table.add(rows(*((str(k), buckets) for k in range(0, 30, buckets))))
+        keyless = StoredTable(spark, table.path)
+        expected = {str(k): step for step in (3, 5) for k in range(0, 30, step)}
+        assert_same_rows(keyless.read().collect(), list(expected.items()))
+        with pytest.raises(ValueError, match="key"):
+            keyless.add(rows(("a", 1)))
+        table.replace(rows())
+        table.add(rows())
+        assert (table.read().dtypes, table.read().collect()) == (rows().dtypes, [])
+
     def test_a_table_that_was_never_written(self, table):
         assert table.read("k string").collect() == []
         with pytest.raises(FileNotFoundError):
