@@ -6,10 +6,14 @@ from callfirst.functions.text import array_of, literal, quoted
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.frames import derive, for_each_name, melt, summarise, union_all
 from callfirst.plans.running import running_totals
+from callfirst.plans.sizing import tasks_for
 
 DECIMALS = 9
 """Numbers are compared to this many places, so that the last-digit noise of distributed sums is no drift."""
 
+_TASKS_JOINED = 8
+"""Counting values needs far less memory per stored byte than tallying events, so a task takes this many shares."""
+
 _COUNTS = {
     "train_values": "count_if(is_train AND value IS NOT NULL)",
     "test_values": "count_if(NOT is_train AND value IS NOT NULL)",
@@ -40,10 +44,20 @@ def feature_drift(table: DataFrame, features: FeatureList) -> DataFrame:
     )
 
 
-def _distances(table: DataFrame, names: tuple[str, ...], kind: str, value: str, distance: str) -> DataFrame:
+def feature_cells(table: DataFrame, names: tuple[str, ...], kind: str) -> DataFrame:
+    """One row per lead and ``feature``, with ``is_train`` and its ``value`` as the SQL type ``kind``.
+
+    A task that counts them holds each distinct value that it meets, so a large table is first dealt out by size.
+    """
     typed = (f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name in names)
-    cells = melt(table.selectExpr("split = 'train' AS is_train", *typed), ["is_train"], names, "feature", "value")
-    counts = summarise(derive(cells, value=value), ["feature", "value"], **_COUNTS)
+    rows, tasks = table.selectExpr("split = 'train' AS is_train", *typed), tasks_for(table) // _TASKS_JOINED
+    if tasks > table.sparkSession.sparkContext.defaultParallelism:
+        rows = rows.repartition(tasks, *map(quoted, names))
+    return melt(rows, ["is_train"], names, "feature", "value")
+
+
+def _distances(table: DataFrame, names: tuple[str, ...], kind: str, value: str, distance: str) -> DataFrame:
+    counts = summarise(derive(feature_cells(table, names, kind), value=value), ["feature", "value"], **_COUNTS)
     summed = running_totals(counts, ["feature"], ["value"], ["train_values", "test_values"])
     return summarise(summed, ["feature"], **{name: f"sum({name})" for name in _COUNTS}, distance=distance)
 
