@@ -3,12 +3,15 @@
 import time
 from dataclasses import replace
 from threading import Barrier
+from types import SimpleNamespace
 
 import pytest
 
 from callfirst.learning.boosting import Booster
 from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Settings, fit_ensembles, members
+from callfirst.learning.tuning import search
+from callfirst.learning.validation import CrossValidation, FoldData
 from callfirst.learning.weights import ClassCounts
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.parallel import SharedSlots, parallel_map
@@ -46,3 +49,17 @@ def test_a_failed_job_gives_its_slots_back(spark):
     for _ in range(2):
         with pytest.raises(ZeroDivisionError), slots.taking(spark, 1000):
             raise ZeroDivisionError
+
+
+def test_a_search_scores_large_folds_side_by_side(spark, training, monkeypatch):
+    both_scoring, huge = Barrier(2, timeout=20), replace(training, counts=ClassCounts(10**9, 10**8))
+    valid = spark.sql("SELECT DATE '2025-01-01' AS assignment_date, 1 AS target, 0.5D AS score")
+
+    def score_vectors(rows):
+        both_scoring.wait()
+        return rows
+
+    fitted = SimpleNamespace(score_vectors=score_vectors)
+    monkeypatch.setattr("callfirst.learning.tuning.fit_ensembles", lambda *_: [fitted])
+    [trial] = search(CrossValidation(valid, [FoldData(number, huge, valid) for number in range(2)]), [Settings()])
+    assert trial.course.scores == [1, 1]
