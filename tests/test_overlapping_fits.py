@@ -14,7 +14,8 @@ from callfirst.learning.tuning import search
 from callfirst.learning.validation import CrossValidation, FoldData
 from callfirst.learning.weights import ClassCounts
 from callfirst.operators.columns import FeatureList
-from callfirst.plans.parallel import SharedSlots, parallel_map
+from callfirst.plans.parallel import PARALLEL_JOBS_SETTING, SharedSlots, parallel_map
+from tests.support import settings
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,17 @@ def test_a_search_scores_large_folds_side_by_side(spark, training, monkeypatch):
     monkeypatch.setattr("callfirst.learning.tuning.fit_ensembles", lambda *_: [fitted])
     [trial] = search(CrossValidation(valid, [FoldData(number, huge, valid) for number in range(2)]), [Settings()])
     assert trial.course.scores == [1, 1]
+
+
+def test_a_search_takes_the_trials_of_one_fold_together(spark, training, monkeypatch):
+    valid, sizes = spark.sql("SELECT DATE '2025-01-01' AS assignment_date, 1 AS target, 0.5D AS score"), []
+
+    def fit(trainings, *_):
+        sizes.append(trainings[0].counts.total)
+        return [SimpleNamespace(score_vectors=lambda rows: rows)]
+
+    monkeypatch.setattr("callfirst.learning.tuning.fit_ensembles", fit)
+    folds = [FoldData(number, replace(training, counts=ClassCounts(number, 1)), valid) for number in range(2)]
+    with settings(spark, {PARALLEL_JOBS_SETTING: 1}):
+        search(CrossValidation(valid, folds), [Settings(), Settings(depth=3)])
+    assert sizes == [1, 1, 2, 2]
