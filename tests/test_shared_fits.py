@@ -1,5 +1,7 @@
 """Work that several fits have in common is done once, and changes no score."""
 
+from threading import Barrier
+
 import pytest
 
 from callfirst.jobs.training import read_features, read_settings, select_tune_and_fit
@@ -29,3 +31,17 @@ def test_the_experiment_does_not_fit_the_best_trials_members_again(spark, table,
     validation = CrossValidation.prepare(table, read_features(spark, f"{tmp_path}/kept_features.json"))
     fresh = validation.scores(read_settings(spark, f"{tmp_path}/best_settings.json"))
     assert sorted(reused.collect()) == sorted(fresh.select(*reused.columns).collect())
+
+
+def test_the_final_fit_does_not_wait_for_the_cross_validation(table, tmp_path, monkeypatch):
+    both_started = Barrier(2, timeout=10)
+
+    def scores(validation, *_, **__):
+        both_started.wait()
+        return validation.stacked({})
+
+    monkeypatch.setattr("callfirst.jobs.training.tune", lambda *_: [])
+    monkeypatch.setattr("callfirst.jobs.training.fit_ensemble", lambda *_: both_started.wait())
+    monkeypatch.setattr(CrossValidation, "scores", scores)
+    assert select_tune_and_fit(table, str(tmp_path), trials=1, max_rounds=1).figures["fold_aps"] == []
+    assert (tmp_path / "cross_validation.json").exists()
