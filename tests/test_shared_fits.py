@@ -1,12 +1,17 @@
 """Work that several fits have in common is done once, and changes no score."""
 
+from dataclasses import replace
 from threading import Barrier
 
 import pytest
+from pyspark.sql import functions as F
 
 from callfirst.jobs.training import read_features, read_settings, select_tune_and_fit
-from callfirst.learning.ensemble import Member
-from callfirst.learning.validation import CrossValidation
+from callfirst.learning.ensemble import Member, Settings
+from callfirst.learning.tuning import tune_shares
+from callfirst.learning.validation import CrossValidation, FoldData
+from callfirst.plans.parallel import PARALLEL_JOBS_SETTING
+from tests.support import settings
 
 LEADS = 600
 
@@ -45,3 +50,19 @@ def test_the_final_fit_does_not_wait_for_the_cross_validation(table, tmp_path, m
     monkeypatch.setattr(CrossValidation, "scores", scores)
     assert select_tune_and_fit(table, str(tmp_path), trials=1, max_rounds=1).figures["fold_aps"] == []
     assert (tmp_path / "cross_validation.json").exists()
+
+
+def copies_on_disk(spark):
+    levels = (rdd.getStorageLevel() for rdd in spark.sparkContext._jsc.getPersistentRDDs().values())
+    return sum(not level.useMemory() for level in levels)
+
+
+def test_a_search_checks_a_folds_rows_once_per_variant_and_leaves_no_copy(spark, table, monkeypatch):
+    monkeypatch.setattr("callfirst.learning.ensemble._ROWS_WORTH_CACHING", 1)
+    fold, reads, before = FoldData.holdout(table), spark.sparkContext.accumulator(0), copies_on_disk(spark)
+    counted = F.udf(lambda _: reads.add(1) is None, "boolean")
+    watched = replace(fold, training=replace(fold.training, vectors=fold.training.vectors.where(counted("target"))))
+    with settings(spark, {PARALLEL_JOBS_SETTING: 3}):
+        tune_shares(CrossValidation(table, [watched]), Settings(rounds=1, depth=1), trials=3)
+    assert reads.value == 3 * fold.training.counts.total
+    assert copies_on_disk(spark) == before
