@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from callfirst.jobs.training import read_features, read_settings, select_tune_and_fit
-from callfirst.learning.ensemble import Member, Settings
+from callfirst.learning.boosting import Booster
+from callfirst.learning.ensemble import ENSEMBLE, Member, Settings, fit_ensembles
 from callfirst.learning.tuning import tune_shares
 from callfirst.learning.validation import CrossValidation, FoldData
+from callfirst.learning.weights import ClassCounts
 from callfirst.plans.parallel import PARALLEL_JOBS_SETTING
 from tests.support import settings
 
@@ -66,3 +68,12 @@ def test_a_search_checks_a_folds_rows_once_per_variant_and_leaves_no_copy(spark,
         tune_shares(CrossValidation(table, [watched]), Settings(rounds=1, depth=1), trials=3)
     assert reads.value == 3 * fold.training.counts.total
     assert copies_on_disk(spark) == before
+
+
+def test_fits_that_run_alone_keep_one_copy_of_the_rows_at_a_time(spark, table, monkeypatch):
+    huge = replace(FoldData.holdout(table).training, counts=ClassCounts(10**9, 10**8))
+    before, copies = copies_on_disk(spark), []
+    monkeypatch.setattr(Booster, "fit", lambda *_: copies.append(copies_on_disk(spark) - before))
+    [fitted] = fit_ensembles([huge], Settings())
+    assert copies == [1] * 9
+    assert tuple(fitted.models) == ENSEMBLE
