@@ -1,9 +1,13 @@
 """Many leads are joined to their features in partitions whose size does not grow with them."""
 
+import re
+
 import pytest
 
+from callfirst.operators.categories import fit_event_vocabulary
 from callfirst.operators.event_features import with_event_features
 from callfirst.operators.percentiles import with_price_percentiles
+from callfirst.plans.scratch import stage
 from callfirst.plans.sizing import TASK_BYTES_SETTING, source_bytes
 from callfirst.plans.skew import HOT_KEY_ROWS_SETTING
 from callfirst.sources.tables import write_table
@@ -52,3 +56,17 @@ def test_the_feature_joins_get_more_tasks_than_the_session_has_partitions(leads,
         joined = features().select(*expected.columns)
         assert joined.rdd.getNumPartitions() == 20
         assert_same_rows(joined.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("hot_rows", [200, 10**9])
+def test_the_vocabulary_counts_leads_in_bounded_partitions_and_hot_ones_once(leads, events, hot_rows, monkeypatch):
+    expected, plans = fit_event_vocabulary(leads, events).collect(), []
+
+    def watched(rows, name):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows, name)
+
+    monkeypatch.setattr("callfirst.operators.categories.stage", watched)
+    with as_large(events, 40), settings(leads.sparkSession, {HOT_KEY_ROWS_SETTING: hot_rows}):
+        assert_same_rows(fit_event_vocabulary(leads, events).collect(), expected)
+    assert min(map(int, re.findall(r"hashpartitioning\((?:lead_id|_key)#.*, (\d+)\)", plans[0]))) >= 40
