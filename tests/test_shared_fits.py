@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from callfirst.jobs.training import read_features, read_settings, select_tune_and_fit
 from callfirst.learning.boosting import Booster
 from callfirst.learning.ensemble import ENSEMBLE, Member, Settings, fit_ensembles
+from callfirst.learning.experiments import score_feature_sets
 from callfirst.learning.tuning import tune_shares
 from callfirst.learning.validation import CrossValidation, FoldData
 from callfirst.learning.weights import ClassCounts
+from callfirst.operators.columns import FeatureList
 from callfirst.plans.parallel import PARALLEL_JOBS_SETTING
 from tests.support import settings
 
@@ -77,3 +79,12 @@ def test_fits_that_run_alone_keep_one_copy_of_the_rows_at_a_time(spark, table, m
     [fitted] = fit_ensembles([huge], Settings())
     assert copies == [1] * 9
     assert tuple(fitted.models) == ENSEMBLE
+
+
+def test_thresholds_that_keep_the_same_features_share_their_fits(table, monkeypatch):
+    fit, fits, fold = Member.fit, [], FoldData.holdout(table)
+    monkeypatch.setattr(Member, "fit", lambda member, *rest: fits.append(member) or fit(member, *rest))
+    sets = {threshold: FeatureList.of(table) for threshold in (0.02, 0.05, 0.1)}
+    scores = score_feature_sets(CrossValidation(table, [fold]), sets, "threshold", Settings(rounds=1))
+    assert len(fits) == 1
+    assert dict(scores.groupBy("threshold").count().collect()) == dict.fromkeys(sets, fold.valid.count())
