@@ -58,6 +58,17 @@ def test_the_feature_joins_get_more_tasks_than_the_session_has_partitions(leads,
         assert_same_rows(joined.collect(), expected.collect())
 
 
+def test_the_feature_joins_keep_their_tasks_in_a_session_with_more_partitions(leads, events):
+    def features():
+        return with_event_features(with_price_percentiles(leads), events, names=["ev_cnt"])
+
+    expected, roomy = features(), {HOT_KEY_ROWS_SETTING: 500, "spark.sql.shuffle.partitions": 50}
+    with as_large(leads, 20), settings(leads.sparkSession, roomy):
+        joined = features().select(*expected.columns)
+        assert joined.rdd.getNumPartitions() == max(20, min(50, leads.sparkSession.sparkContext.defaultParallelism))
+        assert_same_rows(joined.collect(), expected.collect())
+
+
 @pytest.mark.parametrize("hot_rows", [200, 10**9])
 def test_the_vocabulary_counts_leads_in_bounded_partitions_and_hot_ones_once(leads, events, hot_rows, monkeypatch):
     expected, plans = fit_event_vocabulary(leads, events).collect(), []
