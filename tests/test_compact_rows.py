@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from callfirst.learning.encoding import EXTREME, TrainingSet
+from callfirst.learning.validation import FoldData
 from callfirst.operators.columns import FeatureList
 from callfirst.plans.scratch import _checkpoint_folder, checkpoint
 
@@ -46,3 +47,9 @@ def test_training_rows_are_stored_in_single_precision(table, monkeypatch):
     training = TrainingSet.prepare(table, FeatureList.of(table))
     assert sorted(list(row.features) for row in training.vectors.collect()) == rounded(table)
     assert sizes[0] < 6 * FEATURES * LEADS
+
+
+def test_validation_rows_are_stored_in_single_precision(table, monkeypatch):
+    sizes, later = checkpoint_sizes(monkeypatch, "validation"), table.where("day(assignment_date) = 5")
+    assert sorted(list(row.features) for row in FoldData.holdout(table).valid.collect()) == rounded(later)
+    assert sizes[0] < 6 * FEATURES * later.count()

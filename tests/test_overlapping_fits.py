@@ -10,6 +10,7 @@ import pytest
 from callfirst.learning.boosting import Booster
 from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Settings, fit_ensembles, members
+from callfirst.learning.experiments import score_feature_sets
 from callfirst.learning.tuning import search
 from callfirst.learning.validation import CrossValidation, FoldData
 from callfirst.learning.weights import ClassCounts
@@ -78,3 +79,17 @@ def test_a_search_takes_the_trials_of_one_fold_together(spark, training, monkeyp
     with settings(spark, {PARALLEL_JOBS_SETTING: 1}):
         search(CrossValidation(valid, folds), [Settings(), Settings(depth=3)])
     assert sizes == [1, 1, 2, 2]
+
+
+def test_a_feature_set_does_not_wait_for_the_last_fold_of_the_one_before(spark, training, monkeypatch):
+    both_started, huge = Barrier(2, timeout=10), replace(training, counts=ClassCounts(10**9, 10**8))
+
+    def scores(validation, *_):
+        both_started.wait()
+        return validation.stacked({})
+
+    monkeypatch.setattr(CrossValidation, "only", lambda validation, _: validation)
+    monkeypatch.setattr(CrossValidation, "scores", scores)
+    validation = CrossValidation(spark.range(1), [FoldData(number, huge, huge.vectors) for number in range(4)])
+    sets = {name: FeatureList((name,), ()) for name in ("amount", "debt")}
+    assert score_feature_sets(validation, sets, "variant", Settings()).collect() == []
