@@ -7,11 +7,12 @@ import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from callfirst.functions.clock import HOUR, floor_to, micros
 from callfirst.functions.json_values import kind_of, number_of, parse_document
 from callfirst.functions.stats import erfc, two_sided_p_value
-from callfirst.functions.text import csv_fields, literal, to_number, to_time
+from callfirst.functions.text import csv_fields, finite, literal, to_number, to_time
 from callfirst.plans.frames import local_table
 
 
@@ -80,3 +81,11 @@ def test_erfc_is_precise_far_into_the_tail(spark):
 def test_p_values_stay_between_zero_and_one(spark):
     found = evaluate(spark, two_sided_p_value("x"), [-0.3, 0.0, 1.959964, 37.3, 1e4, None], "double")
     assert found == [1, 1, pytest.approx(0.05), 0, 0, None]
+
+
+def test_a_number_is_evaluated_once_and_kept_exactly_if_finite(spark):
+    calls = spark.sparkContext.accumulator(0)
+    spark.udf.register("counted", F.udf(lambda text: calls.add(1) or float(text), "double").asNondeterministic())
+    good, bad = ["0.0", "-0.0", "0.1", "-7.0", "5e-324", "1.7976931348623157e+308"], ["inf", "-inf", "nan"]
+    assert list(map(repr, evaluate(spark, finite("counted(x)"), good + bad))) == good + ["None"] * len(bad)
+    assert calls.value == len(good + bad)
