@@ -6,7 +6,9 @@ from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 
+from callfirst.learning import rivals
 from callfirst.learning.boosting import Booster
 from callfirst.learning.encoding import TrainingSet
 from callfirst.learning.ensemble import Settings, fit_ensembles, members
@@ -15,7 +17,7 @@ from callfirst.learning.tuning import search
 from callfirst.learning.validation import CrossValidation, FoldData
 from callfirst.learning.weights import ClassCounts
 from callfirst.operators.columns import FeatureList
-from callfirst.plans.parallel import PARALLEL_JOBS_SETTING, SharedSlots, parallel_map
+from callfirst.plans.parallel import PARALLEL_JOBS_SETTING, SharedSlots, parallel_map, run_together
 from tests.support import settings
 
 
@@ -93,3 +95,28 @@ def test_a_feature_set_does_not_wait_for_the_last_fold_of_the_one_before(spark,
     validation = CrossValidation(spark.range(1), [FoldData(number, huge, huge.vectors) for number in range(4)])
     sets = {name: FeatureList((name,), ()) for name in ("amount", "debt")}
     assert score_feature_sets(validation, sets, "variant", Settings()).collect() == []
+
+
+def test_a_forest_and_a_regression_wait_for_memory_like_boosted_trees(spark, training, monkeypatch):
+    huge, running, most = replace(training, counts=ClassCounts(10**9, 10**8)), [], []
+    fold = FoldData(0, huge, huge.vectors)
+
+    def watched_fit(*_):
+        most.append(len(running) + 1)
+
+    def hold_the_memory():
+        with huge.room_to_fit():
+            running.append(None)
+            all_started.wait()
+            time.sleep(2)
+            running.pop()
+
+    def once_it_is_held(learn):
+        return lambda: (all_started.wait(), learn(fold))
+
+    all_started = Barrier(3, timeout=20)
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    monkeypatch.setattr(rivals, "probabilities", lambda *_: None)
+    run_together(spark, hold_the_memory, once_it_is_held(rivals.random_forest), once_it_is_held(rivals.logistic))
+    assert most == [1, 1]
